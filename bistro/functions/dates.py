@@ -34,7 +34,7 @@ def _col(c: str | Column) -> Column:
 def parse_date(c: str | Column, formats: Sequence[str], strip_first: bool = False) -> Column:
     """The date read by the first format that reads the whole text and names a real date."""
     text = strip(c) if strip_first else _col(c)
-    return F.coalesce(*[F.try_to_date(text, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
 
 
 def parse_timestamp(c: str | Column, fmt: str, strip_first: bool = False) -> Column:

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Every character Python's str.strip() removes: ASCII white space, the separators 0x1C-0x1F and
 # the Unicode space characters. Written so both the JVM regex engine and RE2 accept it.
@@ -37,14 +38,19 @@ def strip_lower(c: str | Column) -> Column:
     return F.lower(strip(c))
 
 
-def _fold_one(value: str) -> str:
-    decomposed = unicodedata.normalize("NFKD", value)
-    return decomposed.encode("ascii", "ignore").decode("ascii").strip().lower()
+def _make_fold_udf():
+    # Built inside a function so the UDF is pickled by value: executors need no copy of this package.
+    def fold_one(value: str) -> str:
+        decomposed = unicodedata.normalize("NFKD", value)
+        return decomposed.encode("ascii", "ignore").decode("ascii").strip().lower()
 
+    def fold_series(values: pd.Series) -> pd.Series:
+        return values.map(fold_one, na_action="ignore")
 
-@F.pandas_udf("string")
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(_fold_one, na_action="ignore")
+    return F.pandas_udf(fold_series, StringType())
+
+
+_fold_series = _make_fold_udf()
 
 
 def fold_key(c: str | Column) -> Column:
