@@ -547,7 +547,33 @@ def pull_request_counts(spark, data_dir):
     return activity.pull_request_counts(activity.load_activity(spark, data_dir)[2])
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "annotations",
-                                                                   "activity", "catalogue", "customers", "landed",
-                                                                   "market", "passengers", "sales", "store",
-                                                                   "curation", "scratch_path", "table_path"}]
+# Reference SQL (DuckDB) of the jobs whose result SQL can state, by job name.
+REFERENCE_SQL = {
+    "clean_order_lines": sales.CLEAN_ORDER_LINES_SQL,
+    "productline_summary": sales.PRODUCTLINE_SUMMARY_SQL,
+    "territory_share": sales.TERRITORY_SHARE_SQL,
+    "average_order_value": sales.AVERAGE_ORDER_VALUE_SQL,
+    "territory_productline_matrix": sales.TERRITORY_PRODUCTLINE_MATRIX_SQL,
+    "monthly_sales_trend": sales.MONTHLY_SALES_TREND_SQL,
+    "quarterly_totals": sales.QUARTERLY_TOTALS_SQL,
+    "month_seasonality": sales.MONTH_SEASONALITY_SQL,
+    "weekday_seasonality": sales.WEEKDAY_SEASONALITY_SQL,
+    "correlation_matrix": sales.CORRELATION_MATRIX_SQL,
+    "sales_histogram": sales.SALES_HISTOGRAM_SQL,
+    "sales_box_stats": sales.SALES_BOX_STATS_SQL,
+    "outlier_rates": sales.OUTLIER_RATES_SQL,
+    "product_performance": sales.PRODUCT_PERFORMANCE_SQL,
+    "geo_performance": sales.GEO_PERFORMANCE_SQL,
+    "territory_summary": sales.TERRITORY_SUMMARY_SQL,
+    "deal_size_summary": sales.DEAL_SIZE_SUMMARY_SQL,
+    "status_summary": sales.STATUS_SUMMARY_SQL,
+    "top_customers": sales.TOP_CUSTOMERS_SQL,
+    "customer_concentration": sales.CUSTOMER_CONCENTRATION_SQL,
+    "sales_summary": sales.SALES_SUMMARY_SQL,
+    "key_insights": sales.KEY_INSIGHTS_SQL,
+    "describe_numeric": sales.DESCRIBE_NUMERIC_SQL,
+    "null_profile": sales.NULL_PROFILE_SQL,
+    "rule_violations": sales.RULE_VIOLATIONS_SQL,
+    "value_ranges": sales.VALUE_RANGES_SQL,
+    "cleaning_retention": sales.CLEANING_RETENTION_SQL,
+}

@@ -110,10 +110,20 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 def cardinality(df: DataFrame, cols: Sequence[str] | None = None, approximate: bool = False,
                 rsd: float = 0.01) -> DataFrame:
-    """Distinct non-null values per column, exact by default; ``approximate`` uses HyperLogLog++."""
+    """Distinct non-null values per column, exact by default.
+
+    ``approximate`` uses HyperLogLog++ with relative standard deviation ``rsd``. Values are hashed
+    to 64 bits and unpivoted into (column_name, hash) so one sketch per column is updated in a
+    grouped aggregate; a single aggregate of many wide sketches is much slower.
+    """
     cols = list(cols) if cols is not None else df.columns
-    fn = (lambda c: F.approx_count_distinct(_c(c), rsd)) if approximate else (lambda c: F.count_distinct(_c(c)))
-    agg = df.agg(*[fn(c).alias(f"_d{i}") for i, c in enumerate(cols)])
+    if approximate:
+        hashed = df.select(*[F.when(_c(c).isNotNull(), F.xxhash64(_c(c))).alias(f"_h{i}") for i, c in enumerate(cols)])
+        long = hashed.unpivot([], [f"_h{i}" for i in range(len(cols))], "_idx", "_hash")
+        est = long.groupBy("_idx").agg(F.approx_count_distinct("_hash", rsd).cast("long").alias("distinct_count"))
+        names = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(f"_h{i}"), F.lit(c))])
+        return est.select(F.element_at(names, F.col("_idx")).alias("column_name"), "distinct_count")
+    agg = df.agg(*[F.count_distinct(_c(c)).alias(f"_d{i}") for i, c in enumerate(cols)])
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("long").alias("distinct_count"))
             for i, c in enumerate(cols)]
     return agg.select(F.inline(F.array(*rows)))

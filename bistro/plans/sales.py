@@ -305,3 +305,209 @@ def key_insights(lines: DataFrame) -> DataFrame:
                                 "average_order_value double, top20_pct double, common_deal_size string")
     return out.select("top_product_line", "best_month", month_name("best_month").alias("best_month_name"),
                       "top_territory", "average_order_value", "top20_pct", "common_deal_size")
+
+
+# Reference SQL (DuckDB, over the landed tables as views named after them) -----------------------
+
+_LINE_COLUMNS = ("ORDERNUMBER, QUANTITYORDERED, PRICEEACH, ORDERLINENUMBER, SALES, ORDERDATE, STATUS, QTR_ID, MONTH_ID, "
+                 "YEAR_ID, PRODUCTLINE, MSRP, PRODUCTCODE, CUSTOMERNAME, PHONE, ADDRESSLINE1, ADDRESSLINE2, CITY, STATE, "
+                 "POSTALCODE, COUNTRY, TERRITORY, CONTACTLASTNAME, CONTACTFIRSTNAME, DEALSIZE")
+_PARSED_ORDERDATE = ("CASE WHEN regexp_full_match(ORDERDATE, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}') "
+                     "THEN try_strptime(ORDERDATE, '%m/%d/%Y %H:%M') END")
+
+CLEAN_ORDER_LINES_SQL = f"""
+SELECT {_LINE_COLUMNS},
+       CAST(year(ORDERDATE) AS INTEGER) AS ORDER_YEAR, CAST(month(ORDERDATE) AS INTEGER) AS ORDER_MONTH,
+       CAST(day(ORDERDATE) AS INTEGER) AS ORDER_DAY, CAST(isodow(ORDERDATE) - 1 AS INTEGER) AS ORDER_DAYOFWEEK,
+       CAST(quarter(ORDERDATE) AS INTEGER) AS ORDER_QUARTER, SALES / QUANTITYORDERED AS REVENUE_PER_UNIT
+FROM (
+  SELECT DISTINCT * REPLACE (COALESCE(STATE, 'Unknown') AS STATE, COALESCE(POSTALCODE, 'Unknown') AS POSTALCODE,
+                             {_PARSED_ORDERDATE} AS ORDERDATE)
+  FROM order_lines
+  WHERE ORDERNUMBER IS NOT NULL AND SALES IS NOT NULL AND ORDERDATE IS NOT NULL AND CUSTOMERNAME IS NOT NULL
+) d
+WHERE ORDERDATE IS NOT NULL AND QUANTITYORDERED > 0 AND PRICEEACH > 0 AND SALES > 0
+"""
+
+
+def _over_clean(select: str) -> str:
+    return f"WITH c AS ({CLEAN_ORDER_LINES_SQL})\n{select}"
+
+
+PRODUCTLINE_SUMMARY_SQL = _over_clean("""
+SELECT PRODUCTLINE, SUM(SALES) AS total_sales, AVG(SALES) AS mean_sales, COUNT(*) AS line_count
+FROM c GROUP BY PRODUCTLINE ORDER BY total_sales DESC, PRODUCTLINE""")
+
+TERRITORY_SHARE_SQL = _over_clean("""
+SELECT TERRITORY, SUM(SALES) AS total_sales, 100.0 * SUM(SALES) / (SELECT SUM(SALES) FROM c) AS share_pct
+FROM c GROUP BY TERRITORY""")
+
+AVERAGE_ORDER_VALUE_SQL = _over_clean("""
+SELECT COUNT(*) AS orders, AVG(t) AS average_order_value FROM (SELECT ORDERNUMBER, SUM(SALES) AS t FROM c GROUP BY 1)""")
+
+TERRITORY_PRODUCTLINE_MATRIX_SQL = _over_clean("""
+SELECT t.TERRITORY, p.PRODUCTLINE, COALESCE(s.total_sales, 0.0) AS total_sales
+FROM (SELECT DISTINCT TERRITORY FROM c) t CROSS JOIN (SELECT DISTINCT PRODUCTLINE FROM c) p
+LEFT JOIN (SELECT TERRITORY, PRODUCTLINE, SUM(SALES) AS total_sales FROM c GROUP BY 1, 2) s
+  ON s.TERRITORY = t.TERRITORY AND s.PRODUCTLINE = p.PRODUCTLINE""")
+
+MONTHLY_SALES_TREND_SQL = _over_clean("""
+SELECT CAST(date_trunc('month', ORDERDATE) AS DATE) AS month, SUM(SALES) AS total_sales, COUNT(*) AS line_count
+FROM c GROUP BY 1 ORDER BY 1""")
+
+QUARTERLY_TOTALS_SQL = _over_clean("""
+SELECT CAST(year(ORDERDATE) AS INTEGER) AS year, CAST(quarter(ORDERDATE) AS INTEGER) AS quarter, SUM(SALES) AS total_sales
+FROM c GROUP BY 1, 2 ORDER BY 1, 2""")
+
+_MONTHS = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
+_DAYS = "['Mon','Tue','Wed','Thu','Fri','Sat','Sun']"
+
+MONTH_SEASONALITY_SQL = _over_clean(f"""
+SELECT m AS month, {_MONTHS}[m] AS month_name, total_sales, line_count, mean_sales FROM (
+  SELECT CAST(month(ORDERDATE) AS INTEGER) AS m, SUM(SALES) AS total_sales, COUNT(*) AS line_count, AVG(SALES) AS mean_sales
+  FROM c GROUP BY 1) ORDER BY 1""")
+
+WEEKDAY_SEASONALITY_SQL = _over_clean(f"""
+SELECT w AS weekday, {_DAYS}[w + 1] AS weekday_name, total_sales FROM (
+  SELECT CAST(isodow(ORDERDATE) - 1 AS INTEGER) AS w, SUM(SALES) AS total_sales FROM c GROUP BY 1) ORDER BY 1""")
+
+
+def _correlation_sql(cols) -> str:
+    parts = []
+    for a in cols:
+        for b in cols:
+            ok = f"regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0"
+            r = "1.0" if a == b else (f"greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / "
+                                      f"sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))))")
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN {ok} THEN {r} END AS r FROM c")
+    return _over_clean("\nUNION ALL ".join(parts))
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql(CORRELATED_MEASURES)
+
+
+def histogram_sql(values: str, bins: int = 30, groups: str = "") -> str:
+    """Equal-width bins over ``values`` (a query yielding ``x`` and the ``groups`` columns), every
+    group with every bin; bins are [lower, upper) and the last one also holds the maximum."""
+    g = f"{groups}, " if groups else ""
+    grid_groups = f"(SELECT DISTINCT {groups} FROM v) gr CROSS JOIN " if groups else ""
+    on_groups = "".join(f" AND v.{x.strip()} IS NOT DISTINCT FROM bins.{x.strip()}" for x in groups.split(",")) if groups else ""
+    return f"""
+v AS ({values}),
+b AS (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+             CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi FROM v),
+bins AS (SELECT {g}CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / {bins}) AS lower,
+                CASE WHEN i = {bins} THEN hi ELSE lo + i * ((hi - lo) / {bins}) END AS upper
+         FROM {grid_groups}b CROSS JOIN range(1, {bins + 1}) r(i))
+SELECT {g}bins.bin, bins.lower, bins.upper, COUNT(v.x) AS count
+FROM bins LEFT JOIN v ON v.x >= bins.lower AND (v.x < bins.upper OR (bins.bin = {bins} AND v.x <= bins.upper)){on_groups}
+GROUP BY ALL"""
+
+
+SALES_HISTOGRAM_SQL = _over_clean(", " + histogram_sql("SELECT SALES AS x FROM c WHERE SALES IS NOT NULL"))
+
+SALES_BOX_STATS_SQL = _over_clean("""
+, q AS (SELECT PRODUCTLINE, quantile_cont(SALES, 0.25) AS q1, quantile_cont(SALES, 0.5) AS median,
+               quantile_cont(SALES, 0.75) AS q3 FROM c GROUP BY 1)
+SELECT q.PRODUCTLINE, q1, median, q3,
+       MIN(SALES) FILTER (WHERE SALES >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       MAX(SALES) FILTER (WHERE SALES <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       COUNT(*) FILTER (WHERE SALES < q1 - 1.5 * (q3 - q1) OR SALES > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM c JOIN q USING (PRODUCTLINE) GROUP BY q.PRODUCTLINE, q1, median, q3""")
+
+OUTLIER_RATES_SQL = _over_clean("\nUNION ALL ".join(f"""
+SELECT '{m}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+       (SELECT COUNT(*) FROM c WHERE {m} < q1 - 1.5 * (q3 - q1) OR {m} > q3 + 1.5 * (q3 - q1)) AS outlier_count,
+       100.0 * (SELECT COUNT(*) FROM c WHERE {m} < q1 - 1.5 * (q3 - q1) OR {m} > q3 + 1.5 * (q3 - q1)) / (SELECT COUNT(*) FROM c)
+         AS outlier_pct
+FROM (SELECT quantile_cont(CAST({m} AS DOUBLE), 0.25) AS q1, quantile_cont(CAST({m} AS DOUBLE), 0.75) AS q3 FROM c)"""
+                                                    for m in POSITIVE_COLUMNS))
+
+PRODUCT_PERFORMANCE_SQL = _over_clean("""
+SELECT PRODUCTCODE, PRODUCTLINE, SUM(SALES) AS total_sales, COUNT(*) AS line_count,
+       CAST(SUM(QUANTITYORDERED) AS BIGINT) AS total_quantity, AVG(PRICEEACH) AS mean_price,
+       SUM(SALES) / COUNT(*) AS sales_per_line
+FROM c GROUP BY 1, 2 ORDER BY total_sales DESC, 1, 2""")
+
+GEO_PERFORMANCE_SQL = _over_clean("""
+SELECT COUNTRY, TERRITORY, SUM(SALES) AS total_sales, COUNT(DISTINCT ORDERNUMBER) AS orders,
+       COUNT(DISTINCT CUSTOMERNAME) AS customers, SUM(SALES) / COUNT(DISTINCT CUSTOMERNAME) AS sales_per_customer
+FROM c GROUP BY 1, 2 ORDER BY total_sales DESC""")
+
+TERRITORY_SUMMARY_SQL = _over_clean("""
+SELECT TERRITORY, SUM(SALES) AS total_sales, COUNT(DISTINCT CUSTOMERNAME) AS customers,
+       COUNT(DISTINCT PRODUCTLINE) AS product_lines, SUM(SALES) / COUNT(DISTINCT CUSTOMERNAME) AS sales_per_customer
+FROM c GROUP BY 1 ORDER BY total_sales DESC""")
+
+DEAL_SIZE_SUMMARY_SQL = _over_clean("""
+SELECT DEALSIZE, round_even(SUM(SALES), 2) AS total_sales, round_even(AVG(SALES), 2) AS mean_sales,
+       COUNT(*) AS line_count, round_even(AVG(QUANTITYORDERED), 2) AS mean_quantity
+FROM c GROUP BY 1""")
+
+STATUS_SUMMARY_SQL = _over_clean("""
+SELECT STATUS, COUNT(*) AS line_count, round_even(SUM(SALES), 2) AS total_sales, round_even(AVG(SALES), 2) AS mean_sales
+FROM c GROUP BY 1""")
+
+_TOP20 = """(SELECT CUSTOMERNAME, SUM(SALES) AS total_sales, COUNT(DISTINCT ORDERNUMBER) AS orders
+             FROM c GROUP BY 1 ORDER BY total_sales DESC, CUSTOMERNAME LIMIT 20)"""
+
+TOP_CUSTOMERS_SQL = _over_clean(f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_sales DESC, CUSTOMERNAME) AS INTEGER) AS rank, CUSTOMERNAME, total_sales, orders
+FROM {_TOP20} t""")
+
+CUSTOMER_CONCENTRATION_SQL = _over_clean(f"""
+SELECT (SELECT SUM(total_sales) FROM {_TOP20} t) AS top20_sales, (SELECT SUM(SALES) FROM c) AS total_sales,
+       100.0 * (SELECT SUM(total_sales) FROM {_TOP20} t) / (SELECT SUM(SALES) FROM c) AS top20_pct""")
+
+SALES_SUMMARY_SQL = _over_clean("""
+SELECT * FROM (VALUES
+  ('total_sales', (SELECT CAST(CAST(ROUND(SUM(SALES), 2) AS DECIMAL(38, 2)) AS VARCHAR) FROM c)),
+  ('orders', (SELECT CAST(COUNT(DISTINCT ORDERNUMBER) AS VARCHAR) FROM c)),
+  ('customers', (SELECT CAST(COUNT(DISTINCT CUSTOMERNAME) AS VARCHAR) FROM c)),
+  ('products', (SELECT CAST(COUNT(DISTINCT PRODUCTCODE) AS VARCHAR) FROM c)),
+  ('countries', (SELECT CAST(COUNT(DISTINCT COUNTRY) AS VARCHAR) FROM c)),
+  ('average_order_value', (SELECT CAST(CAST(ROUND(AVG(t), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+                           FROM (SELECT SUM(SALES) AS t FROM c GROUP BY ORDERNUMBER))),
+  ('first_date', (SELECT strftime(MIN(ORDERDATE), '%Y-%m-%d') FROM c)),
+  ('last_date', (SELECT strftime(MAX(ORDERDATE), '%Y-%m-%d') FROM c))
+) v(metric, value)""")
+
+KEY_INSIGHTS_SQL = _over_clean(f"""
+, bm AS (SELECT CAST(month(ORDERDATE) AS INTEGER) AS m FROM c GROUP BY 1 ORDER BY SUM(SALES) DESC, 1 LIMIT 1)
+SELECT (SELECT PRODUCTLINE FROM c GROUP BY 1 ORDER BY SUM(SALES) DESC, 1 LIMIT 1) AS top_product_line,
+       (SELECT m FROM bm) AS best_month, (SELECT {_MONTHS}[m] FROM bm) AS best_month_name,
+       (SELECT TERRITORY FROM c GROUP BY 1 ORDER BY SUM(SALES) DESC, 1 LIMIT 1) AS top_territory,
+       (SELECT AVG(t) FROM (SELECT SUM(SALES) AS t FROM c GROUP BY ORDERNUMBER)) AS average_order_value,
+       100.0 * (SELECT SUM(total_sales) FROM {_TOP20} t) / (SELECT SUM(SALES) FROM c) AS top20_pct,
+       (SELECT DEALSIZE FROM c GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1) AS common_deal_size""")
+
+_RAW_NUMERIC = ("ORDERNUMBER", "QUANTITYORDERED", "PRICEEACH", "ORDERLINENUMBER", "SALES", "QTR_ID", "MONTH_ID", "YEAR_ID",
+                "MSRP")
+_RAW_ALL = [c.strip() for c in _LINE_COLUMNS.split(",")]
+
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL ".join(f"""
+SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG(CAST({c} AS DOUBLE)) AS mean, STDDEV_SAMP(CAST({c} AS DOUBLE)) AS std,
+       CAST(MIN({c}) AS DOUBLE) AS min, quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25,
+       quantile_cont(CAST({c} AS DOUBLE), 0.5) AS q50, quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75,
+       CAST(MAX({c}) AS DOUBLE) AS max FROM order_lines""" for c in _RAW_NUMERIC)
+
+NULL_PROFILE_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"ROUND(100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*), 2) AS null_pct FROM order_lines" for c in _RAW_ALL
+) + ") ORDER BY null_count DESC, column_name"
+
+RULE_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} <= 0) AS violations, "
+    f"100.0 * COUNT(*) FILTER (WHERE {c} <= 0) / COUNT(*) AS violation_pct FROM order_lines" for c in POSITIVE_COLUMNS)
+
+VALUE_RANGES_SQL = "\nUNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, CAST(MIN({c}) AS DOUBLE) AS min_value, CAST(MAX({c}) AS DOUBLE) AS max_value "
+     f"FROM order_lines" for c in _RAW_NUMERIC]
+    + [f"SELECT 'ORDERDATE', CAST(MIN(d) AS DOUBLE), CAST(MAX(d) AS DOUBLE) FROM (SELECT "
+       f"date_diff('day', DATE '1970-01-01', CAST({_PARSED_ORDERDATE} AS DATE)) AS d FROM order_lines)"])
+
+CLEANING_RETENTION_SQL = _over_clean(f"""
+SELECT b AS rows_before, a AS rows_after, b - a AS rows_removed, ROUND(100.0 * a / b, 2) AS retention_pct,
+       n AS null_cells_after
+FROM (SELECT (SELECT COUNT(*) FROM order_lines) AS b, (SELECT COUNT(*) FROM c) AS a,
+             (SELECT CAST({' + '.join(f'COUNT(*) FILTER (WHERE {x} IS NULL)' for x in _RAW_ALL)} AS BIGINT) FROM c) AS n)""")
