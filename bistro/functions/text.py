@@ -121,3 +121,8 @@ def _regex_literal(sep: str) -> str:
 def is_null_like(c: str | Column, tokens: tuple[str, ...] = NULL_LIKE_TOKENS) -> Column:
     """True when the value is null or, stripped and lower-cased, one of ``tokens``."""
     return _col(c).isNull() | strip_lower(c).isin(*tokens)
+
+
+def sql_strip(expr: str) -> str:
+    """The same stripping as ``strip`` written as DuckDB SQL text, for reference queries."""
+    return f"regexp_replace({expr}, '{_EDGE_WHITESPACE}', '', 'g')"

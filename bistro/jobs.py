@@ -576,4 +576,27 @@ REFERENCE_SQL = {
     "rule_violations": sales.RULE_VIOLATIONS_SQL,
     "value_ranges": sales.VALUE_RANGES_SQL,
     "cleaning_retention": sales.CLEANING_RETENTION_SQL,
+    "rfm_metrics": customers.RFM_METRICS_SQL,
+    "rfm_scores": customers.RFM_SCORES_SQL,
+    "rfm_segments": customers.RFM_SEGMENTS_SQL,
+    "rfm_from_raw": customers.RFM_FROM_RAW_SQL,
+    "segment_summary": customers.SEGMENT_SUMMARY_SQL,
+    "standardize_rfm": customers.STANDARDIZE_RFM_SQL,
+    "curate_store_sales": store.CURATE_STORE_SALES_SQL,
+    "curate_store_sales_flat": store.CURATE_STORE_SALES_FLAT_SQL,
+    "register_sales_table": store.REGISTER_SALES_TABLE_SQL,
+    "margin_kpi": store.MARGIN_KPI_SQL,
+    "margin_kpi_monthly": store.MARGIN_KPI_MONTHLY_SQL,
+    "stream_margin_monthly": store.MARGIN_KPI_MONTHLY_SQL,
+    "prepare_store_csv": store.PREPARE_STORE_CSV_SQL,
+    "top_subcategories": store.TOP_SUBCATEGORIES_SQL,
+    "curate_market_orders": market.CURATE_MARKET_ORDERS_SQL,
+    "recurate_late_partitions": market.CURATE_MARKET_ORDERS_SQL,
+    "stream_curate_market_orders": market.CURATE_MARKET_ORDERS_SQL,
+    "register_orders_table": market.REGISTER_ORDERS_TABLE_SQL,
+    "register_raw_orders": market.REGISTER_RAW_ORDERS_SQL,
+    "parse_market_amounts": market.PARSE_MARKET_AMOUNTS_SQL,
+    "numeric_like_columns": market.NUMERIC_LIKE_COLUMNS_SQL,
+    "duplicate_row_count": landed.DUPLICATE_ROW_COUNT_SQL,
+    "date_parse_rates": landed.DATE_PARSE_RATES_SQL,
 }

@@ -175,3 +175,44 @@ def rfm_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     target = out_dir or scratch_path(spark, "customer-segments")
     write_parquet(segments, target)
     return read_parquet(spark, target)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+def _over_metrics(select: str) -> str:
+    from bistro.plans.sales import CLEAN_ORDER_LINES_SQL
+    return f"""WITH c AS ({CLEAN_ORDER_LINES_SQL}),
+m0 AS (SELECT CUSTOMERNAME, MAX(ORDERDATE) AS last, COUNT(DISTINCT ORDERNUMBER) AS frequency, SUM(SALES) AS monetary
+       FROM c GROUP BY 1),
+m AS (SELECT CUSTOMERNAME,
+             CAST((epoch_us((SELECT MAX(ORDERDATE) FROM c) + INTERVAL 1 DAY) - epoch_us(last)) // 86400000000 AS INTEGER)
+               AS recency, frequency, monetary FROM m0),
+e AS (SELECT quantile_cont(CAST(recency AS DOUBLE), [0.25, 0.5, 0.75]) AS r,
+             quantile_cont(monetary, [0.25, 0.5, 0.75]) AS mo, COUNT(*) AS n FROM m),
+s AS (SELECT m.*, CAST(5 - (1 + (recency > r[1])::INT + (recency > r[2])::INT + (recency > r[3])::INT) AS INTEGER) AS r_score,
+             CAST(1 + (rk > 1 + 0.25 * (n - 1))::INT + (rk > 1 + 0.5 * (n - 1))::INT + (rk > 1 + 0.75 * (n - 1))::INT
+                  AS INTEGER) AS f_score,
+             CAST(1 + (monetary > mo[1])::INT + (monetary > mo[2])::INT + (monetary > mo[3])::INT AS INTEGER) AS m_score
+      FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY frequency, CUSTOMERNAME) AS rk FROM m) m, e),
+g AS (SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+             CASE WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Champions'
+                  WHEN r_score >= 3 AND f_score >= 2 THEN 'Loyal Customers'
+                  WHEN r_score >= 3 THEN 'Potential Loyalists'
+                  WHEN f_score >= 3 AND m_score >= 3 THEN 'At Risk'
+                  WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
+                  ELSE 'Others' END AS segment FROM s)
+{select}"""
+
+
+RFM_METRICS_SQL = _over_metrics("SELECT CUSTOMERNAME, recency, frequency, monetary FROM m")
+RFM_SCORES_SQL = _over_metrics(
+    "SELECT CUSTOMERNAME, recency, frequency, monetary, r_score, f_score, m_score, rfm_code FROM g")
+RFM_SEGMENTS_SQL = _over_metrics("SELECT CUSTOMERNAME, r_score, f_score, m_score, rfm_code, segment FROM g")
+RFM_FROM_RAW_SQL = _over_metrics(
+    "SELECT CUSTOMERNAME, recency, frequency, monetary, r_score, f_score, m_score, rfm_code, segment FROM g")
+SEGMENT_SUMMARY_SQL = _over_metrics("""
+SELECT segment, COUNT(*) AS customers, 100.0 * COUNT(*) / (SELECT COUNT(*) FROM g) AS share_pct, SUM(monetary) AS monetary
+FROM g GROUP BY 1 ORDER BY monetary DESC""")
+STANDARDIZE_RFM_SQL = _over_metrics("SELECT CUSTOMERNAME, " + ", ".join(
+    f"CASE WHEN stddev_pop(CAST({x} AS DOUBLE)) OVER () = 0 THEN 0.0 ELSE (CAST({x} AS DOUBLE) - AVG(CAST({x} AS DOUBLE)) OVER ()) "
+    f"/ stddev_pop(CAST({x} AS DOUBLE)) OVER () END AS {x}_z" for x in ("recency", "frequency", "monetary")) + " FROM m")

@@ -33,3 +33,27 @@ def date_parse_rates_all(spark: SparkSession, data_dir: str, tables=DATE_CHECK_T
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+DUPLICATE_ROW_COUNT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS row_count, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows" for t in ORDER_TABLES)
+
+
+def _date_rates_sql() -> str:
+    from bistro.functions.text import sql_strip
+    parts = []
+    for t, c in (("market_orders", "date"), ("store_orders", "order_date"), ("store_orders", "ship_date")):
+        s = sql_strip(f'"{c}"')
+        ok = (f"(regexp_full_match({s}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+              f"try_strptime(substr({s}, 1, 6) || '20' || substr({s}, 7, 2), '%m-%d-%Y') IS NOT NULL) OR "
+              f"(regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND try_strptime({s}, '%m/%d/%Y') IS NOT NULL)")
+        parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                     f"COUNT(*) FILTER (WHERE {ok}) / COUNT(*) AS parse_share FROM {t}")
+    return "\nUNION ALL ".join(parts)
+
+
+DATE_PARSE_RATES_SQL = _date_rates_sql()

@@ -179,3 +179,54 @@ def recurate_late_partitions_job(spark: SparkSession, data_dir: str, batches: in
     raw = load_market_orders(spark, data_dir)
     target = out_dir or scratch_path(spark, "orders-incremental")
     return recurate_late_partitions(spark, raw, target, index_batches(raw, batches))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+_MARKET_DATE = """COALESCE(
+  CASE WHEN regexp_full_match("date", '[0-9]{2}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(substr("date", 1, 6) || '20' || substr("date", 7, 2), '%m-%d-%Y') AS DATE) END,
+  CASE WHEN regexp_full_match("date", '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime("date", '%m/%d/%Y') AS DATE) END)"""
+_PLAIN = r"[+-]?[0-9]+(\.[0-9]+)?"
+
+CURATE_MARKET_ORDERS_SQL = f"""
+SELECT "index" AS index_id, order_id, "date" AS order_date_raw, d AS order_date, status AS order_status,
+       fulfilment AS fulfilment_type, sales_channel, ship_service_level, style, sku, category, size, asin, courier_status,
+       qty AS quantity, currency AS currency_code, COALESCE(n, 0.0) AS amount, ship_city, ship_state, ship_postal_code,
+       ship_country, promotion_ids, b2b AS is_b2b, fulfilled_by, n AS amount_numeric, CAST(year(d) AS INTEGER) AS anio,
+       strftime(d, '%m') AS mes
+FROM (SELECT *, {_MARKET_DATE} AS d,
+             CASE WHEN regexp_full_match(amount, '{_PLAIN}') THEN CAST(amount AS DOUBLE) END AS n FROM market_orders)
+WHERE d IS NOT NULL"""
+
+REGISTER_ORDERS_TABLE_SQL = f"SELECT * EXCLUDE (order_date_raw) FROM ({CURATE_MARKET_ORDERS_SQL})"
+
+REGISTER_RAW_ORDERS_SQL = "SELECT * FROM market_orders"
+
+
+def _amount_text_sql() -> str:
+    from bistro.functions.text import sql_strip
+    return f"replace({sql_strip('amount')}, ',', '.')"
+
+
+PARSE_MARKET_AMOUNTS_SQL = f"""
+SELECT "index", amount AS amount_text, CASE WHEN regexp_full_match(t, '{_PLAIN}') THEN CAST(t AS DOUBLE) END AS amount_value,
+       COALESCE(regexp_full_match(t, '{_PLAIN}'), false) AS parsed
+FROM (SELECT *, {_amount_text_sql()} AS t FROM market_orders)"""
+
+_MARKET_TEXT = ("order_id", "date", "status", "fulfilment", "sales_channel", "ship_service_level", "style", "sku", "category",
+                "size", "asin", "courier_status", "currency", "amount", "ship_city", "ship_state", "ship_country",
+                "promotion_ids", "fulfilled_by")
+
+
+def _numeric_like_sql() -> str:
+    from bistro.functions.text import sql_strip
+    parts = []
+    for c in _MARKET_TEXT:
+        t = sql_strip(f"""replace("{c}", ',', '.')""")
+        share = f"""COUNT(*) FILTER (WHERE regexp_full_match({t}, '{_PLAIN}')) / COUNT(*)"""
+        parts.append(f"SELECT '{c}' AS column_name, {share} AS parse_share, {share} > 0.7 AS numeric_like FROM market_orders")
+    return "\nUNION ALL ".join(parts)
+
+
+NUMERIC_LIKE_COLUMNS_SQL = _numeric_like_sql()

@@ -174,3 +174,46 @@ def prepare_store_csv_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 def top_subcategories(raw: DataFrame, n: int = 10) -> DataFrame:
     sums = raw.where(F.col("sub_category").isNotNull()).groupBy("sub_category").agg(exact_sum("sales").alias("total_sales"))
     return sums.orderBy(F.col("total_sales").desc_nulls_last(), F.col("sub_category").asc()).limit(n)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+_STORE_COLUMNS = ("row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city, "
+                  "state, postal_code, region, product_id, category, sub_category, product_name, sales, quantity, discount, "
+                  "profit")
+_STRICT_DATE = ("CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+                "THEN CAST(try_strptime(order_date, '%m/%d/%Y') AS DATE) END")
+_ANY_DATE = ("COALESCE(CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+             "THEN try_strptime(order_date, '%m/%d/%Y') END, "
+             "CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(order_date, '%Y-%m-%d') END)")
+
+CURATE_STORE_SALES_SQL = f"""
+SELECT {_STORE_COLUMNS}, ROUND(profit / CASE WHEN sales IS NULL OR sales = 0 THEN 1 ELSE sales END, 3) AS margen,
+       CAST(year(d) AS INTEGER) AS anio, strftime(d, '%m') AS mes
+FROM (SELECT *, {_STRICT_DATE} AS d FROM store_orders)"""
+
+REGISTER_SALES_TABLE_SQL = f"SELECT {', '.join(c for c, _ in CURATED_TABLE_COLUMNS)}, anio, mes FROM ({CURATE_STORE_SALES_SQL})"
+
+CURATE_STORE_SALES_FLAT_SQL = f"""
+SELECT row_id, order_id, ts AS order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city, state,
+       postal_code, region, product_id, category, sub_category, product_name, sales, quantity, discount, profit,
+       CAST(year(ts) AS INTEGER) AS anio, CAST(month(ts) AS INTEGER) AS mes,
+       CASE WHEN sales > 0 THEN profit / sales ELSE 0.0 END AS margen
+FROM (SELECT *, {_ANY_DATE} AS ts FROM store_orders)"""
+
+_KPI = ("SUM(sales) AS total_sales, SUM(profit) AS total_profit, "
+        "ROUND(SUM(profit) / NULLIF(SUM(sales), 0) * 100, 2) AS margen_pct")
+
+MARGIN_KPI_SQL = f"""
+SELECT category, {_KPI} FROM ({CURATE_STORE_SALES_SQL}) GROUP BY category ORDER BY total_profit DESC, category"""
+
+MARGIN_KPI_MONTHLY_SQL = f"""
+SELECT anio, mes, category, {_KPI} FROM ({CURATE_STORE_SALES_SQL}) GROUP BY anio, mes, category
+ORDER BY anio NULLS LAST, mes NULLS LAST, total_profit DESC, category"""
+
+PREPARE_STORE_CSV_SQL = f"""
+SELECT * REPLACE (CAST({_ANY_DATE} AS DATE) AS order_date) FROM (SELECT DISTINCT * FROM store_orders)"""
+
+TOP_SUBCATEGORIES_SQL = """
+SELECT sub_category, SUM(sales) AS total_sales FROM store_orders WHERE sub_category IS NOT NULL
+GROUP BY 1 ORDER BY total_sales DESC NULLS LAST, sub_category LIMIT 10"""
