@@ -599,4 +599,41 @@ REFERENCE_SQL = {
     "numeric_like_columns": market.NUMERIC_LIKE_COLUMNS_SQL,
     "duplicate_row_count": landed.DUPLICATE_ROW_COUNT_SQL,
     "date_parse_rates": landed.DATE_PARSE_RATES_SQL,
+    "clean_titles": catalogue.CLEAN_TITLES_SQL,
+    "filter_titles": catalogue.FILTER_TITLES_SQL,
+    "column_cardinality": catalogue.COLUMN_CARDINALITY_SQL,
+    "top_values": catalogue.TOP_VALUES_SQL,
+    "rare_values": catalogue.RARE_VALUES_SQL,
+    "casing_report": catalogue.CASING_REPORT_SQL,
+    "unparseable_dates": catalogue.UNPARSEABLE_DATES_SQL,
+    "bad_date_values": catalogue.BAD_DATE_VALUES_SQL,
+    "duration_issues": catalogue.DURATION_ISSUES_SQL,
+    "rating_counts": catalogue.RATING_COUNTS_SQL,
+    "genres_exploded": catalogue.GENRES_EXPLODED_SQL,
+    "top_genres": catalogue.TOP_GENRES_SQL,
+    "top_title_countries": catalogue.TOP_TITLE_COUNTRIES_SQL,
+    "titles_added_per_year": catalogue.TITLES_ADDED_PER_YEAR_SQL,
+    "movie_duration_stats": catalogue.MOVIE_DURATION_STATS_SQL,
+    "impute_passengers": passengers.IMPUTE_PASSENGERS_SQL,
+    "encode_passengers": passengers.ENCODE_PASSENGERS_SQL,
+    "table_overview": passengers.TABLE_OVERVIEW_SQL,
+    "describe_all": passengers.DESCRIBE_ALL_SQL,
+    "fare_outliers": passengers.FARE_OUTLIERS_SQL,
+    "sparse_columns": passengers.SPARSE_COLUMNS_SQL,
+    "class_share_by_sex": passengers.CLASS_SHARE_BY_SEX_SQL,
+    "outcome_by_class_counts": passengers.OUTCOME_BY_CLASS_COUNTS_SQL,
+    "survival_rate": passengers.SURVIVAL_RATE_SQL,
+    "survival_rate_by_group": passengers.SURVIVAL_RATE_BY_GROUP_SQL,
+    "age_histogram_by_outcome": passengers.AGE_HISTOGRAM_BY_OUTCOME_SQL,
+    "fare_density": passengers.FARE_DENSITY_SQL,
+    "compare_train_test": passengers.COMPARE_TRAIN_TEST_SQL,
+    "class_counts_fixed_domain": passengers.CLASS_COUNTS_FIXED_DOMAIN_SQL,
+    "fill_age_by_group": passengers.FILL_AGE_BY_GROUP_SQL,
+    "top_fares": passengers.TOP_FARES_SQL,
+    "attach_outcomes": passengers.ATTACH_OUTCOMES_SQL,
+    "cabin_flag": passengers.CABIN_FLAG_SQL,
+    "validate_outcomes": passengers.VALIDATE_OUTCOMES_SQL,
+    "branch_activity": activity.BRANCH_ACTIVITY_SQL,
+    "branch_audit": activity.BRANCH_AUDIT_SQL,
+    "pull_request_counts": activity.PULL_REQUEST_COUNTS_SQL,
 }

@@ -100,3 +100,34 @@ def pull_request_counts(pulls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"), F.count_if(merged).alias("merged"),
         F.count_if((F.col("state") == "closed") & ~merged).alias("closed_unmerged"),
         F.count_if(F.col("state") == "open").alias("open"))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+BRANCH_ACTIVITY_SQL = """
+WITH f AS (SELECT sha, branch, "commit".author.name AS author, "commit".author.date AS date FROM repo_commits),
+h AS (SELECT sha, FIRST(author ORDER BY date DESC NULLS LAST, author ASC NULLS FIRST) AS last_author,
+             FIRST(date ORDER BY date DESC NULLS LAST, author ASC NULLS FIRST) AS last_date FROM f GROUP BY sha),
+b AS (SELECT branch, FIRST(author ORDER BY date ASC NULLS LAST, sha) AS first_author,
+             FIRST(date ORDER BY date ASC NULLS LAST, sha) AS first_date, COUNT(DISTINCT sha) AS commit_count
+      FROM f GROUP BY branch)
+SELECT r.name AS branch, h.last_author, h.last_date, b.first_author, b.first_date, COALESCE(b.commit_count, 0) AS commit_count
+FROM repo_branches r LEFT JOIN h ON h.sha = r."commit".sha LEFT JOIN b ON b.branch = r.name"""
+
+BRANCH_AUDIT_SQL = f"""
+WITH a AS ({BRANCH_ACTIVITY_SQL}),
+p AS (SELECT head.ref AS branch, COUNT(*) AS pr_count, COUNT(*) FILTER (WHERE merged_at IS NOT NULL) AS pr_merged,
+             COUNT(*) FILTER (WHERE state = 'closed' AND merged_at IS NULL) AS pr_closed_unmerged,
+             CAST(SUM(additions) AS BIGINT) AS additions, CAST(SUM(deletions) AS BIGINT) AS deletions,
+             CAST(SUM(changed_files) AS BIGINT) AS changed_files
+      FROM pull_requests WHERE base.ref = 'main' GROUP BY 1)
+SELECT a.*, COALESCE(pr_count, 0) AS pr_count, COALESCE(pr_merged, 0) AS pr_merged,
+       COALESCE(pr_closed_unmerged, 0) AS pr_closed_unmerged, COALESCE(additions, 0) AS additions,
+       COALESCE(deletions, 0) AS deletions, COALESCE(changed_files, 0) AS changed_files
+FROM a LEFT JOIN p USING (branch)"""
+
+PULL_REQUEST_COUNTS_SQL = """
+SELECT base.ref AS base_ref, COUNT(*) AS total, COUNT(*) FILTER (WHERE merged_at IS NOT NULL) AS merged,
+       COUNT(*) FILTER (WHERE state = 'closed' AND merged_at IS NULL) AS closed_unmerged,
+       COUNT(*) FILTER (WHERE state = 'open') AS open
+FROM pull_requests GROUP BY 1"""

@@ -203,3 +203,114 @@ def catalogue_rare_values(raw: DataFrame) -> DataFrame:
 
 def sample_titles(raw: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     return sample_rows(raw, n, "show_id", seed)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+def _s(expr: str) -> str:
+    from bistro.functions.text import sql_strip
+    return sql_strip(expr)
+
+
+_MONTH_NAMES = "january|february|march|april|may|june|july|august|september|october|november|december"
+
+
+def _added_sql(expr: str) -> str:
+    t = _s(expr)
+    return (f"CASE WHEN regexp_full_match(lower({t}), '({_MONTH_NAMES}) [0-9]{{1,2}}, [0-9]{{4}}') "
+            f"THEN CAST(try_strptime({t}, '%B %d, %Y') AS DATE) END")
+
+
+def _token_sql(expr: str) -> str:
+    from bistro.functions.text import WHITESPACE_CLASS
+    tok = f"string_split_regex({_s(expr)}, '{WHITESPACE_CLASS}+')[1]"
+    return f"CASE WHEN regexp_full_match({tok}, '[+-]?[0-9]+') THEN TRY_CAST({tok} AS INTEGER) END"
+
+
+def _minutes_sql(expr: str) -> str:
+    return f"CASE WHEN lower({_s(expr)}) LIKE '%min%' THEN {_token_sql(expr)} END"
+
+
+def _seasons_sql(expr: str) -> str:
+    low = f"lower({_s(expr)})"
+    return f"CASE WHEN {low} NOT LIKE '%min%' AND {low} LIKE '%season%' THEN {_token_sql(expr)} END"
+
+
+CLEAN_TITLES_SQL = f"""
+SELECT show_id, CASE lower({_s('type')}) WHEN 'movie' THEN 'Movie' WHEN 'tv show' THEN 'TV Show' ELSE {_s('type')} END AS type,
+       {_s('title')} AS title, {_s('director')} AS director, {_s('"cast"')} AS "cast", {_s('country')} AS country,
+       {_s('date_added')} AS date_added, {_added_sql('date_added')} AS date_added_dt,
+       CASE WHEN release_year BETWEEN 1900 AND 2025 THEN release_year END AS release_year, {_s('rating')} AS rating,
+       {_s('duration')} AS duration, {_minutes_sql('duration')} AS duration_minutes, {_seasons_sql('duration')} AS seasons,
+       {_s('listed_in')} AS listed_in, {_s('description')} AS description
+FROM titles"""
+
+FILTER_TITLES_SQL = f"""
+SELECT show_id, lower({_s('type')}) AS type, {_s('title')} AS title, director, "cast", {_s('country')} AS country,
+       {_added_sql('date_added')} AS date_added, release_year, rating, duration, listed_in, description,
+       CAST(year({_added_sql('date_added')}) AS INTEGER) AS year_added, CAST(month({_added_sql('date_added')}) AS INTEGER) AS month_added
+FROM titles WHERE type IS NOT NULL AND country IS NOT NULL AND release_year IS NOT NULL AND release_year <= 2025"""
+
+_TITLE_COLUMNS = ("show_id", "type", "title", "director", "cast", "country", "date_added", "release_year", "rating",
+                  "duration", "listed_in", "description")
+
+COLUMN_CARDINALITY_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, COUNT(DISTINCT "{c}") AS distinct_count FROM titles""" for c in _TITLE_COLUMNS)
+
+
+def _ranked_values_sql(cols, k: int, ascending: bool, normalize: bool = False, form: str | None = None) -> str:
+    def val(c):
+        v = f'CAST("{c}" AS VARCHAR)'
+        return f"lower({_s(v)})" if normalize else v
+    counts = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {val(c)} AS value, COUNT(*) AS count FROM titles WHERE \"{c}\" IS NOT NULL GROUP BY 2"
+        for c in cols)
+    order = "count ASC" if ascending else "count DESC"
+    tag = f"'{form}' AS form, " if form else ""
+    return f"""SELECT column_name, {tag}CAST(rank AS INTEGER) AS rank, value, count FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY {order}, value) AS rank FROM ({counts})) WHERE rank <= {k}"""
+
+
+TOP_VALUES_SQL = _ranked_values_sql(TOP_VALUE_COLUMNS, 10, ascending=False)
+RARE_VALUES_SQL = _ranked_values_sql(("show_id", "type", "title", "director", "cast"), 3, ascending=True)
+CASING_REPORT_SQL = (_ranked_values_sql(("type", "rating"), 10, False, form="raw") + "\nUNION ALL\n"
+                     + _ranked_values_sql(("type", "rating"), 10, False, normalize=True, form="normalized"))
+
+UNPARSEABLE_DATES_SQL = f"SELECT show_id, date_added FROM titles WHERE date_added IS NOT NULL AND {_added_sql('date_added')} IS NULL"
+
+BAD_DATE_VALUES_SQL = f"""
+SELECT date_added, COUNT(*) AS count FROM ({UNPARSEABLE_DATES_SQL}) GROUP BY 1 ORDER BY count DESC, date_added LIMIT 20"""
+
+DURATION_ISSUES_SQL = f"""
+SELECT show_id, duration FROM titles WHERE ({_minutes_sql('duration')}) IS NULL AND ({_seasons_sql('duration')}) IS NULL"""
+
+RATING_COUNTS_SQL = "SELECT rating, COUNT(*) AS count FROM titles WHERE rating IS NOT NULL GROUP BY 1 ORDER BY count DESC, rating"
+
+
+def _items_sql(col: str) -> str:
+    return f"list_filter(list_transform(string_split({col}, ','), lambda x: {_s('x')}), lambda x: x <> '')"
+
+
+GENRES_EXPLODED_SQL = f"""
+WITH t AS (SELECT show_id, {_items_sql('listed_in')} AS items FROM titles)
+SELECT show_id, CAST(i AS INTEGER) AS position, items[i] AS genre
+FROM (SELECT show_id, items, unnest(generate_series(1, len(items))) AS i FROM t WHERE len(items) > 0)
+UNION ALL SELECT show_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR) FROM t WHERE items IS NULL OR len(items) = 0"""
+
+
+def _top_items_sql(col: str, name: str) -> str:
+    return f"""SELECT {name}, COUNT(*) AS count FROM (SELECT unnest({_items_sql(col)}) AS {name} FROM titles)
+GROUP BY 1 ORDER BY count DESC, {name} LIMIT 10"""
+
+
+TOP_GENRES_SQL = _top_items_sql("listed_in", "genre")
+TOP_TITLE_COUNTRIES_SQL = _top_items_sql("country", "country")
+
+TITLES_ADDED_PER_YEAR_SQL = f"""
+SELECT CAST(year(date_added_dt) AS INTEGER) AS year_added, type, COUNT(*) AS count FROM ({CLEAN_TITLES_SQL})
+WHERE date_added_dt IS NOT NULL GROUP BY 1, 2"""
+
+MOVIE_DURATION_STATS_SQL = f"""
+SELECT rating, COUNT(*) AS films, AVG(duration_minutes) AS mean_minutes, MIN(duration_minutes) AS min_minutes,
+       MAX(duration_minutes) AS max_minutes, quantile_cont(CAST(duration_minutes AS DOUBLE), 0.5) AS median_minutes
+FROM ({CLEAN_TITLES_SQL}) WHERE type = 'Movie' AND duration_minutes IS NOT NULL GROUP BY rating"""

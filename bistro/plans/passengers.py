@@ -211,3 +211,138 @@ def validate_outcomes(outcomes: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         [(uniq["row_count"], uniq["duplicate_ids"], uniq["id_unique"], dom["domain_violations"], dom["domain_ok"])],
         "row_count bigint, duplicate_ids bigint, id_unique boolean, domain_violations bigint, domain_ok boolean")
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+_MODE_BY_SPLIT = """(SELECT Split, FIRST(Embarked ORDER BY n DESC, Embarked) AS p FROM (
+  SELECT Split, Embarked, COUNT(*) AS n FROM voyagers WHERE Embarked IS NOT NULL GROUP BY 1, 2) GROUP BY Split)"""
+
+IMPUTE_PASSENGERS_SQL = f"""
+SELECT PassengerId, Split, Survived, Pclass, Name, Sex, COALESCE(Age, a) AS Age, SibSp, Parch, Ticket,
+       COALESCE(Fare, f) AS Fare, COALESCE(Embarked, p) AS Embarked
+FROM voyagers
+LEFT JOIN (SELECT Split, quantile_cont(Age, 0.5) AS a, quantile_cont(Fare, 0.5) AS f FROM voyagers GROUP BY Split) st USING (Split)
+LEFT JOIN {_MODE_BY_SPLIT} po USING (Split)"""
+
+ENCODE_PASSENGERS_SQL = """
+WITH tr AS (SELECT quantile_cont(Age, 0.5) AS a, quantile_cont(Fare, 0.5) AS f FROM voyagers WHERE Split = 'train'),
+po AS (SELECT Embarked AS p FROM voyagers WHERE Split = 'train' AND Embarked IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1)
+SELECT PassengerId, Split, Survived, Pclass, Name,
+       CAST(CASE Sex WHEN 'male' THEN 0 WHEN 'female' THEN 1 END AS INTEGER) AS Sex,
+       COALESCE(Age, (SELECT a FROM tr)) AS Age, SibSp, Parch,
+       CASE WHEN Split = 'test' AND Fare IS NULL THEN (SELECT f FROM tr) ELSE Fare END AS Fare,
+       CAST(CASE (CASE WHEN Split = 'train' AND Embarked IS NULL THEN (SELECT p FROM po) ELSE Embarked END)
+            WHEN 'S' THEN 0 WHEN 'C' THEN 1 WHEN 'Q' THEN 2 END AS INTEGER) AS Embarked
+FROM voyagers"""
+
+_MANIFEST = (("PassengerId", "bigint"), ("Split", "string"), ("Survived", "int"), ("Pclass", "int"), ("Name", "string"),
+             ("Sex", "string"), ("Age", "double"), ("SibSp", "int"), ("Parch", "int"), ("Ticket", "string"),
+             ("Fare", "double"), ("Cabin", "string"), ("Embarked", "string"))
+_NUMERIC = [c for c, t in _MANIFEST if t in ("bigint", "int", "double")]
+_TEXT = [c for c, t in _MANIFEST if t == "string"]
+
+TABLE_OVERVIEW_SQL = "\nUNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, COUNT({c}) AS non_null_count, "
+    f"COUNT(*) AS row_count, CAST({len(_MANIFEST)} AS INTEGER) AS column_count FROM voyagers" for i, (c, t) in enumerate(_MANIFEST))
+
+DESCRIBE_ALL_SQL = "\nUNION ALL ".join(
+    [f"""SELECT '{c}' AS column_name, COUNT({c}) AS count, CAST(NULL AS BIGINT) AS "unique", CAST(NULL AS VARCHAR) AS top,
+       CAST(NULL AS BIGINT) AS freq, AVG(CAST({c} AS DOUBLE)) AS mean, STDDEV_SAMP(CAST({c} AS DOUBLE)) AS std,
+       CAST(MIN({c}) AS DOUBLE) AS min, quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25,
+       quantile_cont(CAST({c} AS DOUBLE), 0.5) AS q50, quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75,
+       CAST(MAX({c}) AS DOUBLE) AS max FROM voyagers""" for c in _NUMERIC]
+    + [f"""SELECT '{c}', CAST(COALESCE(SUM(n), 0) AS BIGINT), COUNT(v), FIRST(v ORDER BY n DESC, v), FIRST(n ORDER BY n DESC, v),
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL
+       FROM (SELECT {c} AS v, COUNT(*) AS n FROM voyagers WHERE {c} IS NOT NULL GROUP BY 1)""" for c in _TEXT])
+
+FARE_OUTLIERS_SQL = """
+WITH q AS (SELECT quantile_cont(Fare, 0.25) AS q1, quantile_cont(Fare, 0.75) AS q3 FROM voyagers)
+SELECT PassengerId, Fare, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM voyagers, q WHERE Fare < q1 - 1.5 * (q3 - q1) OR Fare > q3 + 1.5 * (q3 - q1)"""
+
+SPARSE_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS non_null_count, COUNT({c}) >= COUNT(*) * 0.5 AS kept FROM voyagers"
+    for c, _ in _MANIFEST)
+
+CLASS_SHARE_BY_SEX_SQL = """
+SELECT Sex, Pclass, n AS count, n / SUM(n) OVER (PARTITION BY Sex) AS share FROM (
+  SELECT Sex, Pclass, COUNT(*) AS n FROM voyagers WHERE Sex IS NOT NULL AND Pclass IS NOT NULL GROUP BY 1, 2)"""
+
+OUTCOME_BY_CLASS_COUNTS_SQL = """
+SELECT Pclass, Survived, COUNT(*) AS count FROM voyagers
+WHERE Split = 'train' AND Pclass IS NOT NULL AND Survived IS NOT NULL GROUP BY 1, 2"""
+
+SURVIVAL_RATE_SQL = """
+SELECT COUNT(*) AS passengers, 100 * AVG(CAST(Survived AS DOUBLE)) AS survival_pct
+FROM voyagers WHERE Split = 'train' AND Survived IS NOT NULL"""
+
+SURVIVAL_RATE_BY_GROUP_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{g}' AS group_column, CAST({g} AS VARCHAR) AS group_value, COUNT(*) AS passengers,
+       AVG(CAST(Survived AS DOUBLE)) AS rate FROM voyagers
+       WHERE Split = 'train' AND Survived IS NOT NULL AND {g} IS NOT NULL GROUP BY 2""" for g in ("Sex", "Pclass", "Embarked"))
+
+
+def _hist(values: str, groups: str) -> str:
+    from bistro.plans.sales import histogram_sql
+    return "WITH " + histogram_sql(values, 30, groups)
+
+
+AGE_HISTOGRAM_BY_OUTCOME_SQL = _hist(
+    "SELECT Survived, Age AS x FROM voyagers WHERE Split = 'train' AND Age IS NOT NULL AND Survived IS NOT NULL",
+    "Survived")
+
+FARE_DENSITY_SQL = """
+WITH v AS (SELECT Fare AS x FROM voyagers WHERE Fare IS NOT NULL AND NOT isnan(Fare)),
+s AS (SELECT COUNT(*) AS n, stddev_samp(x) AS sd, MIN(x) AS lo, MAX(x) AS hi FROM v),
+h AS (SELECT *, sd * pow(n, -0.2) AS bw FROM s),
+g AS (SELECT CAST(k AS INTEGER) AS k, lo + k * (hi - lo) / 199 AS x FROM h CROSS JOIN range(0, 200) r(k)),
+d AS (SELECT g.k, g.x, SUM(exp(-pow((g.x - v.x) / bw, 2) / 2)) / (n * bw * sqrt(2 * pi())) AS density
+      FROM g CROSS JOIN v CROSS JOIN h GROUP BY g.k, g.x, n, bw)
+SELECT k, x, density, density * (SELECT n * (hi - lo) / 30 FROM s) AS scaled FROM d"""
+
+
+def _compare_sql() -> str:
+    from bistro.plans.sales import histogram_sql
+    parts = []
+    for c in ("Age", "Fare"):
+        parts.append(f"""SELECT '{c}' AS column_name, Split, CAST(bin AS VARCHAR) AS bucket, count FROM (
+  WITH {histogram_sql(f"SELECT Split, {c} AS x FROM voyagers WHERE {c} IS NOT NULL", 30, "Split")})""")
+    for c in ("Sex", "Pclass", "Embarked"):
+        parts.append(f"""SELECT '{c}', Split, CAST({c} AS VARCHAR), COUNT(*) FROM voyagers WHERE {c} IS NOT NULL GROUP BY 2, 3""")
+    union = "\nUNION ALL ".join(parts)
+    return f"""SELECT column_name, Split, bucket, count, count / SUM(count) OVER (PARTITION BY column_name, Split) AS share
+FROM ({union})"""
+
+
+COMPARE_TRAIN_TEST_SQL = _compare_sql()
+
+CLASS_COUNTS_FIXED_DOMAIN_SQL = """
+SELECT s.Split, c.Pclass, COALESCE(n, 0) AS count
+FROM (VALUES ('train'), ('test')) s(Split) CROSS JOIN (VALUES (1), (2), (3)) c(Pclass)
+LEFT JOIN (SELECT Split, Pclass, COUNT(*) AS n FROM voyagers GROUP BY 1, 2) v ON v.Split = s.Split AND v.Pclass = c.Pclass"""
+
+FILL_AGE_BY_GROUP_SQL = """
+SELECT PassengerId, v.Pclass, v.Sex, Age, COALESCE(Age, m) AS age_filled, Age IS NULL AND m IS NOT NULL AS imputed
+FROM voyagers v LEFT JOIN (SELECT Pclass, Sex, quantile_cont(Age, 0.5) AS m FROM voyagers
+                           WHERE Pclass IS NOT NULL AND Sex IS NOT NULL GROUP BY 1, 2) g
+  ON g.Pclass = v.Pclass AND g.Sex = v.Sex"""
+
+TOP_FARES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY Fare DESC, PassengerId) AS INTEGER) AS rank, PassengerId, Name, Pclass, Fare
+FROM voyagers WHERE Fare IS NOT NULL ORDER BY Fare DESC, PassengerId LIMIT 10"""
+
+ATTACH_OUTCOMES_SQL = """
+SELECT v.PassengerId, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked, o.Survived AS outcome
+FROM voyagers v LEFT JOIN voyage_outcomes o ON o.PassengerId = v.PassengerId WHERE Split = 'test'"""
+
+CABIN_FLAG_SQL = """
+SELECT Split, Pclass, COUNT(*) AS passengers, CAST(SUM(CASE WHEN Cabin IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS with_cabin,
+       SUM(CASE WHEN Cabin IS NOT NULL THEN 1 ELSE 0 END) / COUNT(*) AS cabin_rate
+FROM voyagers GROUP BY 1, 2"""
+
+VALIDATE_OUTCOMES_SQL = """
+SELECT n AS row_count, n - d AS duplicate_ids, n - d = 0 AND nulls = 0 AS id_unique, bad AS domain_violations, bad = 0 AS domain_ok
+FROM (SELECT COUNT(*) AS n, COUNT(DISTINCT PassengerId) + MAX(CASE WHEN PassengerId IS NULL THEN 1 ELSE 0 END) AS d,
+             COUNT(*) FILTER (WHERE PassengerId IS NULL) AS nulls,
+             COUNT(*) FILTER (WHERE Survived IS NULL OR Survived NOT IN (0, 1)) AS bad FROM voyage_outcomes)"""

@@ -390,6 +390,7 @@ def histogram_sql(values: str, bins: int = 30, groups: str = "") -> str:
     """Equal-width bins over ``values`` (a query yielding ``x`` and the ``groups`` columns), every
     group with every bin; bins are [lower, upper) and the last one also holds the maximum."""
     g = f"{groups}, " if groups else ""
+    sel = "".join(f"bins.{x.strip()}, " for x in groups.split(",")) if groups else ""
     grid_groups = f"(SELECT DISTINCT {groups} FROM v) gr CROSS JOIN " if groups else ""
     on_groups = "".join(f" AND v.{x.strip()} IS NOT DISTINCT FROM bins.{x.strip()}" for x in groups.split(",")) if groups else ""
     return f"""
@@ -399,7 +400,7 @@ b AS (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
 bins AS (SELECT {g}CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / {bins}) AS lower,
                 CASE WHEN i = {bins} THEN hi ELSE lo + i * ((hi - lo) / {bins}) END AS upper
          FROM {grid_groups}b CROSS JOIN range(1, {bins + 1}) r(i))
-SELECT {g}bins.bin, bins.lower, bins.upper, COUNT(v.x) AS count
+SELECT {sel}bins.bin, bins.lower, bins.upper, COUNT(v.x) AS count
 FROM bins LEFT JOIN v ON v.x >= bins.lower AND (v.x < bins.upper OR (bins.bin = {bins} AND v.x <= bins.upper)){on_groups}
 GROUP BY ALL"""
 
