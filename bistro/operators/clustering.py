@@ -8,6 +8,7 @@ nearest to the mean of its own cluster. Only the k centres travel to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -65,22 +66,26 @@ def lloyd_fixed_point(df: DataFrame, cols: Sequence[str], centres: list[list[flo
 
 
 def kmeans_segments(df: DataFrame, cols: Sequence[str], k: int = 4, seed: int = 42, n_init: int = 10,
-                    max_iter: int = 100, order_by: str | None = None, label: str = "cluster"
-                    ) -> tuple[DataFrame, DataFrame]:
+                    max_iter: int = 100, order_by: str | None = None, label: str = "cluster",
+                    parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
     """Best of ``n_init`` k-means runs (seeds seed, seed + 1, ...) on ``cols``.
 
     The features are checkpointed once and shared by every run. Clusters are renumbered by the
     ascending mean of ``order_by`` (default: the first column). Returns the labelled rows and a
-    table of centres (cluster, size, one column per feature).
+    table of centres (cluster, one column per feature).
     """
     feats = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df)
     feats = cut_lineage(feats)
-    best_cost, best = None, None
-    for i in range(n_init):
+
+    def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features", predictionCol="_pred").fit(feats)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best_cost, best = cost, model
+        return model.summary.trainingCost, i, model
+
+    # The starts are independent Spark jobs; submitting a few at once keeps the cluster busy
+    # when each one is small. Ties in cost go to the earlier seed.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_init))) as pool:
+        runs = list(pool.map(fit, range(n_init)))
+    best = min(runs, key=lambda r: (r[0], r[1]))[2]
     centres = [list(map(float, c)) for c in best.clusterCenters()]
     labelled, means = lloyd_fixed_point(feats.drop("_features"), cols, centres, label="_raw")
     key = cols.index(order_by) if order_by else 0

@@ -3,8 +3,10 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
 breaks down for billions of distinct amounts in one group. Here the sketch (``percentile_approx``)
 only brackets each target rank; rows below the bracket are counted, and only the distinct values
-inside the bracket are ranked exactly. The ranked set has about ``8 n / accuracy`` values however
-large the group is. Small groups skip the sketch and rank all their distinct values.
+inside the bracket are ranked exactly. The sketch's rank error is at most ``n / accuracy``; the
+bracket spans four times that on each side, so it holds about ``8 n / accuracy`` values however
+large the group is, and a final check fails the job rather than return a value it did not cover.
+Groups with fewer than ``accuracy`` values skip the sketch and rank all their distinct values.
 
 Quantiles interpolate linearly between closest ranks: position ``p x (n - 1)`` in sorted order,
 0-based, as pandas and NumPy do by default.
@@ -74,7 +76,7 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Se
         F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), accuracy).alias("_br"),
     )
     n_p = len(probs)
-    small_group = F.col("_n") < F.lit(4 * accuracy)
+    small_group = F.col("_n") < F.lit(accuracy)
     pos = F.col("_p") * (F.col("_n") - 1)
     brackets = (
         stats.select(*keys, "_n", "_br", F.posexplode(plit).alias("_i", "_p"))

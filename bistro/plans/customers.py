@@ -21,7 +21,7 @@ from bistro.operators.clustering import standardize
 from bistro.operators.quantiles import quantile_table
 from bistro.operators.ranking import bin_by_edges, rank_first
 from bistro.plans.sales import clean_order_lines, load_order_lines
-from bistro.session import scratch_path
+from bistro.session import cut_lineage, scratch_path
 from bistro.sources.files import read_parquet, write_parquet
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -43,18 +43,20 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
     distinct orders and total sales.
 
     The distinct count is planned as a two-level aggregate keyed by (customer, order), so a
-    customer holding a large share of the lines is spread over many tasks.
+    customer holding a large share of the lines is spread over many tasks. The per-customer
+    aggregate is checkpointed once; the snapshot and every later step (ranks, quartile edges,
+    clustering) read it instead of the lines.
     """
-    latest = lines.agg(F.max("ORDERDATE")).first()[0]
+    per = lines.groupBy("CUSTOMERNAME").agg(
+        F.max("ORDERDATE").alias("_last"), F.count_distinct("ORDERNUMBER").cast("long").alias("frequency"),
+        exact_sum("SALES").alias("monetary"))
+    per = cut_lineage(per)
+    latest = per.agg(F.max("_last")).first()[0]
     if latest is None:
         snapshot = F.lit(None).cast("timestamp_ntz")
     else:
         snapshot = F.lit((latest + dt.timedelta(days=1)).isoformat(sep=" ")).cast("timestamp_ntz")
-    per = lines.groupBy("CUSTOMERNAME").agg(
-        F.max("ORDERDATE").alias("_last"), F.count_distinct("ORDERNUMBER").alias("frequency"),
-        exact_sum("SALES").alias("monetary"))
-    return per.select("CUSTOMERNAME", elapsed_days("_last", snapshot).alias("recency"),
-                      F.col("frequency").cast("long"), "monetary")
+    return per.select("CUSTOMERNAME", elapsed_days("_last", snapshot).alias("recency"), "frequency", "monetary")
 
 
 def _exact_edges(metrics: DataFrame, cols: list[str]) -> dict[str, list[float | None]]:

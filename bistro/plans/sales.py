@@ -18,7 +18,7 @@ from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_
 from bistro.operators.quality import retention_report, rule_violations
 from bistro.operators.quantiles import quantiles
 from bistro.operators.ranking import ranked_top
-from bistro.session import scratch_path, table_path
+from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_parquet, write_parquet
 
 CRITICAL_COLUMNS = ("ORDERNUMBER", "SALES", "ORDERDATE", "CUSTOMERNAME")
@@ -286,23 +286,45 @@ def sales_summary(lines: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*[F.struct(F.lit(k).alias("metric"), v.alias("value")) for k, v in rows])))
 
 
-def _argmax(df: DataFrame, key: Column, value: Column) -> object:
-    r = df.groupBy(key.alias("k")).agg(value.alias("v")).orderBy(F.col("v").desc_nulls_last(), F.col("k").asc_nulls_last()).first()
-    return None if r is None else r["k"]
+def _leader(df: DataFrame, key: str, value: str) -> object:
+    r = df.where(F.col(key).isNotNull()).orderBy(F.col(value).desc_nulls_last(), F.col(key).asc()).first()
+    return None if r is None else r[key]
 
 
-def key_insights(lines: DataFrame) -> DataFrame:
-    """One-row digest; each argmax breaks ties by the smaller key."""
-    top_line = _argmax(lines, F.col("PRODUCTLINE"), exact_sum("SALES"))
-    best_month = _argmax(lines, F.month("ORDERDATE"), exact_sum("SALES"))
-    top_territory = _argmax(lines, F.col("TERRITORY"), exact_sum("SALES"))
-    deal = _argmax(lines, F.col("DEALSIZE"), F.count(F.lit(1)))
-    aov = average_order_value(lines).first()["average_order_value"]
-    pct = customer_concentration(lines).first()["top20_pct"]
+def key_insights(lines: DataFrame, top_n: int = 20) -> DataFrame:
+    """One-row digest; each argmax breaks ties by the smaller key.
+
+    A single grouping-sets aggregate computes the sums and line counts per product line, month,
+    territory, deal size, customer and order plus the grand totals, in one pass over the lines. That
+    table (one row per key value) is checkpointed and every figure is read from it. The average
+    order value is the exact total over the number of distinct orders, which equals the mean of
+    the order totals.
+    """
+    keyed = lines.select("PRODUCTLINE", F.month("ORDERDATE").alias("month"), "TERRITORY", "DEALSIZE", "CUSTOMERNAME",
+                         "ORDERNUMBER", F.col("SALES").cast("decimal(38,10)").alias("_s"))
+    dims = ["PRODUCTLINE", "month", "TERRITORY", "DEALSIZE", "CUSTOMERNAME", "ORDERNUMBER"]
+    sets = [[F.col(d)] for d in dims] + [[]]
+    grouped = keyed.groupingSets(sets, *dims).agg(
+        F.grouping_id().alias("_gid"), F.sum("_s").alias("_sum"), F.count(F.lit(1)).alias("_lines"))
+    grouped = cut_lineage(grouped)
+    full = (1 << len(dims)) - 1
+
+    def level(d: str) -> DataFrame:
+        return grouped.where(F.col("_gid") == full - (1 << (len(dims) - 1 - dims.index(d))))
+
+    totals = grouped.where(F.col("_gid") == full).first()
+    total = None if totals is None else totals["_sum"]
+    orders = level("ORDERNUMBER").count()
+    top = level("CUSTOMERNAME").orderBy(F.col("_sum").desc_nulls_last(), F.col("CUSTOMERNAME").asc()).limit(top_n) \
+        .agg(F.sum("_sum")).first()[0]
+    aov = float(total) / orders if total is not None and orders else None
+    pct = float(top) * 100.0 / float(total) if top is not None and total else None
     spark = lines.sparkSession
-    out = spark.createDataFrame([(top_line, best_month, top_territory, aov, pct, deal)],
-                                "top_product_line string, best_month int, top_territory string, "
-                                "average_order_value double, top20_pct double, common_deal_size string")
+    out = spark.createDataFrame(
+        [(_leader(level("PRODUCTLINE"), "PRODUCTLINE", "_sum"), _leader(level("month"), "month", "_sum"),
+          _leader(level("TERRITORY"), "TERRITORY", "_sum"), aov, pct, _leader(level("DEALSIZE"), "DEALSIZE", "_lines"))],
+        "top_product_line string, best_month int, top_territory string, average_order_value double, top20_pct double, "
+        "common_deal_size string")
     return out.select("top_product_line", "best_month", month_name("best_month").alias("best_month_name"),
                       "top_territory", "average_order_value", "top20_pct", "common_deal_size")
 
