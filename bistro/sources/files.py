@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Read-side null marker that never occurs in text, so only an unquoted empty field reads as null.
+NULL_MARKER = "\u0000"
 # Encoding names Python accepts for Latin-1 that the JVM CSV reader rejects.
 _ENCODING_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "l1": "ISO-8859-1", "utf8": "UTF-8"}
 
@@ -17,7 +19,8 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
     """Reads a CSV file or folder with a header row.
 
     Quoted fields may hold the separator, and doubled quotes inside quotes read as one quote.
-    Only the empty field is null. An explicit ``schema`` saves the inference pass; ``multiline``
+    Only an unquoted empty field is null; a quoted empty field ("") is the empty string, which is
+    how ``write_csv`` keeps the two apart. An explicit ``schema`` saves the inference pass; ``multiline``
     (quoted line breaks) keeps each file in one task, so it is off by default.
     """
     reader = (
@@ -29,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
     )
     if schema is not None:
