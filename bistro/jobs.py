@@ -126,6 +126,11 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.clean_order_lines_job(spark, data_dir)
 
 
+def cleaning_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each cleaning stage of the sales lines and rows each stage dropped."""
+    return sales.cleaning_stage_report(spark, data_dir)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the raw sales lines' numeric columns."""
     return sales.describe_raw_lines(spark, data_dir)
@@ -550,6 +555,8 @@ def pull_request_counts(spark, data_dir):
 # Reference SQL (DuckDB) of the jobs whose result SQL can state, by job name.
 REFERENCE_SQL = {
     "clean_order_lines": sales.CLEAN_ORDER_LINES_SQL,
+    "cleaning_stage_report": sales.CLEANING_STAGE_REPORT_SQL,
+    "margin_kpi_pipeline": store.MARGIN_KPI_SQL,
     "productline_summary": sales.PRODUCTLINE_SUMMARY_SQL,
     "territory_share": sales.TERRITORY_SHARE_SQL,
     "average_order_value": sales.AVERAGE_ORDER_VALUE_SQL,

@@ -16,13 +16,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Groups × columns × probabilities rows up to this count are collected and broadcast; beyond it
 # the bracket table is joined with a shuffle.
 MAX_BROADCAST_BRACKETS = 100_000
-DEFAULT_ACCURACY = 100_000
+DEFAULT_ACCURACY = 10_000
+# Largest number of values a bracket may hold before it is narrowed by another sketch level.
+MAX_BRACKET = 1_000_000
+# Steps of the sketch grid used to narrow a bracket; each level shrinks it about GRID / 3 times.
+REFINE_GRID = 1000
+MAX_LEVELS = 4
 
 
 def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -40,20 +45,74 @@ def _clip(q: float) -> float:
     return min(1.0, max(0.0, q))
 
 
-def _bracket_join(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Joins each value row to the bracket rows of its group (null keys match null keys)."""
-    renamed = brackets.select(*[F.col(k).alias(f"__b{i}") for i, k in enumerate(keys)],
-                              *[c for c in brackets.columns if c not in keys])
-    small = renamed.limit(MAX_BROADCAST_BRACKETS + 1).collect()
-    if len(small) <= MAX_BROADCAST_BRACKETS:
-        renamed = F.broadcast(values.sparkSession.createDataFrame(small, renamed.schema))
+def _join_brackets(values: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Joins each value row to the bracket row of its group (null keys match null keys)."""
+    renamed = table.select(*[F.col(k).alias(f"__b{i}") for i, k in enumerate(keys)],
+                           *[c for c in table.columns if c not in keys])
     cond = [F.col(k).eqNullSafe(F.col(f"__b{i}")) for i, k in enumerate(keys)]
-    joined = values.join(renamed, on=cond, how="inner")
-    return joined.drop(*[f"__b{i}" for i in range(len(keys))])
+    return values.join(renamed, on=cond, how="inner").drop(*[f"__b{i}" for i in range(len(keys))])
+
+
+def _refine(values: DataFrame, rows: list[dict], schema, keys: Sequence[str], n_p: int, accuracy: int,
+            max_bracket: int) -> list[dict]:
+    """Narrows brackets that could hold more than ``max_bracket`` values.
+
+    For the groups concerned, one pass counts the values below and inside each bracket; a second
+    sketches the values inside each wide bracket on a fixed grid of ``REFINE_GRID`` steps (with a
+    rank error of a tenth of a step at most), and the grid points one step outside the target's
+    relative rank become the new bracket. Levels repeat until
+    every bracket is small; the final ranking still verifies every bound.
+    """
+    spark = values.sparkSession
+    wide = {i for i, r in enumerate(rows) if r["_n"] * 8.0 / accuracy > max_bracket}
+    grid = [j / REFINE_GRID for j in range(REFINE_GRID + 1)]
+    for _ in range(MAX_LEVELS):
+        if not wide:
+            break
+        chosen = [rows[i] for i in sorted(wide)]
+        table = F.broadcast(spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in chosen], schema))
+        joined = _join_brackets(values, table, keys)
+        x = F.col("_x")
+        inside = [(x >= F.col("_lo").getItem(i)) & (x <= F.col("_hi").getItem(i)) for i in range(n_p)]
+        measured = joined.groupBy(*keys).agg(
+            *[F.count_if(x < F.col("_lo").getItem(i)).alias(f"_b{i}") for i in range(n_p)],
+            *[F.count_if(inside[i]).alias(f"_c{i}") for i in range(n_p)]).collect()
+        by_key = {tuple(m[k] for k in keys): m for m in measured}
+        targets = []
+        for r in chosen:
+            m = by_key.get(tuple(r[k] for k in keys))
+            for i in range(n_p):
+                if m is not None and m[f"_c{i}"] > max_bracket:
+                    targets.append((r, i, m[f"_b{i}"], m[f"_c{i}"]))
+        if not targets:
+            break
+        pick = spark.createDataFrame([(*[r[k] for k in keys], i) for r, i, _, _ in targets],
+                                     ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
+                                                if f.name in keys] + ["_i int"]))
+        hit = F.filter(F.sequence(F.lit(0), F.lit(n_p - 1)),
+                       lambda i: (x >= F.element_at("_lo", i + 1)) & (x <= F.element_at("_hi", i + 1)))
+        spread = joined.select(*keys, "_x", F.explode(hit).alias("_i"))
+        cond = [spread[k].eqNullSafe(pick[k]) for k in keys] + [spread["_i"] == pick["_i"]]
+        sketched = spread.join(F.broadcast(pick), on=cond, how="left_semi").groupBy(*keys, "_i").agg(
+            F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), max(accuracy, 10 * REFINE_GRID)).alias("_g")
+        ).collect()
+        sk = {(*[g[k] for k in keys], g["_i"]): g["_g"] for g in sketched}
+        wide = set()
+        for r, i, below, count in targets:
+            g = sk[(*[r[k] for k in keys], i)]
+            r0 = r["_k0"][i] - below
+            r1 = r0 + (1 if r["_frac"][i] > 0 else 0)
+            a = max(0, int(r0 * REFINE_GRID // count) - 1)
+            b = min(REFINE_GRID, -(-(r1 + 1) * REFINE_GRID // count) + 1)
+            r["_lo"] = [*r["_lo"][:i], g[a], *r["_lo"][i + 1:]]
+            r["_hi"] = [*r["_hi"][:i], g[b], *r["_hi"][i + 1:]]
+            if count * (b - a + 2) / REFINE_GRID > max_bracket:
+                wide.add(rows.index(r))
+    return rows
 
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
-              exact: bool = True, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+              exact: bool = True, accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET) -> DataFrame:
     """Quantiles of numeric columns, one row per (by..., column_name, p) with ``value``.
 
     Groups whose column has no non-null value give no row. ``exact=False`` returns the sketch's
@@ -70,45 +129,72 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Se
             .select(*keys, F.col("_z.p").alias("p"), F.col("_z.value").alias("value"))
 
     margin = 4.0 / accuracy
+    n_p = len(probs)
     grid = [_clip(p - margin) for p in probs] + [_clip(p + margin) for p in probs]
     stats = values.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), accuracy).alias("_br"),
     )
-    n_p = len(probs)
     small_group = F.col("_n") < F.lit(accuracy)
-    pos = F.col("_p") * (F.col("_n") - 1)
-    brackets = (
-        stats.select(*keys, "_n", "_br", F.posexplode(plit).alias("_i", "_p"))
-        .withColumns({
-            "_lo": F.when(small_group, F.lit(float("-inf"))).otherwise(F.element_at("_br", F.col("_i") + 1)),
-            "_hi": F.when(small_group, F.lit(float("inf"))).otherwise(F.element_at("_br", F.col("_i") + 1 + n_p)),
-            "_k0": F.floor(pos).cast("long"),
-        })
-        .withColumn("_frac", pos - F.col("_k0"))
-        .withColumn("_k1", F.when(F.col("_frac") > 0, F.col("_k0") + 1).otherwise(F.col("_k0")))
-        .drop("_br", "_n")
+    pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    brackets = stats.select(
+        *keys,
+        F.when(small_group, F.array_repeat(F.lit(float("-inf")), n_p)).otherwise(F.slice("_br", 1, n_p)).alias("_lo"),
+        F.when(small_group, F.array_repeat(F.lit(float("inf")), n_p)).otherwise(F.slice("_br", n_p + 1, n_p)).alias("_hi"),
+        "_n",
+        F.array(*[F.floor(x).cast("long") for x in pos]).alias("_k0"),
+        F.array(*[x - F.floor(x) for x in pos]).alias("_frac"),
     )
-    joined = _bracket_join(values, brackets, keys).where(F.col("_x") <= F.col("_hi"))
-    tag = [*keys, "_i", "_p", "_k0", "_k1", "_frac"]
-    counted = joined.groupBy(*tag, F.when(F.col("_x") >= F.col("_lo"), F.col("_x")).alias("_v")).agg(
-        F.count("*").alias("_c"))
-    before = Window.partitionBy(*keys, "_i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("_c").over(before), F.lit(0))
-    placed = counted.withColumn("_start", start)
-
-    def covers(k: str):
-        return F.col("_v").isNotNull() & (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_start") + F.col("_c"))
-
-    picked = placed.groupBy(*tag).agg(
-        F.max(F.when(covers("_k0"), F.col("_v"))).alias("_x0"),
-        F.max(F.when(covers("_k1"), F.col("_v"))).alias("_x1"),
+    small = brackets.limit(MAX_BROADCAST_BRACKETS + 1).collect()
+    if len(small) <= MAX_BROADCAST_BRACKETS:
+        rows = _refine(values, [r.asDict() for r in small], brackets.schema, keys, n_p, accuracy, max_bracket)
+        table = F.broadcast(values.sparkSession.createDataFrame(
+            [tuple(r[f.name] for f in brackets.schema.fields) for r in rows], brackets.schema))
+    else:
+        table = brackets
+    joined = _join_brackets(values, table, keys)
+    # One tag per value row, whatever the number of probabilities: the number of bracket lower
+    # edges at or below it (its segment) and whether it lies inside a bracket. Values outside every
+    # bracket are only counted per segment; values inside keep their own entry. Sorting entries by
+    # (segment, outside, value) is the value order, so one running count places them all.
+    x = F.col("_x")
+    lo_at = [F.col("_lo").getItem(i) for i in range(n_p)]
+    hi_at = [F.col("_hi").getItem(i) for i in range(n_p)]
+    seg, inside = F.lit(0), F.lit(False)
+    for lo, hi in zip(lo_at, hi_at):
+        seg = seg + F.when(x >= lo, 1).otherwise(0)
+        inside = inside | F.coalesce((x >= lo) & (x <= hi), F.lit(False))
+    tagged = joined.select(*keys, "_k0", "_frac", seg.alias("_seg"), (~inside).alias("_out"),
+                           F.when(inside, x).alias("_v"))
+    counted = tagged.groupBy(*keys, "_k0", "_frac", "_seg", "_out", "_v").agg(F.count("*").alias("_c"))
+    order = [F.col("_seg"), F.col("_out"), F.col("_v").asc_nulls_last()]
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    end_pos = F.col("_start") + F.col("_c")
+
+    def covers(k: Column) -> Column:
+        return (F.col("_start") <= k) & (k < end_pos)
+
+    # Every position 0..n-1 falls in exactly one entry, so each (group, probability) finds the entries
+    # holding positions k0 and k0 + 1. If one of them is a bucket of uncounted values outside every
+    # bracket, the sketch missed its bound and the job fails instead of returning a wrong value.
+    hits = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(n_p - 1)), lambda i: F.struct(
+            i.alias("i"),
+            covers(F.element_at("_k0", i + 1)).alias("lo"),
+            (covers(F.element_at("_k0", i + 1) + 1) & (F.element_at("_frac", i + 1) > 0)).alias("hi"))),
+        lambda h: h["lo"] | h["hi"])
+    picked = placed.select(*keys, "_v", "_out", "_frac", F.explode(hits).alias("_h")).groupBy(*keys, F.col("_h.i").alias("_i")).agg(
+        F.max(F.when(F.col("_h.lo"), F.col("_v"))).alias("_x0"),
+        F.max(F.when(F.col("_h.hi"), F.col("_v"))).alias("_x1"),
+        F.max(F.col("_out").cast("int")).alias("_miss"),
+        F.first(F.element_at("_frac", F.col("_h.i") + 1)).alias("_f"),
     )
-    value = F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))
-    checked = F.when(F.col("_x0").isNull() | F.col("_x1").isNull(),
-                     F.raise_error(F.lit("quantile bracket did not cover the target rank"))).otherwise(value)
-    return picked.select(*keys, F.col("_p").alias("p"), checked.cast("double").alias("value"))
+    x1 = F.when(F.col("_f") > 0, F.col("_x1")).otherwise(F.col("_x0"))
+    value = F.col("_x0") + F.col("_f") * (x1 - F.col("_x0"))
+    missed = (F.col("_miss") == 1) | F.col("_x0").isNull() | ((F.col("_f") > 0) & F.col("_x1").isNull())
+    checked = F.when(missed, F.raise_error(F.lit("quantile bracket did not cover the target rank"))).otherwise(value)
+    return picked.select(*keys, F.element_at(plit, F.col("_i") + 1).alias("p"), checked.cast("double").alias("value"))
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str],

@@ -103,6 +103,14 @@ def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return out
 
 
+def cleaning_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(stage, rows, dropped) for the cleaning stages, counted in one pass through the plan."""
+    stages: dict[str, Observation] = {}
+    clean_order_lines(load_order_lines(spark, data_dir), stages).write.format("noop").mode("overwrite").save()
+    rows = [(i + 1, name, kept, dropped) for i, (name, kept, dropped) in enumerate(stage_report(stages))]
+    return spark.createDataFrame(rows, "step int, stage string, rows bigint, dropped bigint")
+
+
 # Raw-table profiles -------------------------------------------------------------------------
 
 def describe_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,16 +193,26 @@ def measure_correlations(lines: DataFrame) -> DataFrame:
     return correlation_matrix(lines, CORRELATED_MEASURES)
 
 
+def narrow_input(lines: DataFrame, cols) -> DataFrame:
+    """The few columns a multi-pass statistic needs, checkpointed once.
+
+    Cleaning ends in a de-duplicating shuffle of whole rows; statistics that read their input two or
+    three times (range then bins, fences then counts) would repeat it on every pass. Writing the
+    narrow projection once is far smaller than the rows it replaces re-reading.
+    """
+    return cut_lineage(lines.select(*cols))
+
+
 def sales_histogram(lines: DataFrame, bins: int = 30) -> DataFrame:
-    return histogram(lines, "SALES", bins)
+    return histogram(narrow_input(lines, ["SALES"]), "SALES", bins)
 
 
 def sales_box_stats(lines: DataFrame) -> DataFrame:
-    return box_stats(lines, "SALES", ["PRODUCTLINE"])
+    return box_stats(narrow_input(lines, ["PRODUCTLINE", "SALES"]), "SALES", ["PRODUCTLINE"])
 
 
 def outlier_rates(lines: DataFrame) -> DataFrame:
-    return iqr_outlier_rate(lines, list(POSITIVE_COLUMNS))
+    return iqr_outlier_rate(narrow_input(lines, list(POSITIVE_COLUMNS)), list(POSITIVE_COLUMNS))
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
@@ -534,3 +552,18 @@ SELECT b AS rows_before, a AS rows_after, b - a AS rows_removed, ROUND(100.0 * a
        n AS null_cells_after
 FROM (SELECT (SELECT COUNT(*) FROM order_lines) AS b, (SELECT COUNT(*) FROM c) AS a,
              (SELECT CAST({' + '.join(f'COUNT(*) FILTER (WHERE {x} IS NULL)' for x in _RAW_ALL)} AS BIGINT) FROM c) AS n)""")
+
+CLEANING_STAGE_REPORT_SQL = f"""
+WITH f AS (SELECT * REPLACE (COALESCE(STATE, 'Unknown') AS STATE, COALESCE(POSTALCODE, 'Unknown') AS POSTALCODE)
+           FROM order_lines
+           WHERE ORDERNUMBER IS NOT NULL AND SALES IS NOT NULL AND ORDERDATE IS NOT NULL AND CUSTOMERNAME IS NOT NULL),
+d AS (SELECT * REPLACE ({_PARSED_ORDERDATE} AS ORDERDATE) FROM f),
+dd AS (SELECT * FROM d WHERE ORDERDATE IS NOT NULL),
+u AS (SELECT DISTINCT * FROM dd),
+p AS (SELECT * FROM u WHERE QUANTITYORDERED > 0 AND PRICEEACH > 0 AND SALES > 0),
+s AS (SELECT 1 AS step, 'input' AS stage, (SELECT COUNT(*) FROM order_lines) AS rows
+      UNION ALL SELECT 2, 'complete', (SELECT COUNT(*) FROM f)
+      UNION ALL SELECT 3, 'dated', (SELECT COUNT(*) FROM dd)
+      UNION ALL SELECT 4, 'distinct', (SELECT COUNT(*) FROM u)
+      UNION ALL SELECT 5, 'positive', (SELECT COUNT(*) FROM p))
+SELECT CAST(step AS INTEGER) AS step, stage, rows, COALESCE(LAG(rows) OVER (ORDER BY step) - rows, 0) AS dropped FROM s"""

@@ -35,6 +35,16 @@ def test_exact_quantiles_match_numpy(skewed, accuracy):
         assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("max_bracket", [40, 400])
+def test_narrowed_brackets_stay_exact(skewed, max_bracket):
+    pdf, sdf = skewed
+    probs = [0.1, 0.5, 0.5, 0.9]
+    got = quantiles(sdf, ["x"], probs, by=["g"], accuracy=200, max_bracket=max_bracket).toPandas()
+    for _, r in got.iterrows():
+        expected = pdf.loc[pdf.g == r.g, "x"].dropna().quantile(r.p)
+        assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-12)
+
+
 def test_sketch_quantiles_are_input_values_within_rank_error(skewed):
     pdf, sdf = skewed
     probs = [0.05, 0.5, 0.95]
