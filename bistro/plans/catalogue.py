@@ -16,7 +16,7 @@ from bistro.operators.profile import cardinality, rare_values, top_values
 from bistro.operators.quality import casing_report, commonest_values, logical_duplicates, top_duplicate_keys
 from bistro.operators.quantiles import quantile_table
 from bistro.operators.ranking import sample_rows
-from bistro.session import scratch_path, table_path
+from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_csv, read_parquet, write_csv
 
 STRIPPED_COLUMNS = ("type", "title", "director", "cast", "country", "rating", "duration", "listed_in", "description",
@@ -89,9 +89,8 @@ AUDIT_ISSUES = ("duplicate_title", "bad_date", "bad_year", "bad_duration", "miss
 
 def audit_titles(raw: DataFrame) -> DataFrame:
     """(show_id, issue, title, detail) for every issue each raw row has; detail is the offending value."""
-    keyed = raw.withColumn("_key", fold_key("title"))
-    dup_ids = logical_duplicates(keyed, "_key").select("show_id").withColumn("_dup", F.lit(True))
-    flagged = keyed.join(dup_ids, on="show_id", how="left")
+    dup_ids = logical_duplicates(title_keys(raw), "title_key").select("show_id").distinct().withColumn("_dup", F.lit(True))
+    flagged = raw.join(dup_ids, on="show_id", how="left")
     minutes, seasons = duration_parts("duration")
     issues = F.array(
         F.when(F.col("_dup").isNotNull(), F.struct(F.lit("duplicate_title").alias("issue"), F.col("title").alias("detail"))),
@@ -117,7 +116,9 @@ def audit_titles_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def title_keys(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("title_key", fold_key("title"))
+    """(show_id, title, title_key), checkpointed: the key is computed in Python once, and the key
+    counts and the rows that share a key both read it from there."""
+    return cut_lineage(raw.select("show_id", "title", fold_key("title").alias("title_key")))
 
 
 def logical_duplicate_titles(raw: DataFrame) -> DataFrame:

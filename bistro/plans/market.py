@@ -156,11 +156,16 @@ def recurate_late_partitions(spark: SparkSession, raw: DataFrame, target: str, r
         staging = f"{target.rstrip('/')}/_staging/batch={i:06d}"
         if "staged" not in stages:
             batch = curate_market_orders(raw.where((F.col(key) >= lo) & (F.col(key) < hi)))
-            touched = batch.select("anio", "mes").distinct()
+            touched = [(r["anio"], r["mes"]) for r in batch.select("anio", "mes").distinct().collect()]
             existing = _read_log(spark, target)
             combined = batch
-            if existing is not None and "anio" in existing.columns:
-                current = read_parquet(spark, target, curated_schema).join(F.broadcast(touched), on=["anio", "mes"], how="left_semi")
+            if touched and existing is not None and "anio" in existing.columns:
+                # The touched months (at most one per calendar month) become a partition filter, so
+                # only those folders are read.
+                only = F.lit(False)
+                for anio, mes in touched:
+                    only = only | ((F.col("anio") == anio) & (F.col("mes") == mes))
+                current = read_parquet(spark, target, curated_schema).where(only)
                 combined = current.select(*CURATED_ORDER).unionByName(batch)
             write_parquet(combined, staging)
             _record(spark, log_path, i, "staged")
