@@ -149,3 +149,28 @@ def first_last(df: DataFrame, by: Sequence[str], order_by: Sequence[str], cols:
                               F.count("*").alias("count"))
     return agg.select(*by, *[F.col(f"_f.{c}").alias(prefix[0] + c) for c in cols],
                       *[F.col(f"_l.{c}").alias(prefix[1] + c) for c in cols], "count")
+
+
+def monthly_trend(df: DataFrame, ts: str, cols: Sequence[str]) -> DataFrame:
+    """Exact sums and the row count per calendar month (first day of the month); empty months are
+    absent."""
+    month = F.trunc(F.to_date(ts), "month").alias("month")
+    return df.groupBy(month).agg(*[exact_sum(c).alias(c) for c in cols], F.count(F.lit(1)).alias("rows")).orderBy("month")
+
+
+def period_totals(df: DataFrame, ts: str, col: str, grain: str = "quarter") -> DataFrame:
+    """Exact sums per year, or per year and quarter."""
+    names = ["year", "quarter"] if grain == "quarter" else ["year"]
+    keys = [F.year(ts).alias("year"), F.quarter(ts).alias("quarter")][:len(names)]
+    return df.groupBy(*keys).agg(exact_sum(col).alias(col)).orderBy(*names)
+
+
+def month_seasonality(df: DataFrame, ts: str, col: str) -> DataFrame:
+    """Sum, count and mean per month of the year, years pooled."""
+    return df.groupBy(F.month(ts).alias("month")).agg(
+        exact_sum(col).alias("total"), F.count(F.lit(1)).alias("rows"), exact_mean(col).alias("mean")).orderBy("month")
+
+
+def weekday_seasonality(df: DataFrame, ts: str, col: str) -> DataFrame:
+    """Sum per weekday, Monday 0."""
+    return df.groupBy(F.weekday(ts).alias("weekday")).agg(exact_sum(col).alias("total")).orderBy("weekday")

@@ -59,3 +59,12 @@ def child_totals(parents: DataFrame, children: DataFrame, parent_key: str, child
     joined = parents.join(per_parent, on=parent_key, how="left")
     names = [*sums, *(counts or {}).keys()]
     return joined.withColumns({n: F.coalesce(F.col(n), F.lit(0)).cast("long") for n in names})
+
+
+def with_global_stats(df: DataFrame, aggs: dict) -> DataFrame:
+    """Attaches table-wide scalars (one aggregate row) to every row.
+
+    The aggregate is one row, so it is computed once and applied as literals; no join is needed.
+    """
+    row = df.agg(*[expr.alias(name) for name, expr in aggs.items()]).first()
+    return df.withColumns({name: F.lit(row[name]) for name in aggs})

@@ -32,12 +32,15 @@ def table_overview(df: DataFrame) -> DataFrame:
                       F.lit(len(df.columns)).alias("column_count"))
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Null count and percentage per column (empty text is not null), worst first."""
+def null_profile(df: DataFrame, only_missing: bool = False) -> DataFrame:
+    """Null count and percentage per column (empty text is not null), worst first; ``only_missing``
+    keeps the columns with at least one null."""
     agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_c(c).isNull()).alias(f"_nc{i}") for i, c in enumerate(df.columns)])
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_nc{i}").alias("null_count")) for i, c in enumerate(df.columns)]
     out = agg.select("_rows", F.inline(F.array(*rows)))
     pct = F.round(F.try_divide(F.col("null_count") * 100.0, F.col("_rows")), 2)
+    if only_missing:
+        out = out.where(F.col("null_count") > 0)
     return out.select("column_name", "null_count", pct.alias("null_pct")).orderBy(
         F.col("null_count").desc(), F.col("column_name").asc())
 
