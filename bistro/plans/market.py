@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from bistro.functions.dates import MARKET_DATE_FORMATS, parse_date, partition_keys
 from bistro.functions.text import parse_plain_number
-from bistro.operators.columns import rename_columns
+from bistro.operators.columns import normalize_column_names, rename_columns
 from bistro.operators.profile import numeric_like_columns
 from bistro.session import scratch_path, table_path
 from bistro.sources import catalog
-from bistro.sources.files import read_parquet, write_parquet, write_partitioned
+from bistro.sources.files import read_csv, read_parquet, write_parquet, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,12 @@ def load_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "market_orders"))
 
 
+def load_market_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A raw marketplace CSV export; headers such as 'Order ID' or 'ship-city' are normalised to
+    the landed names (order_id, ship_city) before curation."""
+    return normalize_column_names(read_csv(spark, path))
+
+
 def curate_market_orders(raw: DataFrame) -> DataFrame:
     """Curated order lines: renamed, dated (rows without a readable date dropped), keyed by year
     and two-digit month, with ``amount_numeric`` (plain decimal text, else null) and ``amount``
@@ -56,9 +62,11 @@ def curate_market_orders(raw: DataFrame) -> DataFrame:
     return df.select(*CURATED_ORDER)
 
 
-def curate_market_orders_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Curates the landed export and replaces the whole target, partitioned by anio and mes."""
-    raw = load_market_orders(spark, data_dir)
+def curate_market_orders_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             csv_path: str | None = None) -> DataFrame:
+    """Curates the landed export (or a raw CSV export) and replaces the whole target, partitioned by
+    anio and mes."""
+    raw = load_market_csv(spark, csv_path) if csv_path else load_market_orders(spark, data_dir)
     log.info("marketplace rows in: %d", raw.count())
     curated = curate_market_orders(raw)
     target = out_dir or scratch_path(spark, "orders-curated")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from bistro.functions.dates import STORE_DATE_FORMATS, parse_date, parse_timestamp_any
 from bistro.functions.numeric import exact_sum, kpi_margin_pct, row_margin
+from bistro.operators.columns import normalize_column_names
 from bistro.session import scratch_path, table_path
 from bistro.sources import catalog
 from bistro.sources.files import read_csv, read_parquet, write_csv, write_parquet, write_partitioned
@@ -36,9 +37,10 @@ SALES_TABLE = "sales_curated"
 
 
 def load_store_orders(spark: SparkSession, path_or_dir: str, csv: bool = False) -> DataFrame:
-    """The landed export: Parquet by default, or a CSV file or folder with its header row."""
+    """The landed export: Parquet by default, or a CSV file or folder with its header row, whose
+    headers ('Order ID', 'Sub-Category') are normalised to the landed names."""
     if csv:
-        return read_csv(spark, path_or_dir)
+        return normalize_column_names(read_csv(spark, path_or_dir))
     return read_parquet(spark, table_path(path_or_dir, "store_orders"))
 
 
@@ -79,7 +81,9 @@ def curate_store_sales_job(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def curate_store_sales_flat(raw: DataFrame) -> DataFrame:
     """Local variant: order date parsed to a timestamp (several formats), integer year and month,
-    unrounded margin that is 0 unless sales > 0."""
+    unrounded margin that is 0 unless sales > 0. Headers are normalised first (a no-op on the landed
+    names)."""
+    raw = normalize_column_names(raw)
     ts = parse_timestamp_any("order_date", STORE_DATE_FORMATS)
     cols = [c for c in raw.columns]
     return raw.withColumn("order_date", ts).select(
@@ -159,8 +163,9 @@ def margin_kpi_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_store_csv(raw: DataFrame) -> DataFrame:
-    """Exploration hand-off rows: exact duplicates removed, order date parsed (null when unreadable)."""
-    return raw.dropDuplicates().withColumn("order_date", parse_date("order_date", STORE_DATE_FORMATS))
+    """Exploration hand-off rows: headers normalised (a no-op on the landed names), exact duplicates
+    removed, order date parsed (null when unreadable)."""
+    return normalize_column_names(raw).dropDuplicates().withColumn("order_date", parse_date("order_date", STORE_DATE_FORMATS))
 
 
 def prepare_store_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -47,6 +47,15 @@ def read_csv_encoded(spark: SparkSession, path: str, encoding: str, **kwargs) ->
     return read_csv(spark, path, encoding=encoding, **kwargs)
 
 
+def read_csv_quoted(spark: SparkSession, path: str, na_values: Sequence[str] = ("",), multiline: bool = False,
+                    schema: StructType | str | None = None) -> DataFrame:
+    """Reads quoted CSV (separators and doubled quotes inside quotes) and turns the given marker
+    texts into null in text columns. Only the empty field is null by default, so 'NA' stays text."""
+    df = read_csv(spark, path, schema=schema, multiline=multiline)
+    tokens = [t for t in na_values if t != ""]
+    return nullify_tokens(df, tokens) if tokens else df
+
+
 def nullify_tokens(df: DataFrame, tokens: Sequence[str], cols: Sequence[str] | None = None) -> DataFrame:
     """Turns chosen marker texts (such as 'NA') into null in text columns; opt-in, since 'NA'
     can be a real value."""

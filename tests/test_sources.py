@@ -69,3 +69,16 @@ def test_dynamic_overwrite_replaces_only_present_partitions(spark):
     write_partitioned(df, path, ["p"])
     write_partitioned(spark.createDataFrame([(3, "a")], "v int, p string"), path, ["p"], dynamic=True)
     assert sorted(tuple(r) for r in read_parquet(spark, path).collect()) == [(2, "b"), (3, "a")]
+
+
+def test_raw_csv_export_curates_like_the_landed_table(spark, sf001):
+    from bistro.plans import market
+    landed = market.load_market_orders(spark, sf001)
+    headers = {"order_id": "Order ID", "date": "Date", "ship_city": "ship-city", "b2b": "B2B"}
+    raw = landed.select(*[F.col(c).alias(headers.get(c, c)) for c in landed.columns])
+    path = tempfile.mkdtemp(prefix="bistro-raw-") + "/export"
+    write_csv(raw, path)
+    via_csv = market.curate_market_orders_job(spark, sf001, csv_path=path)
+    expected = market.curate_market_orders(landed)
+    assert via_csv.count() == expected.count()
+    assert via_csv.columns == expected.columns
