@@ -57,6 +57,35 @@ def top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.top_subcategories(store.load_store_orders(spark, data_dir))
 
 
+def _store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.distinct_lines(store.load_store_orders(spark, data_dir))
+
+
+def store_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit per category of the de-duplicated e-commerce lines, largest sales first."""
+    return store.category_summary(_store_lines(spark, data_dir), "category", "total_sales")
+
+
+def store_segment_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit per customer segment, most profitable first."""
+    return store.category_summary(_store_lines(spark, data_dir), "segment", "total_profit")
+
+
+def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales and profit of the de-duplicated e-commerce lines."""
+    return store.store_monthly_trend(_store_lines(spark, data_dir))
+
+
+def top_subcategories_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most profitable sub-categories of the de-duplicated e-commerce lines."""
+    return store.top_by_profit(_store_lines(spark, data_dir), "sub_category", 10)
+
+
+def store_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of sales, quantity, discount and profit."""
+    return store.store_measure_correlations(_store_lines(spark, data_dir))
+
+
 def stream_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly margin KPI kept current by a stream over the landed e-commerce files."""
     kpi_path = scratch_path(spark, "stream-margin")
@@ -407,6 +436,11 @@ def genres_exploded(spark, data_dir):
     return catalogue.genres_exploded(_titles(spark, data_dir))
 
 
+def title_countries_exploded(spark, data_dir):
+    """One row per title and production country."""
+    return catalogue.title_countries_exploded(_titles(spark, data_dir))
+
+
 def top_genres(spark, data_dir):
     """Commonest genres."""
     return catalogue.top_genres(_titles(spark, data_dir))
@@ -597,6 +631,12 @@ REFERENCE_SQL = {
     "stream_margin_monthly": store.MARGIN_KPI_MONTHLY_SQL,
     "prepare_store_csv": store.PREPARE_STORE_CSV_SQL,
     "top_subcategories": store.TOP_SUBCATEGORIES_SQL,
+    "store_category_summary": store.STORE_CATEGORY_SUMMARY_SQL,
+    "store_segment_profit": store.STORE_SEGMENT_PROFIT_SQL,
+    "store_monthly_trend": store.STORE_MONTHLY_TREND_SQL,
+    "top_subcategories_by_profit": store.TOP_SUBCATEGORIES_BY_PROFIT_SQL,
+    "store_measure_correlations": store.STORE_MEASURE_CORRELATIONS_SQL,
+    "title_countries_exploded": catalogue.TITLE_COUNTRIES_EXPLODED_SQL,
     "curate_market_orders": market.CURATE_MARKET_ORDERS_SQL,
     "recurate_late_partitions": market.CURATE_MARKET_ORDERS_SQL,
     "stream_curate_market_orders": market.CURATE_MARKET_ORDERS_SQL,

@@ -159,6 +159,13 @@ def genres_exploded(raw: DataFrame) -> DataFrame:
     return ex.select("show_id", (F.col("_pos") + 1).cast("int").alias("position"), "genre")
 
 
+def title_countries_exploded(raw: DataFrame) -> DataFrame:
+    """One row per (title, position, country) of the stripped non-empty production countries; a
+    title without any keeps one row with null position and country."""
+    ex = raw.select("show_id", F.posexplode_outer(split_list("country")).alias("_pos", "country"))
+    return ex.select("show_id", (F.col("_pos") + 1).cast("int").alias("position"), "country")
+
+
 def _top_items(raw: DataFrame, col: str, name: str, k: int) -> DataFrame:
     items = raw.select(F.explode(split_list(col)).alias(name))
     counts = items.groupBy(name).agg(F.count(F.lit(1)).alias("count"))
@@ -299,6 +306,13 @@ FROM (SELECT show_id, items, unnest(generate_series(1, len(items))) AS i FROM t
 UNION ALL SELECT show_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR) FROM t WHERE items IS NULL OR len(items) = 0"""
 
 
+TITLE_COUNTRIES_EXPLODED_SQL = f"""
+WITH t AS (SELECT show_id, {_items_sql('country')} AS items FROM titles)
+SELECT show_id, CAST(i AS INTEGER) AS position, items[i] AS country
+FROM (SELECT show_id, items, unnest(generate_series(1, len(items))) AS i FROM t WHERE len(items) > 0)
+UNION ALL SELECT show_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR) FROM t WHERE items IS NULL OR len(items) = 0"""
+
+
 def _top_items_sql(col: str, name: str) -> str:
     return f"""SELECT {name}, COUNT(*) AS count FROM (SELECT unnest({_items_sql(col)}) AS {name} FROM titles)
 GROUP BY 1 ORDER BY count DESC, {name} LIMIT 10"""

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from bistro.functions.dates import STORE_DATE_FORMATS, parse_date, parse_timestamp_any
 from bistro.functions.numeric import exact_sum, kpi_margin_pct, row_margin
+from bistro.operators.distributions import correlation_matrix
 from bistro.operators.columns import normalize_column_names
 from bistro.session import scratch_path, table_path
 from bistro.sources import catalog
@@ -176,6 +177,41 @@ def prepare_store_csv_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_csv(spark, target, schema=prepared.schema, multiline=True)
 
 
+STORE_MEASURES = ("sales", "quantity", "discount", "profit")
+
+
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """The e-commerce lines with exact repeats removed (nulls compare equal)."""
+    return normalize_column_names(raw).dropDuplicates()
+
+
+def category_summary(lines: DataFrame, by: str = "category", order_by: str = "total_sales") -> DataFrame:
+    """Exact sales and profit totals per value of ``by`` (null keys left out), largest first."""
+    out = lines.where(F.col(by).isNotNull()).groupBy(by).agg(
+        exact_sum("sales").alias("total_sales"), exact_sum("profit").alias("total_profit"))
+    return out.orderBy(F.col(order_by).desc_nulls_last(), F.col(by).asc())
+
+
+def store_monthly_trend(lines: DataFrame) -> DataFrame:
+    """Sales and profit per calendar month of the order date (read in any of the export's formats);
+    lines whose date does not read are left out, months without lines are absent."""
+    month = F.trunc(parse_date("order_date", STORE_DATE_FORMATS), "month")
+    out = lines.where(month.isNotNull()).groupBy(month.alias("month")).agg(
+        exact_sum("sales").alias("total_sales"), exact_sum("profit").alias("total_profit"), F.count(F.lit(1)).alias("lines"))
+    return out.orderBy("month")
+
+
+def top_by_profit(lines: DataFrame, by: str = "sub_category", n: int = 10) -> DataFrame:
+    """The ``n`` values of ``by`` with the largest profit totals, ties by value."""
+    sums = lines.where(F.col(by).isNotNull()).groupBy(by).agg(exact_sum("profit").alias("total_profit"))
+    return sums.orderBy(F.col("total_profit").desc_nulls_last(), F.col(by).asc()).limit(n)
+
+
+def store_measure_correlations(lines: DataFrame) -> DataFrame:
+    """Pearson correlation of every pair of the e-commerce measures."""
+    return correlation_matrix(lines, STORE_MEASURES)
+
+
 def top_subcategories(raw: DataFrame, n: int = 10) -> DataFrame:
     sums = raw.where(F.col("sub_category").isNotNull()).groupBy("sub_category").agg(exact_sum("sales").alias("total_sales"))
     return sums.orderBy(F.col("total_sales").desc_nulls_last(), F.col("sub_category").asc()).limit(n)
@@ -219,6 +255,39 @@ ORDER BY anio NULLS LAST, mes NULLS LAST, total_profit DESC, category"""
 PREPARE_STORE_CSV_SQL = f"""
 SELECT * REPLACE (CAST({_ANY_DATE} AS DATE) AS order_date) FROM (SELECT DISTINCT * FROM store_orders)"""
 
+_DISTINCT = "(SELECT DISTINCT * FROM store_orders)"
+
+STORE_CATEGORY_SUMMARY_SQL = f"""
+SELECT category, SUM(sales) AS total_sales, SUM(profit) AS total_profit FROM {_DISTINCT}
+WHERE category IS NOT NULL GROUP BY 1 ORDER BY total_sales DESC NULLS LAST, category"""
+
+STORE_SEGMENT_PROFIT_SQL = f"""
+SELECT segment, SUM(sales) AS total_sales, SUM(profit) AS total_profit FROM {_DISTINCT}
+WHERE segment IS NOT NULL GROUP BY 1 ORDER BY total_profit DESC NULLS LAST, segment"""
+
+STORE_MONTHLY_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, SUM(sales) AS total_sales, SUM(profit) AS total_profit,
+       COUNT(*) AS lines
+FROM (SELECT *, {_ANY_DATE} AS d FROM {_DISTINCT}) WHERE d IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+TOP_SUBCATEGORIES_BY_PROFIT_SQL = f"""
+SELECT sub_category, SUM(profit) AS total_profit FROM {_DISTINCT} WHERE sub_category IS NOT NULL
+GROUP BY 1 ORDER BY total_profit DESC NULLS LAST, sub_category LIMIT 10"""
+
+
+def _store_correlation_sql() -> str:
+    parts = []
+    for a in STORE_MEASURES:
+        for b in STORE_MEASURES:
+            ok = f"regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0"
+            r = "1.0" if a == b else (f"greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / "
+                                      f"sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))))")
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN {ok} THEN {r} END AS r FROM {_DISTINCT}")
+    return "\nUNION ALL ".join(parts)
+
+
+STORE_MEASURE_CORRELATIONS_SQL = _store_correlation_sql()
+
 TOP_SUBCATEGORIES_SQL = """
 SELECT sub_category, SUM(sales) AS total_sales FROM store_orders WHERE sub_category IS NOT NULL
 GROUP BY 1 ORDER BY total_sales DESC NULLS LAST, sub_category LIMIT 10"""
