@@ -33,7 +33,8 @@ def complete_categories(counts: DataFrame, col: str, domain: Sequence, by_domain
     """Counts over a fixed, ordered domain: absent values get 0, values outside it are dropped.
 
     ``counts`` holds (by..., col, value). The domain table (the cross product of ``by_domain`` and
-    ``domain``) is a literal of known size, so it is broadcast.
+    ``domain``) is a literal; it is the preserved side of the join and the counts are looked up
+    against it.
     """
     spark = counts.sparkSession
     by = list(by)
@@ -41,7 +42,7 @@ def complete_categories(counts: DataFrame, col: str, domain: Sequence, by_domain
     schema_types = [counts.schema[c].dataType.simpleString() for c in [*by, col]]
     ddl = ", ".join(f"`{c}` {t}" for c, t in zip([*by, col], schema_types)) + ", _order int"
     dom = spark.createDataFrame(rows, ddl)
-    joined = F.broadcast(dom).join(counts, on=[*by, col], how="left")
+    joined = dom.join(counts, on=[*by, col], how="left")
     return joined.select(*by, col, F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value), "_order") \
         .orderBy(*by, "_order").drop("_order")
 

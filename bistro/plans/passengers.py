@@ -42,14 +42,15 @@ def impute_passengers(manifest: DataFrame) -> DataFrame:
     """Each split filled with its own statistics: median age and fare (interpolated), commonest
     port (alphabetically smallest on ties); cabin dropped.
 
-    The per-split statistics are a few rows joined back on ``Split``.
+    The per-split statistics (one row per split) are joined back on ``Split``; adaptive execution
+    broadcasts them once their size is known.
     """
     med = quantile_table(manifest, ["Age", "Fare"], [0.5], ["m"], ["Split"])
     med = med.groupBy("Split").agg(F.max(F.when(F.col("column_name") == "Age", F.col("m"))).alias("_age"),
                                    F.max(F.when(F.col("column_name") == "Fare", F.col("m"))).alias("_fare"))
     port = modes(manifest, ["Embarked"], ["Split"]).withColumnRenamed("Embarked", "_port")
     stats = med.join(port, on="Split", how="full")
-    joined = manifest.join(F.broadcast(stats), on=manifest["Split"].eqNullSafe(stats["Split"]), how="left").drop(stats["Split"])
+    joined = manifest.join(stats, on=manifest["Split"].eqNullSafe(stats["Split"]), how="left").drop(stats["Split"])
     filled = joined.withColumns({
         "Age": F.coalesce("Age", "_age"), "Fare": F.coalesce("Fare", "_fare"), "Embarked": F.coalesce("Embarked", "_port"),
     })
