@@ -372,8 +372,8 @@ def clean_titles(spark, data_dir):
 
 
 def filter_titles(spark, data_dir):
-    """Catalogue rows fit for charts."""
-    return catalogue.filter_titles(_titles(spark, data_dir))
+    """Catalogue rows fit for charts, with the rows each filter removed reported."""
+    return catalogue.filter_titles_job(spark, data_dir)
 
 
 def audit_titles(spark, data_dir):

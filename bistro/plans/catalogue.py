@@ -7,6 +7,8 @@ items. Cleaning keeps every row; the audit lists the problems of the raw table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from bistro.operators.ranking import sample_rows
 from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_csv, read_parquet, write_csv
 
+log = logging.getLogger(__name__)
+
 STRIPPED_COLUMNS = ("type", "title", "director", "cast", "country", "rating", "duration", "listed_in", "description",
                     "date_added")
 # Canonical spelling of the content type, keyed by the stripped lower-case value.
@@ -84,6 +88,21 @@ def filter_titles(raw: DataFrame, stages: dict[str, Observation] | None = None)
     return df.withColumns({"year_added": F.year("date_added"), "month_added": F.month("date_added")})
 
 
+def filter_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart input, checkpointed, with ``filter_report``: per filter the rows it removed and their
+    share of the input (also logged)."""
+    stages: dict[str, Observation] = {}
+    out = cut_lineage(filter_titles(load_titles(spark, data_dir), stages))
+    counts = [(name, obs.get["rows"]) for name, obs in stages.items()]
+    total = counts[0][1] if counts else 0
+    report = [(name, prev - rows, (prev - rows) / total if total else None)
+              for (_, prev), (name, rows) in zip(counts, counts[1:])]
+    for name, removed, share in report:
+        log.info("filter %s removed %d rows (%.4f of the input)", name, removed, share or 0.0)
+    out.filter_report = report
+    return out
+
+
 AUDIT_ISSUES = ("duplicate_title", "bad_date", "bad_year", "bad_duration", "missing_director")
 
 

@@ -88,3 +88,13 @@ def test_folding_ignores_case_accents_and_spaces(spark):
                                 ("s6", "大阪")], "show_id string, title string")
     got = {r.show_id for r in catalogue.logical_duplicate_titles(df).collect()}
     assert got == {"s1", "s2", "s3"}
+
+
+def test_filter_report_counts_removed_rows(spark, odd):
+    out = jobs.filter_titles(spark, odd)
+    raw = catalogue.load_titles(spark, odd)
+    report = dict((name, removed) for name, removed, _ in out.filter_report)
+    complete = raw.dropna(subset=["type", "country", "release_year"])
+    assert report["complete"] == raw.count() - complete.count()
+    assert report["not_future"] == complete.where("release_year > 2025").count()
+    assert out.count() == raw.count() - sum(report.values())
