@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bistro.functions.text import PLAIN_NUMBER, strip, strip_lower
 from bistro.operators.columns import columns_of_kind
-from bistro.operators.quantiles import quantile_table
+from bistro.operators.quantiles import quantile_table, quantiles_with
 from bistro.operators.ranking import top_per_group
 
 
@@ -49,22 +49,20 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
     Booleans are not numeric; NaN counts as missing. All statistics are null for a column
-    without values, std is null below two values.
+    without values, std is null below two values. The counts, means and extremes come from the same
+    pass as the quantile sketch.
     """
     cols = list(cols) if cols is not None else columns_of_kind(df, "numeric")
     if not cols:
         raise ValueError("no numeric columns")
-    vals = {c: F.when(~F.isnan(_c(c).cast("double")), _c(c).cast("double")) for c in cols}
-    agg = df.agg(*[e for i, c in enumerate(cols) for e in (
-        F.count(vals[c]).alias(f"_n{i}"), F.avg(vals[c]).alias(f"_m{i}"), F.stddev_samp(vals[c]).alias(f"_s{i}"),
-        F.min(vals[c]).alias(f"_lo{i}"), F.max(vals[c]).alias(f"_hi{i}"))])
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
-                     F.col(f"_s{i}").alias("std"), F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
-            for i, c in enumerate(cols)]
-    basic = agg.select(F.inline(F.array(*rows)))
-    quart = quantile_table(df, cols, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    joined = basic.join(quart, on="column_name", how="left")
-    return joined.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    extra = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    long, stats = quantiles_with(df, cols, [0.25, 0.5, 0.75], extra=extra)
+    quart = long.groupBy("column_name").agg(*[
+        F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    base = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    joined = base.join(stats, on="column_name", how="left").join(quart, on="column_name", how="left")
+    return joined.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean", "std",
+                         "min", "q25", "q50", "q75", "max")
 
 
 def describe_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:

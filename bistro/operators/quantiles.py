@@ -14,7 +14,7 @@ Quantiles interpolate linearly between closest ranks: position ``p x (n - 1)`` i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,15 +118,30 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Se
     Groups whose column has no non-null value give no row. ``exact=False`` returns the sketch's
     values directly: input values whose rank is within ``n / accuracy`` of the target.
     """
+    return quantiles_with(df, cols, probs, by, exact=exact, accuracy=accuracy, max_bracket=max_bracket)[0]
+
+
+def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
+                   extra: Mapping[str, Callable[[Column], Column]] | None = None, exact: bool = True,
+                   accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET) -> tuple[DataFrame, DataFrame]:
+    """``quantiles`` plus other aggregates of the same values computed in the sketch pass.
+
+    ``extra`` maps output names to functions of the value column (``F.avg``, ``F.stddev_samp`` ...).
+    Returns (quantiles in long form, one row per (by..., column_name) with the extra aggregates), so
+    a profile needs no separate scan for its counts, means and extremes.
+    """
+    extra = dict(extra or {})
     by = list(by)
     keys = [*by, "column_name"]
     values = long_values(df, cols, by)
     probs = [float(p) for p in probs]
     plit = F.array(*[F.lit(p) for p in probs])
+    extra_aggs = [fn(F.col("_x")).alias(name) for name, fn in extra.items()]
     if not exact:
-        est = values.groupBy(*keys).agg(F.percentile_approx("_x", plit, accuracy).alias("_q"))
-        return est.select(*keys, F.posexplode(F.arrays_zip(plit.alias("p"), F.col("_q").alias("value"))).alias("_i", "_z")) \
+        est = values.groupBy(*keys).agg(F.percentile_approx("_x", plit, accuracy).alias("_q"), *extra_aggs)
+        long = est.select(*keys, F.posexplode(F.arrays_zip(plit.alias("p"), F.col("_q").alias("value"))).alias("_i", "_z")) \
             .select(*keys, F.col("_z.p").alias("p"), F.col("_z.value").alias("value"))
+        return long, est.select(*keys, *extra)
 
     margin = 4.0 / accuracy
     n_p = len(probs)
@@ -134,6 +149,7 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Se
     stats = values.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), accuracy).alias("_br"),
+        *extra_aggs,
     )
     small_group = F.col("_n") < F.lit(accuracy)
     pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
@@ -144,6 +160,7 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Se
         "_n",
         F.array(*[F.floor(x).cast("long") for x in pos]).alias("_k0"),
         F.array(*[x - F.floor(x) for x in pos]).alias("_frac"),
+        *extra,
     )
     small = brackets.limit(MAX_BROADCAST_BRACKETS + 1).collect()
     if len(small) <= MAX_BROADCAST_BRACKETS:
@@ -152,6 +169,8 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Se
             [tuple(r[f.name] for f in brackets.schema.fields) for r in rows], brackets.schema))
     else:
         table = brackets
+    extras = table.select(*keys, *extra)
+    table = table.drop(*extra)
     joined = _join_brackets(values, table, keys)
     # One tag per value row, whatever the number of probabilities: the number of bracket lower
     # edges at or below it (its segment) and whether it lies inside a bracket. Values outside every
@@ -194,7 +213,8 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Se
     value = F.col("_x0") + F.col("_f") * (x1 - F.col("_x0"))
     missed = (F.col("_miss") == 1) | F.col("_x0").isNull() | ((F.col("_f") > 0) & F.col("_x1").isNull())
     checked = F.when(missed, F.raise_error(F.lit("quantile bracket did not cover the target rank"))).otherwise(value)
-    return picked.select(*keys, F.element_at(plit, F.col("_i") + 1).alias("p"), checked.cast("double").alias("value"))
+    long = picked.select(*keys, F.element_at(plit, F.col("_i") + 1).alias("p"), checked.cast("double").alias("value"))
+    return long, extras
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str],
