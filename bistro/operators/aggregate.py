@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bistro.functions.numeric import exact_mean, exact_sum
+from bistro.session import cut_lineage
 
 
 def _drop_null_keys(df: DataFrame, by: Sequence[str], dropna: bool) -> DataFrame:
@@ -38,6 +39,7 @@ def value_shares(df: DataFrame, col: str, by: Sequence[str] = (), dropna: bool =
     if by:
         total = F.sum("count").over(Window.partitionBy(*by))
     else:
+        counts = cut_lineage(counts)
         total = F.lit(counts.agg(F.sum("count")).first()[0])
     return counts.withColumn("share", F.col("count") / total)
 
@@ -87,9 +89,10 @@ def target_rate_by(df: DataFrame, target: str, by: str) -> DataFrame:
 def share_of_total(df: DataFrame, by: str, col: str, name: str = "total", pct: str = "share_pct") -> DataFrame:
     """Each group's sum and its percentage of the grand total.
 
-    The grand total is a scalar from the aggregated table, applied as a literal.
+    The aggregated table (one row per group) is checkpointed, and the grand total is read from it
+    and applied as a literal, so the input is aggregated once.
     """
-    sums = df.groupBy(by).agg(F.sum(F.col(col).cast("decimal(38,10)")).alias("_s"))
+    sums = cut_lineage(df.groupBy(by).agg(F.sum(F.col(col).cast("decimal(38,10)")).alias("_s")))
     total = sums.agg(F.sum("_s").cast("double")).first()[0]
     return sums.select(by, F.col("_s").cast("double").alias(name),
                        F.try_divide(F.col("_s").cast("double") * 100.0, F.lit(total).cast("double")).alias(pct))

@@ -185,7 +185,8 @@ def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], b
         inside = inside | F.coalesce((x >= lo) & (x <= hi), F.lit(False))
     tagged = joined.select(*keys, "_k0", "_frac", seg.alias("_seg"), (~inside).alias("_out"),
                            F.when(inside, x).alias("_v"))
-    counted = tagged.groupBy(*keys, "_k0", "_frac", "_seg", "_out", "_v").agg(F.count("*").alias("_c"))
+    counted = tagged.groupBy(*keys, "_seg", "_out", "_v").agg(
+        F.count("*").alias("_c"), F.first("_k0").alias("_k0"), F.first("_frac").alias("_frac"))
     order = [F.col("_seg"), F.col("_out"), F.col("_v").asc_nulls_last()]
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = counted.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))

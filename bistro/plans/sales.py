@@ -266,11 +266,14 @@ def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
 
 
 def customer_concentration(lines: DataFrame, n: int = 20) -> DataFrame:
-    top = top_customers(lines, n).agg(F.sum(F.col("total_sales").cast("decimal(38,10)")).cast("double").alias("top"))
-    total = lines.agg(exact_sum("SALES").alias("total")).first()["total"]
-    top_sales = top.first()["top"]
+    """Share of all sales from the ``n`` largest customers. The per-customer totals are checkpointed
+    once; the top ``n`` and the grand total both come from them."""
+    totals = cut_lineage(customer_totals(lines).select("CUSTOMERNAME", F.col("total_sales").cast("decimal(38,10)").alias("_s")))
+    top = totals.orderBy(F.col("_s").desc_nulls_last(), F.col("CUSTOMERNAME").asc()).limit(n) \
+        .agg(F.sum("_s").cast("double")).first()[0]
+    total = totals.agg(F.sum("_s").cast("double")).first()[0]
     spark = lines.sparkSession
-    out = spark.createDataFrame([(top_sales, total)], "top20_sales double, total_sales double")
+    out = spark.createDataFrame([(top, total)], "top20_sales double, total_sales double")
     return out.withColumn("top20_pct", F.try_divide(F.col("top20_sales") * 100.0, F.col("total_sales")))
 
 
@@ -286,18 +289,19 @@ def _two_decimals(c: Column) -> Column:
 
 def sales_summary(lines: DataFrame) -> DataFrame:
     """Headline figures as (metric, value) text rows."""
-    aov = average_order_value(lines).first()["average_order_value"]
     agg = lines.agg(
         exact_sum("SALES").alias("total_sales"), F.count_distinct("ORDERNUMBER").alias("orders"),
         F.count_distinct("CUSTOMERNAME").alias("customers"), F.count_distinct("PRODUCTCODE").alias("products"),
         F.count_distinct("COUNTRY").alias("countries"), F.min("ORDERDATE").alias("first"), F.max("ORDERDATE").alias("last"))
+    # The mean of the order totals is the exact total over the number of orders: one pass.
+    aov = F.try_divide(F.col("total_sales"), F.col("orders").cast("double"))
     rows = [
         ("total_sales", _two_decimals(F.col("total_sales"))),
         ("orders", F.col("orders").cast("string")),
         ("customers", F.col("customers").cast("string")),
         ("products", F.col("products").cast("string")),
         ("countries", F.col("countries").cast("string")),
-        ("average_order_value", _two_decimals(F.lit(aov).cast("double"))),
+        ("average_order_value", _two_decimals(aov)),
         ("first_date", F.date_format("first", "yyyy-MM-dd")),
         ("last_date", F.date_format("last", "yyyy-MM-dd")),
     ]
