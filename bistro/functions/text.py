@@ -20,7 +20,7 @@ _EDGE_WHITESPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
-# Text a reviewer reads as "no value" once stripped and lower-cased.
+# Texts that stand for a missing value once stripped and lower-cased.
 NULL_LIKE_TOKENS = ("nan", "none", "unknown")
 
 

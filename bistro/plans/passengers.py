@@ -73,19 +73,32 @@ def impute_passengers_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return out
 
 
-def encode_passengers(manifest: DataFrame) -> DataFrame:
-    """Model input with training statistics: ages of both splits from the train median age, test
-    fares from the train median fare, train ports from the train's commonest port; sex and port as
-    integer codes; cabin and ticket dropped."""
-    train = manifest.where(F.col("Split") == "train")
-    med = median_values(train, ["Age", "Fare"])
-    port = mode_values(train, ["Embarked"])["Embarked"]
-    is_train, is_test = F.col("Split") == "train", F.col("Split") == "test"
-    df = manifest.withColumns({
-        "Age": F.coalesce(F.col("Age"), F.lit(med["Age"]).cast("double")),
-        "Fare": F.when(is_test & F.col("Fare").isNull(), F.lit(med["Fare"]).cast("double")).otherwise(F.col("Fare")),
-        "Embarked": F.when(is_train & F.col("Embarked").isNull(), F.lit(port)).otherwise(F.col("Embarked")),
-    })
+def encode_passengers(manifest: DataFrame, stats: str = "train", default_port: str = "S") -> DataFrame:
+    """Model input: cabin and ticket dropped, gaps imputed, sex and port as integer codes.
+
+    ``stats='train'``: ages of both splits from the train median age, test fares from the train
+    median fare, train ports from the train's commonest port (test ports stay null).
+    ``stats='own'``: each split's own median age and fare, and ``default_port`` for every missing port.
+    """
+    if stats == "train":
+        train = manifest.where(F.col("Split") == "train")
+        med = median_values(train, ["Age", "Fare"])
+        port = mode_values(train, ["Embarked"])["Embarked"]
+        is_train, is_test = F.col("Split") == "train", F.col("Split") == "test"
+        df = manifest.withColumns({
+            "Age": F.coalesce(F.col("Age"), F.lit(med["Age"]).cast("double")),
+            "Fare": F.when(is_test & F.col("Fare").isNull(), F.lit(med["Fare"]).cast("double")).otherwise(F.col("Fare")),
+            "Embarked": F.when(is_train & F.col("Embarked").isNull(), F.lit(port)).otherwise(F.col("Embarked")),
+        })
+    elif stats == "own":
+        med = quantile_table(manifest, ["Age", "Fare"], [0.5], ["m"], ["Split"])
+        med = med.groupBy("Split").agg(F.max(F.when(F.col("column_name") == "Age", F.col("m"))).alias("_age"),
+                                       F.max(F.when(F.col("column_name") == "Fare", F.col("m"))).alias("_fare"))
+        df = manifest.join(med, on="Split", how="left").withColumns({
+            "Age": F.coalesce("Age", "_age"), "Fare": F.coalesce("Fare", "_fare"),
+            "Embarked": F.coalesce(F.col("Embarked"), F.lit(default_port))}).drop("_age", "_fare")
+    else:
+        raise ValueError(f"stats must be 'train' or 'own', not {stats!r}")
     df = encode_values(df, "Sex", SEX_CODES)
     df = encode_values(df, "Embarked", PORT_CODES)
     return df.select("PassengerId", "Split", "Survived", "Pclass", "Name", F.col("Sex").cast("int"), "Age", "SibSp",

@@ -152,3 +152,19 @@ def test_global_stats_and_period_aggregates(spark):
 def test_null_profile_only_missing(spark):
     df = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
     assert [r.column_name for r in P.null_profile(df, only_missing=True).collect()] == ["b"]
+
+
+def test_encode_passengers_with_own_statistics(spark):
+    from bistro.plans.passengers import encode_passengers
+    # Made-up passengers for the test.
+    rows = [(1, "train", 1, 1, "A, Mr. X", "male", 20.0, 0, 0, "t1", 10.0, None, "C"),
+            (2, "train", 0, 3, "B, Mrs. Y", "female", None, 1, 0, "t2", None, None, None),
+            (3, "train", 0, 3, "C, Mr. Z", "male", 40.0, 0, 0, "t3", 30.0, None, "Q"),
+            (4, "test", None, 2, "D, Miss. W", "female", None, 0, 0, "t4", None, None, None),
+            (5, "test", None, 2, "E, Mr. V", "other", 8.0, 0, 1, "t5", 4.0, None, "S")]
+    ddl = ("PassengerId bigint, Split string, Survived int, Pclass int, Name string, Sex string, Age double, "
+           "SibSp int, Parch int, Ticket string, Fare double, Cabin string, Embarked string")
+    out = {r.PassengerId: r for r in encode_passengers(spark.createDataFrame(rows, ddl), stats="own").collect()}
+    assert (out[2].Age, out[2].Fare, out[2].Embarked) == (30.0, 20.0, 0)
+    assert (out[4].Age, out[4].Fare, out[4].Embarked) == (8.0, 4.0, 0)
+    assert (out[1].Sex, out[4].Sex, out[5].Sex, out[1].Embarked, out[3].Embarked) == (0, 1, None, 1, 2)
