@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bistro.plans import activity, catalogue, customers, landed, market, passengers, sales, store
 from bistro.plans.run import run_sales_analysis as _run_sales_analysis
-from bistro.session import scratch_path
+from bistro.session import materialised, scratch_path
 from bistro.streaming import curation
 
 # Sales e-commerce pipeline ---------------------------------------------------------------------
@@ -58,7 +58,8 @@ def top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.distinct_lines(store.load_store_orders(spark, data_dir))
+    return materialised(spark, f"store_distinct_lines:{data_dir}",
+                        lambda: store.distinct_lines(store.load_store_orders(spark, data_dir)))
 
 
 def store_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from bistro.operators.clustering import kmeans_segments as fit_kmeans
 from bistro.operators.clustering import standardize
 from bistro.operators.quantiles import quantile_table
 from bistro.operators.ranking import bin_by_edges, rank_first
-from bistro.plans.sales import clean_order_lines, load_order_lines
+from bistro.plans.sales import clean_order_lines, cleaned_lines, load_order_lines
 from bistro.session import cut_lineage, scratch_path
 from bistro.sources.files import read_parquet, write_parquet
 
@@ -164,7 +164,7 @@ def cluster_profile(labels: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_metrics(clean_order_lines(load_order_lines(spark, data_dir)))
+    return rfm_metrics(cleaned_lines(spark, data_dir))
 
 
 def rfm_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

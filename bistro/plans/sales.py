@@ -18,7 +18,7 @@ from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_
 from bistro.operators.quality import retention_report, rule_violations
 from bistro.operators.quantiles import quantiles
 from bistro.operators.ranking import ranked_top
-from bistro.session import cut_lineage, scratch_path, table_path
+from bistro.session import cut_lineage, materialised, scratch_path, table_path
 from bistro.sources.files import read_parquet, write_parquet
 
 CRITICAL_COLUMNS = ("ORDERNUMBER", "SALES", "ORDERDATE", "CUSTOMERNAME")
@@ -84,8 +84,12 @@ def stage_report(stages: dict[str, Observation]) -> list[tuple[str, int, int]]:
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy cleaned lines of the landed table."""
-    return clean_order_lines(load_order_lines(spark, data_dir))
+    """The cleaned lines of a landed folder, cleaned and written once per application.
+
+    Cleaning ends in a shuffle of whole rows to drop repeats; the reports over the cleaned lines
+    read the written table (only the columns each needs) instead of repeating it.
+    """
+    return materialised(spark, f"clean_order_lines:{data_dir}", lambda: clean_order_lines(load_order_lines(spark, data_dir)))
 
 
 def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -196,23 +200,27 @@ def measure_correlations(lines: DataFrame) -> DataFrame:
 def narrow_input(lines: DataFrame, cols) -> DataFrame:
     """The few columns a multi-pass statistic needs, checkpointed once.
 
-    Cleaning ends in a de-duplicating shuffle of whole rows; statistics that read their input two or
-    three times (range then bins, fences then counts) would repeat it on every pass. Writing the
-    narrow projection once is far smaller than the rows it replaces re-reading.
+    For lines that are still a lazy cleaning plan: cleaning ends in a de-duplicating shuffle of
+    whole rows, and statistics that read their input two or three times (range then bins, fences
+    then counts) would repeat it on every pass. Writing the narrow projection once is far smaller.
     """
     return cut_lineage(lines.select(*cols))
 
 
 def sales_histogram(lines: DataFrame, bins: int = 30) -> DataFrame:
-    return histogram(narrow_input(lines, ["SALES"]), "SALES", bins)
+    """Reads ``lines`` twice (range, then bins): pass materialised lines (``cleaned_lines``) or wrap
+    them in ``narrow_input``."""
+    return histogram(lines, "SALES", bins)
 
 
 def sales_box_stats(lines: DataFrame) -> DataFrame:
-    return box_stats(narrow_input(lines, ["PRODUCTLINE", "SALES"]), "SALES", ["PRODUCTLINE"])
+    """Reads ``lines`` three times (sketch, quartiles, whiskers); see ``sales_histogram``."""
+    return box_stats(lines, "SALES", ["PRODUCTLINE"])
 
 
 def outlier_rates(lines: DataFrame) -> DataFrame:
-    return iqr_outlier_rate(narrow_input(lines, list(POSITIVE_COLUMNS)), list(POSITIVE_COLUMNS))
+    """Reads ``lines`` three times (sketch, fences, counts); see ``sales_histogram``."""
+    return iqr_outlier_rate(lines, list(POSITIVE_COLUMNS))
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
