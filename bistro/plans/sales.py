@@ -18,7 +18,7 @@ from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_
 from bistro.operators.quality import retention_report, rule_violations
 from bistro.operators.quantiles import quantiles
 from bistro.operators.ranking import ranked_top
-from bistro.session import cut_lineage, materialised, scratch_path, table_path
+from bistro.session import cut_lineage, materialised, remember, scratch_path, table_path
 from bistro.sources.files import read_parquet, write_parquet
 
 CRITICAL_COLUMNS = ("ORDERNUMBER", "SALES", "ORDERDATE", "CUSTOMERNAME")
@@ -102,6 +102,7 @@ def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     cleaned = clean_order_lines(load_order_lines(spark, data_dir), stages)
     target = out_dir or scratch_path(spark, "clean-order-lines")
     write_parquet(cleaned, target)
+    remember(spark, f"clean_order_lines:{data_dir}", target)
     out = read_parquet(spark, target)
     out.stage_report = stage_report(stages)
     return out

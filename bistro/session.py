@@ -109,3 +109,8 @@ def materialised(spark: SparkSession, key: str, build, schema=None) -> DataFrame
 def forget(spark: SparkSession, key: str) -> None:
     """Drops the memo of ``materialised`` for ``key``; the next call rebuilds it."""
     _MATERIALISED.pop((spark.sparkContext.applicationId, key), None)
+
+
+def remember(spark: SparkSession, key: str, path: str) -> None:
+    """Records an already written table as the materialised copy for ``key``."""
+    _MATERIALISED[(spark.sparkContext.applicationId, key)] = (path, spark.read.parquet(path).schema)

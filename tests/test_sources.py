@@ -82,3 +82,20 @@ def test_raw_csv_export_curates_like_the_landed_table(spark, sf001):
     expected = market.curate_market_orders(landed)
     assert via_csv.count() == expected.count()
     assert via_csv.columns == expected.columns
+
+
+def test_materialised_is_built_once_and_rebuilt_when_missing(spark):
+    from bistro.session import forget, materialised
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.range(5).withColumn("sq", F.col("id") * F.col("id"))
+
+    key = "test-materialised:" + tempfile.mkdtemp()
+    a = materialised(spark, key, build)
+    b = materialised(spark, key, build)
+    assert len(calls) == 1 and sorted(a.collect()) == sorted(b.collect())
+    forget(spark, key)
+    materialised(spark, key, build)
+    assert len(calls) == 2
