@@ -130,10 +130,6 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     tasks (few files) while adaptive execution still splits a hot partition. ``dynamic``
     replaces only the partitions present in ``df``; otherwise the whole target is replaced.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if dynamic else "static")
-    try:
-        df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    writer.parquet(path)
