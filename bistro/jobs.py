@@ -156,6 +156,11 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.clean_order_lines_job(spark, data_dir)
 
 
+def order_lines_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales lines each cleaning stage removes, tagged with the stage, for review."""
+    return sales.dropped_lines_job(spark, data_dir)
+
+
 def cleaning_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cleaning stage of the sales lines and rows each stage dropped."""
     return sales.cleaning_stage_report(spark, data_dir)
@@ -591,6 +596,7 @@ def pull_request_counts(spark, data_dir):
 REFERENCE_SQL = {
     "clean_order_lines": sales.CLEAN_ORDER_LINES_SQL,
     "cleaning_stage_report": sales.CLEANING_STAGE_REPORT_SQL,
+    "order_lines_dropped_rows": sales.ORDER_LINES_DROPPED_ROWS_SQL,
     "margin_kpi_pipeline": store.MARGIN_KPI_SQL,
     "productline_summary": sales.PRODUCTLINE_SUMMARY_SQL,
     "territory_share": sales.TERRITORY_SHARE_SQL,

@@ -73,6 +73,36 @@ def clean_order_lines(raw: DataFrame, stages: dict[str, Observation] | None = No
     })
 
 
+def dropped_lines(raw: DataFrame) -> DataFrame:
+    """The lines each cleaning stage removes, for review: (stage, removed, raw columns...).
+
+    Stages follow ``clean_order_lines``: 'complete' (a critical value missing), 'dated' (order date
+    unreadable), 'distinct' (exact repeats: one row per repeated line, ``removed`` = copies beyond
+    the first) and 'positive' (quantity, price or amount not above zero). Location gaps are filled
+    first, as cleaning does, and the order date keeps its raw text. Summed per stage, ``removed``
+    equals the rows that stage drops.
+    """
+    filled = raw.na.fill(LOCATION_FILL).withColumn("_ts", _order_ts(raw))
+    complete = F.lit(True)
+    for c in CRITICAL_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    cols = [c for c in raw.columns]
+    incomplete = filled.where(~complete).select(F.lit("complete").alias("stage"), F.lit(1).cast("long").alias("removed"), *cols)
+    kept = filled.where(complete)
+    undated = kept.where(F.col("_ts").isNull()).select(F.lit("dated").alias("stage"), F.lit(1).cast("long").alias("removed"), *cols)
+    dated = kept.where(F.col("_ts").isNotNull()).withColumn("ORDERDATE", F.col("_ts")).drop("_ts")
+    copies = dated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = copies.where(F.col("_n") > 1).select(F.lit("distinct").alias("stage"), (F.col("_n") - 1).alias("removed"),
+                                                   *[F.col(c).cast("string").alias(c) if c == "ORDERDATE" else F.col(c) for c in cols])
+    positive = F.lit(True)
+    for c in POSITIVE_COLUMNS:
+        positive = positive & (F.col(c) > 0)
+    failing = copies.where(~F.coalesce(positive, F.lit(False))).select(
+        F.lit("positive").alias("stage"), F.lit(1).cast("long").alias("removed"),
+        *[F.col(c).cast("string").alias(c) if c == "ORDERDATE" else F.col(c) for c in cols])
+    return incomplete.unionByName(undated).unionByName(repeats).unionByName(failing)
+
+
 def stage_report(stages: dict[str, Observation]) -> list[tuple[str, int, int]]:
     """(stage, rows after it, rows dropped by it) once the observed plan has run."""
     out, previous = [], None
@@ -108,6 +138,10 @@ def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return out
 
 
+def dropped_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dropped_lines(load_order_lines(spark, data_dir))
+
+
 def cleaning_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """(stage, rows, dropped) for the cleaning stages, counted in one pass through the plan."""
     stages: dict[str, Observation] = {}
@@ -580,3 +614,18 @@ s AS (SELECT 1 AS step, 'input' AS stage, (SELECT COUNT(*) FROM order_lines) AS
       UNION ALL SELECT 4, 'distinct', (SELECT COUNT(*) FROM u)
       UNION ALL SELECT 5, 'positive', (SELECT COUNT(*) FROM p))
 SELECT CAST(step AS INTEGER) AS step, stage, rows, COALESCE(LAG(rows) OVER (ORDER BY step) - rows, 0) AS dropped FROM s"""
+
+_CRITICAL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in CRITICAL_COLUMNS)
+_DATED_COLUMNS = _LINE_COLUMNS.replace("SALES, ORDERDATE,", "SALES, CAST(_ts AS VARCHAR) AS ORDERDATE,")
+
+ORDER_LINES_DROPPED_ROWS_SQL = f"""
+WITH f AS (SELECT *, {_PARSED_ORDERDATE} AS _ts
+           FROM (SELECT * REPLACE (COALESCE(STATE, 'Unknown') AS STATE, COALESCE(POSTALCODE, 'Unknown') AS POSTALCODE)
+                 FROM order_lines)),
+c AS (SELECT * FROM f WHERE {_CRITICAL_PRESENT}),
+u AS (SELECT {_DATED_COLUMNS}, COUNT(*) AS n FROM c WHERE _ts IS NOT NULL GROUP BY ALL)
+SELECT 'complete' AS stage, CAST(1 AS BIGINT) AS removed, {_LINE_COLUMNS} FROM f WHERE NOT ({_CRITICAL_PRESENT})
+UNION ALL SELECT 'dated', 1, {_LINE_COLUMNS} FROM c WHERE _ts IS NULL
+UNION ALL SELECT 'distinct', n - 1, {_LINE_COLUMNS} FROM u WHERE n > 1
+UNION ALL SELECT 'positive', 1, {_LINE_COLUMNS} FROM u
+          WHERE NOT COALESCE(QUANTITYORDERED > 0 AND PRICEEACH > 0 AND SALES > 0, false)"""

@@ -127,3 +127,12 @@ def test_streaming_margin_counts_late_rows_once(spark, sf001):
     curation.stream_margin_monthly(spark, f"{landing}/*", kpi, ckpt).awaitTermination()
     got = _multiset(curation.read_margin_monthly(spark, kpi))
     assert got == _multiset(jobs.margin_kpi_monthly(spark, sf001))
+
+
+def test_dropped_rows_reconcile_with_the_stage_report(spark, odd):
+    dropped = jobs.order_lines_dropped_rows(spark, odd)
+    per_stage = {r.stage: r.n for r in dropped.groupBy("stage").agg(F.sum("removed").alias("n")).collect()}
+    report = {stage: removed for stage, _, removed in jobs.clean_order_lines(spark, odd).stage_report}
+    for stage in ("complete", "dated", "distinct", "positive"):
+        assert per_stage.get(stage, 0) == report[stage], stage
+    assert dropped.columns[:2] == ["stage", "removed"]
