@@ -25,6 +25,9 @@ MAX_BROADCAST_BRACKETS = 100_000
 DEFAULT_ACCURACY = 10_000
 # Largest number of values a bracket may hold before it is narrowed by another sketch level.
 MAX_BRACKET = 1_000_000
+# Groups of at most this many values use Spark's exact percentile, whose aggregation buffer holds
+# every distinct value of the group; larger groups go through the sketch brackets.
+EXACT_LIMIT = 200_000
 # Steps of the sketch grid used to narrow a bracket; each level shrinks it about GRID / 3 times.
 REFINE_GRID = 1000
 MAX_LEVELS = 4
@@ -112,19 +115,26 @@ def _refine(values: DataFrame, rows: list[dict], schema, keys: Sequence[str], n_
 
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
-              exact: bool = True, accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET) -> DataFrame:
+              exact: bool = True, accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET,
+              exact_limit: int = EXACT_LIMIT) -> DataFrame:
     """Quantiles of numeric columns, one row per (by..., column_name, p) with ``value``.
 
     Groups whose column has no non-null value give no row. ``exact=False`` returns the sketch's
     values directly: input values whose rank is within ``n / accuracy`` of the target.
     """
-    return quantiles_with(df, cols, probs, by, exact=exact, accuracy=accuracy, max_bracket=max_bracket)[0]
+    return quantiles_with(df, cols, probs, by, exact=exact, accuracy=accuracy, max_bracket=max_bracket,
+                          exact_limit=exact_limit)[0]
 
 
 def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
                    extra: Mapping[str, Callable[[Column], Column]] | None = None, exact: bool = True,
-                   accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET) -> tuple[DataFrame, DataFrame]:
-    """``quantiles`` plus other aggregates of the same values computed in the sketch pass.
+                   accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET,
+                   exact_limit: int = EXACT_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """``quantiles`` plus other aggregates of the same values, computed in the first pass.
+
+    A first pass counts the values of every group (with the ``extra`` aggregates). Groups of at most
+    ``exact_limit`` values, a proven bound, use Spark's exact ``percentile``; larger groups use the
+    sketch brackets, so no group of unbounded size is ever held in one buffer.
 
     ``extra`` maps output names to functions of the value column (``F.avg``, ``F.stddev_samp`` ...).
     Returns (quantiles in long form, one row per (by..., column_name) with the extra aggregates), so
@@ -143,13 +153,44 @@ def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], b
             .select(*keys, F.col("_z.p").alias("p"), F.col("_z.value").alias("value"))
         return long, est.select(*keys, *extra)
 
+    spark = values.sparkSession
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("_n"), *extra_aggs)
+    size_rows = sizes.limit(MAX_BROADCAST_BRACKETS + 1).collect()
+    if len(size_rows) > MAX_BROADCAST_BRACKETS:
+        return _bracket_quantiles(values, keys, probs, accuracy, max_bracket), sizes.select(*keys, *extra)
+    extras = spark.createDataFrame([tuple(r) for r in size_rows], sizes.schema).select(*keys, *extra)
+    small = [r for r in size_rows if r["_n"] <= exact_limit]
+    large = [r for r in size_rows if r["_n"] > exact_limit]
+    parts = []
+    key_schema = sizes.select(*keys).schema
+    if small:
+        # Groups of at most ``exact_limit`` values: Spark's exact percentile, whose buffer holds at
+        # most that many distinct values per group.
+        chosen = values if not large else _join_brackets(
+            values, F.broadcast(spark.createDataFrame([tuple(r[k] for k in keys) for r in small], key_schema)), keys)
+        exact_q = chosen.groupBy(*keys).agg(F.percentile("_x", plit).alias("_q"))
+        parts.append(exact_q.select(*keys, F.posexplode(F.arrays_zip(plit.alias("p"), F.col("_q").alias("value")))
+                                    .alias("_i", "_z")).select(*keys, F.col("_z.p").alias("p"), F.col("_z.value").alias("value")))
+    if large:
+        chosen = values if not small else _join_brackets(
+            values, F.broadcast(spark.createDataFrame([tuple(r[k] for k in keys) for r in large], key_schema)), keys)
+        parts.append(_bracket_quantiles(chosen, keys, probs, accuracy, max_bracket))
+    if not parts:
+        return spark.createDataFrame([], sizes.select(*keys).schema.add("p", "double").add("value", "double")), extras
+    long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return long, extras
+
+
+def _bracket_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float], accuracy: int,
+                       max_bracket: int) -> DataFrame:
+    """Exact quantiles of large groups: sketch brackets, narrowing, then ranking inside the brackets."""
+    plit = F.array(*[F.lit(p) for p in probs])
     margin = 4.0 / accuracy
     n_p = len(probs)
     grid = [_clip(p - margin) for p in probs] + [_clip(p + margin) for p in probs]
     stats = values.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), accuracy).alias("_br"),
-        *extra_aggs,
     )
     small_group = F.col("_n") < F.lit(accuracy)
     pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
@@ -160,7 +201,6 @@ def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], b
         "_n",
         F.array(*[F.floor(x).cast("long") for x in pos]).alias("_k0"),
         F.array(*[x - F.floor(x) for x in pos]).alias("_frac"),
-        *extra,
     )
     small = brackets.limit(MAX_BROADCAST_BRACKETS + 1).collect()
     if len(small) <= MAX_BROADCAST_BRACKETS:
@@ -169,8 +209,6 @@ def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], b
             [tuple(r[f.name] for f in brackets.schema.fields) for r in rows], brackets.schema))
     else:
         table = brackets
-    extras = table.select(*keys, *extra)
-    table = table.drop(*extra)
     joined = _join_brackets(values, table, keys)
     # One tag per value row, whatever the number of probabilities: the number of bracket lower
     # edges at or below it (its segment) and whether it lies inside a bracket. Values outside every
@@ -214,8 +252,7 @@ def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], b
     value = F.col("_x0") + F.col("_f") * (x1 - F.col("_x0"))
     missed = (F.col("_miss") == 1) | F.col("_x0").isNull() | ((F.col("_f") > 0) & F.col("_x1").isNull())
     checked = F.when(missed, F.raise_error(F.lit("quantile bracket did not cover the target rank"))).otherwise(value)
-    long = picked.select(*keys, F.element_at(plit, F.col("_i") + 1).alias("p"), checked.cast("double").alias("value"))
-    return long, extras
+    return picked.select(*keys, F.element_at(plit, F.col("_i") + 1).alias("p"), checked.cast("double").alias("value"))
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str],

@@ -24,11 +24,11 @@ def skewed(spark):
     return pdf, sdf.repartition(6)
 
 
-@pytest.mark.parametrize("accuracy", [50, 1000, 100_000])
-def test_exact_quantiles_match_numpy(skewed, accuracy):
+@pytest.mark.parametrize("accuracy, exact_limit", [(50, 0), (1000, 0), (100_000, 0), (10_000, 200_000), (10_000, 9000)])
+def test_exact_quantiles_match_numpy(skewed, accuracy, exact_limit):
     pdf, sdf = skewed
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = quantiles(sdf, ["x", "k"], probs, by=["g"], accuracy=accuracy).toPandas()
+    got = quantiles(sdf, ["x", "k"], probs, by=["g"], accuracy=accuracy, exact_limit=exact_limit).toPandas()
     assert len(got) == pdf.g.nunique() * 2 * len(probs)
     for _, r in got.iterrows():
         expected = pdf.loc[pdf.g == r.g, r.column_name].dropna().quantile(r.p)
@@ -39,7 +39,7 @@ def test_exact_quantiles_match_numpy(skewed, accuracy):
 def test_narrowed_brackets_stay_exact(skewed, max_bracket):
     pdf, sdf = skewed
     probs = [0.1, 0.5, 0.5, 0.9]
-    got = quantiles(sdf, ["x"], probs, by=["g"], accuracy=200, max_bracket=max_bracket).toPandas()
+    got = quantiles(sdf, ["x"], probs, by=["g"], accuracy=200, max_bracket=max_bracket, exact_limit=0).toPandas()
     for _, r in got.iterrows():
         expected = pdf.loc[pdf.g == r.g, "x"].dropna().quantile(r.p)
         assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-12)
