@@ -67,7 +67,7 @@ def lloyd_fixed_point(df: DataFrame, cols: Sequence[str], centres: list[list[flo
 
 def kmeans_segments(df: DataFrame, cols: Sequence[str], k: int = 4, seed: int = 42, n_init: int = 10,
                     max_iter: int = 100, order_by: str | None = None, label: str = "cluster",
-                    parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
+                    parallelism: int = 10) -> tuple[DataFrame, DataFrame]:
     """Best of ``n_init`` k-means runs (seeds seed, seed + 1, ...) on ``cols``.
 
     The features are checkpointed once and shared by every run. Clusters are renumbered by the
