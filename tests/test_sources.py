@@ -99,3 +99,12 @@ def test_materialised_is_built_once_and_rebuilt_when_missing(spark):
     forget(spark, key)
     materialised(spark, key, build)
     assert len(calls) == 2
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf001, capsys):
+    from bistro.__main__ import available, main
+    assert "margin_kpi" in available() and len(available()) >= 100
+    assert main(["--list"]) == 0 and "margin_kpi" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="bistro-cli-") + "/kpi"
+    assert main(["margin_kpi", sf001, "--out", out]) == 0
+    assert read_parquet(spark, out).count() == jobs.margin_kpi(spark, sf001).count()
