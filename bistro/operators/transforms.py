@@ -28,6 +28,20 @@ def fold_text(df: DataFrame, cols: Sequence[str], suffix: str = "_key") -> DataF
     return df.withColumns({f"{c}{suffix}": T.fold_key(c) for c in cols})
 
 
+def with_fold_key(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Adds the matching key of ``col`` as ``out``, computing it in Python only where needed.
+
+    For text made of ASCII characters only, decomposition changes nothing and the key is the
+    stripped, lower-cased text, computed in the JVM. Spark evaluates a Python function on every
+    row that reaches it, so those rows are split off first and only the others (and nulls) go
+    through the Arrow-batched fold; the two parts are then put back together.
+    """
+    plain = F.coalesce(F.col(col).rlike(r"\A[\x00-\x7F]*\z"), F.lit(False))
+    fast = df.where(plain).withColumn(out, T.strip_lower(col))
+    slow = df.where(~plain).withColumn(out, T.fold_key(col))
+    return fast.unionByName(slow)
+
+
 def parse_numbers(df: DataFrame, cols: Sequence[str], decimal_comma: bool = True) -> DataFrame:
     """Text to double when it is a plain decimal number (decimal comma accepted), else null."""
     return df.withColumns({c: T.parse_plain_number(c, decimal_comma=decimal_comma, strip_first=True) for c in cols})

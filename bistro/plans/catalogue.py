@@ -18,6 +18,7 @@ from bistro.operators.profile import cardinality, rare_values, top_values
 from bistro.operators.quality import casing_report, commonest_values, logical_duplicates, top_duplicate_keys
 from bistro.operators.quantiles import quantile_table
 from bistro.operators.ranking import sample_rows
+from bistro.operators.transforms import with_fold_key
 from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_csv, read_parquet, write_csv
 
@@ -135,9 +136,9 @@ def audit_titles_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def title_keys(raw: DataFrame) -> DataFrame:
-    """(show_id, title, title_key), checkpointed: the key is computed in Python once, and the key
-    counts and the rows that share a key both read it from there."""
-    return cut_lineage(raw.select("show_id", "title", fold_key("title").alias("title_key")))
+    """(show_id, title, title_key), checkpointed: the key is computed once (in Python only for titles
+    with non-ASCII characters), and the key counts and the rows sharing a key both read it."""
+    return cut_lineage(with_fold_key(raw.select("show_id", "title"), "title", "title_key"))
 
 
 def logical_duplicate_titles(raw: DataFrame) -> DataFrame:

@@ -81,3 +81,15 @@ def test_month_and_weekday_names(spark):
     assert [r[0] for r in df.collect()] == list(D.MONTH_ABBREVIATIONS)
     df = spark.range(0, 7).select(D.weekday_name("id"))
     assert [r[0] for r in df.collect()] == list(D.WEEKDAY_ABBREVIATIONS)
+
+
+def test_split_fold_equals_python_fold(spark, odd):
+    from bistro.operators.transforms import with_fold_key
+    titles = spark.read.parquet(f"{odd}/titles.parquet").select("show_id", "title")
+    # Made-up titles for the test, mixing plain, accented, ligature, wide and white-space text.
+    extra = spark.createDataFrame([("x1", " Plain\\t"), ("x2", "ﬁn"), ("x3", None), ("x4", "ＡＢＣ"), ("x5", "")],
+                                  "show_id string, title string")
+    rows = titles.unionByName(extra)
+    fast = {r.show_id: r.k for r in with_fold_key(rows, "title", "k").collect()}
+    slow = {r.show_id: r.k for r in rows.select("show_id", T.fold_key("title").alias("k")).collect()}
+    assert fast == slow and len(fast) == rows.count()
