@@ -462,6 +462,26 @@ def titles_added_per_year(spark, data_dir):
     return catalogue.titles_added_per_year(_titles(spark, data_dir))
 
 
+def type_counts(spark, data_dir):
+    """Titles per canonical type."""
+    return catalogue.type_counts(_titles(spark, data_dir))
+
+
+def release_year_histogram(spark, data_dir):
+    """Histogram of release years from 1980 on."""
+    return catalogue.release_year_histogram(_titles(spark, data_dir))
+
+
+def titles_added_by_year(spark, data_dir):
+    """Titles added per year."""
+    return catalogue.titles_added_by_year(_titles(spark, data_dir))
+
+
+def season_counts(spark, data_dir):
+    """TV shows per number of seasons."""
+    return catalogue.season_counts(_titles(spark, data_dir))
+
+
 def movie_duration_stats(spark, data_dir):
     """Film running times per rating."""
     return catalogue.movie_duration_stats(_titles(spark, data_dir))
@@ -668,6 +688,10 @@ REFERENCE_SQL = {
     "top_title_countries": catalogue.TOP_TITLE_COUNTRIES_SQL,
     "titles_added_per_year": catalogue.TITLES_ADDED_PER_YEAR_SQL,
     "movie_duration_stats": catalogue.MOVIE_DURATION_STATS_SQL,
+    "type_counts": catalogue.TYPE_COUNTS_SQL,
+    "release_year_histogram": catalogue.RELEASE_YEAR_HISTOGRAM_SQL,
+    "titles_added_by_year": catalogue.TITLES_ADDED_BY_YEAR_SQL,
+    "season_counts": catalogue.SEASON_COUNTS_SQL,
     "impute_passengers": passengers.IMPUTE_PASSENGERS_SQL,
     "encode_passengers": passengers.ENCODE_PASSENGERS_SQL,
     "table_overview": passengers.TABLE_OVERVIEW_SQL,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bistro.functions.dates import CATALOGUE_DATE_FORMAT, parse_date
 from bistro.functions.text import duration_parts, fold_key, is_null_like, split_list, strip, strip_lower
+from bistro.operators.distributions import histogram
 from bistro.operators.profile import cardinality, rare_values, top_values
 from bistro.operators.quality import casing_report, commonest_values, logical_duplicates, top_duplicate_keys
 from bistro.operators.quantiles import quantile_table
@@ -205,6 +206,31 @@ def titles_added_per_year(raw: DataFrame) -> DataFrame:
     return cleaned.groupBy(F.year("date_added_dt").alias("year_added"), "type").agg(F.count(F.lit(1)).alias("count"))
 
 
+def type_counts(raw: DataFrame) -> DataFrame:
+    """Titles per canonical type of the cleaned catalogue (null types left out), commonest first."""
+    counts = clean_titles(raw).where(F.col("type").isNotNull()).groupBy("type").agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy(F.col("count").desc(), F.col("type").asc())
+
+
+def release_year_histogram(raw: DataFrame, since: int = 1980, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of the cleaned release years from ``since`` on (impossible years are
+    already null), the data behind the release-year chart."""
+    years = clean_titles(raw).where(F.col("release_year") >= since).select("release_year")
+    return histogram(years, "release_year", bins)
+
+
+def titles_added_by_year(raw: DataFrame) -> DataFrame:
+    """Titles added per year of the parsed date added, in year order."""
+    cleaned = clean_titles(raw).where(F.col("date_added_dt").isNotNull())
+    return cleaned.groupBy(F.year("date_added_dt").alias("year_added")).agg(F.count(F.lit(1)).alias("count")).orderBy("year_added")
+
+
+def season_counts(raw: DataFrame) -> DataFrame:
+    """TV shows per number of seasons (from the duration text), in season order."""
+    shows = clean_titles(raw).where((F.col("type") == "TV Show") & F.col("seasons").isNotNull())
+    return shows.groupBy("seasons").agg(F.count(F.lit(1)).alias("count")).orderBy("seasons")
+
+
 def movie_duration_stats(raw: DataFrame) -> DataFrame:
     """Running time of films (minutes only) per stripped rating, with the interpolated median."""
     films = clean_titles(raw).where((F.col("type") == "Movie") & F.col("duration_minutes").isNotNull())
@@ -349,3 +375,22 @@ MOVIE_DURATION_STATS_SQL = f"""
 SELECT rating, COUNT(*) AS films, AVG(duration_minutes) AS mean_minutes, MIN(duration_minutes) AS min_minutes,
        MAX(duration_minutes) AS max_minutes, quantile_cont(CAST(duration_minutes AS DOUBLE), 0.5) AS median_minutes
 FROM ({CLEAN_TITLES_SQL}) WHERE type = 'Movie' AND duration_minutes IS NOT NULL GROUP BY rating"""
+
+TYPE_COUNTS_SQL = f"""
+SELECT type, COUNT(*) AS count FROM ({CLEAN_TITLES_SQL}) WHERE type IS NOT NULL GROUP BY 1 ORDER BY count DESC, type"""
+
+
+def _release_hist_sql() -> str:
+    from bistro.plans.sales import histogram_sql
+    return "WITH " + histogram_sql(f"SELECT CAST(release_year AS DOUBLE) AS x FROM ({CLEAN_TITLES_SQL}) WHERE release_year >= 1980", 30)
+
+
+RELEASE_YEAR_HISTOGRAM_SQL = _release_hist_sql()
+
+TITLES_ADDED_BY_YEAR_SQL = f"""
+SELECT CAST(year(date_added_dt) AS INTEGER) AS year_added, COUNT(*) AS count FROM ({CLEAN_TITLES_SQL})
+WHERE date_added_dt IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+SEASON_COUNTS_SQL = f"""
+SELECT seasons, COUNT(*) AS count FROM ({CLEAN_TITLES_SQL}) WHERE type = 'TV Show' AND seasons IS NOT NULL
+GROUP BY 1 ORDER BY 1"""
