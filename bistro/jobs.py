@@ -310,6 +310,21 @@ def approx_sales_quantiles(spark, data_dir):
     return sales.approx_sales_quantiles(_lines(spark, data_dir))
 
 
+def categorical_top_values(spark, data_dir):
+    """Ten commonest values and distinct counts of the categorical sales columns."""
+    return sales.categorical_top_values(_lines(spark, data_dir))
+
+
+def top_countries_by_sales(spark, data_dir):
+    """The fifteen countries with the largest sales."""
+    return sales.top_countries_by_sales(_lines(spark, data_dir))
+
+
+def annual_sales(spark, data_dir):
+    """Sales per export year."""
+    return sales.annual_sales(_lines(spark, data_dir))
+
+
 def run_sales_analysis(spark, data_dir):
     """Cleaning, exploration and insight stages in sequence."""
     return _run_sales_analysis(spark, data_dir)
@@ -639,6 +654,9 @@ REFERENCE_SQL = {
     "customer_concentration": sales.CUSTOMER_CONCENTRATION_SQL,
     "sales_summary": sales.SALES_SUMMARY_SQL,
     "key_insights": sales.KEY_INSIGHTS_SQL,
+    "categorical_top_values": sales.CATEGORICAL_TOP_VALUES_SQL,
+    "top_countries_by_sales": sales.TOP_COUNTRIES_BY_SALES_SQL,
+    "annual_sales": sales.ANNUAL_SALES_SQL,
     "describe_numeric": sales.DESCRIBE_NUMERIC_SQL,
     "null_profile": sales.NULL_PROFILE_SQL,
     "rule_violations": sales.RULE_VIOLATIONS_SQL,

@@ -14,7 +14,7 @@ from bistro.functions.dates import ORDER_LINE_TS_FORMAT, date_parts, month_name,
 from bistro.functions.numeric import exact_mean, exact_sum, round_half_even
 from bistro.operators import aggregate as A
 from bistro.operators.distributions import box_stats, correlation_matrix, histogram
-from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_rate, null_profile, value_range
+from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_rate, null_profile, top_values, value_range
 from bistro.operators.quality import retention_report, rule_violations
 from bistro.operators.quantiles import quantiles
 from bistro.operators.ranking import ranked_top
@@ -326,6 +326,28 @@ def approx_sales_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFram
     return q.select("p", "value").orderBy("p")
 
 
+CATEGORICAL_COLUMNS = ("STATUS", "PRODUCTLINE", "DEALSIZE", "COUNTRY", "TERRITORY")
+
+
+def categorical_top_values(lines: DataFrame, cols=CATEGORICAL_COLUMNS, k: int = 10) -> DataFrame:
+    """The ``k`` commonest values of each categorical column (ties by value) with the column's number
+    of distinct values."""
+    top = top_values(lines, list(cols), k)
+    unique = cardinality(lines, list(cols)).withColumnRenamed("distinct_count", "unique")
+    return top.join(unique, on="column_name", how="left").select("column_name", "unique", "rank", "value", "count")
+
+
+def top_countries_by_sales(lines: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` countries (text as given) with the largest sales, ties by country."""
+    sums = lines.groupBy("COUNTRY").agg(exact_sum("SALES").alias("total_sales"))
+    return sums.orderBy(F.col("total_sales").desc_nulls_last(), F.col("COUNTRY").asc()).limit(n)
+
+
+def annual_sales(lines: DataFrame) -> DataFrame:
+    """Sales per year of the export's year column, in year order."""
+    return lines.groupBy("YEAR_ID").agg(exact_sum("SALES").alias("total_sales")).orderBy("YEAR_ID")
+
+
 def _two_decimals(c: Column) -> Column:
     return F.round(c, 2).cast("decimal(38,2)").cast("string")
 
@@ -629,3 +651,16 @@ UNION ALL SELECT 'dated', 1, {_LINE_COLUMNS} FROM c WHERE _ts IS NULL
 UNION ALL SELECT 'distinct', n - 1, {_LINE_COLUMNS} FROM u WHERE n > 1
 UNION ALL SELECT 'positive', 1, {_LINE_COLUMNS} FROM u
           WHERE NOT COALESCE(QUANTITYORDERED > 0 AND PRICEEACH > 0 AND SALES > 0, false)"""
+
+CATEGORICAL_TOP_VALUES_SQL = _over_clean("""
+, f AS (""" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, COUNT(*) AS count FROM c WHERE {c} IS NOT NULL GROUP BY 2" for c in CATEGORICAL_COLUMNS) + """),
+u AS (""" + "\nUNION ALL ".join(f"SELECT '{c}' AS column_name, COUNT(DISTINCT {c}) AS \"unique\" FROM c" for c in CATEGORICAL_COLUMNS) + """)
+SELECT column_name, "unique", CAST(rank AS INTEGER) AS rank, value, count FROM (
+  SELECT f.*, ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank FROM f) JOIN u USING (column_name)
+WHERE rank <= 10""")
+
+TOP_COUNTRIES_BY_SALES_SQL = _over_clean("""
+SELECT COUNTRY, SUM(SALES) AS total_sales FROM c GROUP BY 1 ORDER BY total_sales DESC, COUNTRY LIMIT 15""")
+
+ANNUAL_SALES_SQL = _over_clean("SELECT YEAR_ID, SUM(SALES) AS total_sales FROM c GROUP BY 1 ORDER BY 1")
