@@ -604,6 +604,21 @@ def cabin_flag(spark, data_dir):
     return passengers.cabin_flag_job(spark, data_dir)
 
 
+def family_size_outcomes(spark, data_dir):
+    """Training passengers per family size and outcome."""
+    return passengers.family_size_outcomes(_manifest(spark, data_dir))
+
+
+def passenger_correlations(spark, data_dir):
+    """Correlations of outcome, family and fare measures on training passengers."""
+    return passengers.passenger_correlations(_manifest(spark, data_dir))
+
+
+def outcome_survivors_by_class(spark, data_dir):
+    """Survivors per class among test passengers with a published outcome."""
+    return passengers.outcome_survivors_by_class(_manifest(spark, data_dir), passengers.load_outcomes(spark, data_dir))
+
+
 def validate_outcomes(spark, data_dir):
     """Key and domain check of the outcome file."""
     return passengers.validate_outcomes(passengers.load_outcomes(spark, data_dir))
@@ -729,6 +744,9 @@ REFERENCE_SQL = {
     "attach_outcomes": passengers.ATTACH_OUTCOMES_SQL,
     "cabin_flag": passengers.CABIN_FLAG_SQL,
     "validate_outcomes": passengers.VALIDATE_OUTCOMES_SQL,
+    "family_size_outcomes": passengers.FAMILY_SIZE_OUTCOMES_SQL,
+    "passenger_correlations": passengers.PASSENGER_CORRELATIONS_SQL,
+    "outcome_survivors_by_class": passengers.OUTCOME_SURVIVORS_BY_CLASS_SQL,
     "branch_activity": activity.BRANCH_ACTIVITY_SQL,
     "branch_audit": activity.BRANCH_AUDIT_SQL,
     "pull_request_counts": activity.PULL_REQUEST_COUNTS_SQL,

@@ -217,6 +217,37 @@ def cabin_flag_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return rate
 
 
+PASSENGER_MEASURES = ("Survived", "SibSp", "Parch", "FamilySize", "Age", "Fare")
+
+
+def with_family_size(manifest: DataFrame) -> DataFrame:
+    """Adds FamilySize = SibSp + Parch + 1."""
+    return manifest.withColumn("FamilySize", (F.col("SibSp") + F.col("Parch") + 1).cast("int"))
+
+
+def family_size_outcomes(manifest: DataFrame) -> DataFrame:
+    """Training passengers per (family size, outcome), the data behind the family-size count plot."""
+    train = with_family_size(manifest.where((F.col("Split") == "train") & F.col("Survived").isNotNull()))
+    return A.cross_counts(train, "FamilySize", "Survived")
+
+
+def passenger_correlations(manifest: DataFrame) -> DataFrame:
+    """Pearson correlation of outcome, family and fare measures on the training passengers."""
+    from bistro.operators.distributions import correlation_matrix
+    train = with_family_size(manifest.where(F.col("Split") == "train"))
+    return correlation_matrix(train, PASSENGER_MEASURES)
+
+
+def outcome_survivors_by_class(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Survivors per class among test passengers matched to the published outcomes (inner join; the
+    manifest's own empty outcome column is suffixed away)."""
+    from bistro.operators.joins import inner_join
+    test = manifest.where(F.col("Split") == "test")
+    merged = inner_join(test, outcomes, ["PassengerId"], suffixes=("_manifest", ""))
+    return merged.groupBy("Pclass").agg(F.sum("Survived").cast("long").alias("survivors"),
+                                        F.count(F.lit(1)).alias("passengers")).orderBy("Pclass")
+
+
 def validate_outcomes(outcomes: DataFrame) -> DataFrame:
     """Is PassengerId a unique key, and does the outcome hold only 0 and 1?"""
     uniq = check_unique(outcomes, ["PassengerId"]).first()
@@ -360,3 +391,26 @@ SELECT n AS row_count, n - d AS duplicate_ids, n - d = 0 AND nulls = 0 AS id_uni
 FROM (SELECT COUNT(*) AS n, COUNT(DISTINCT PassengerId) + MAX(CASE WHEN PassengerId IS NULL THEN 1 ELSE 0 END) AS d,
              COUNT(*) FILTER (WHERE PassengerId IS NULL) AS nulls,
              COUNT(*) FILTER (WHERE Survived IS NULL OR Survived NOT IN (0, 1)) AS bad FROM voyage_outcomes)"""
+
+FAMILY_SIZE_OUTCOMES_SQL = """
+SELECT CAST(SibSp + Parch + 1 AS INTEGER) AS FamilySize, Survived, COUNT(*) AS count FROM voyagers
+WHERE Split = 'train' AND Survived IS NOT NULL GROUP BY 1, 2"""
+
+
+def _passenger_corr_sql() -> str:
+    parts = []
+    src = "(SELECT *, CAST(SibSp + Parch + 1 AS INTEGER) AS FamilySize FROM voyagers WHERE Split = 'train')"
+    for a in PASSENGER_MEASURES:
+        for b in PASSENGER_MEASURES:
+            ok = f"regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0"
+            r = "1.0" if a == b else (f"greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / "
+                                      f"sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))))")
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN {ok} THEN {r} END AS r FROM {src}")
+    return "\nUNION ALL ".join(parts)
+
+
+PASSENGER_CORRELATIONS_SQL = _passenger_corr_sql()
+
+OUTCOME_SURVIVORS_BY_CLASS_SQL = """
+SELECT Pclass, CAST(SUM(o.Survived) AS BIGINT) AS survivors, COUNT(*) AS passengers
+FROM voyagers v JOIN voyage_outcomes o ON o.PassengerId = v.PassengerId WHERE Split = 'test' GROUP BY 1 ORDER BY 1"""
