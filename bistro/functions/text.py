@@ -18,6 +18,8 @@ _EDGE_WHITESPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
 # A plain decimal number: optional sign, digits, optionally a point followed by digits.
 PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+# The same, allowing surrounding white space of any kind (a test equal to stripping first).
+PADDED_PLAIN_NUMBER = rf"\A{WHITESPACE_CLASS}*[+-]?[0-9]+(\.[0-9]+)?{WHITESPACE_CLASS}*\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 # Texts that stand for a missing value once stripped and lower-cased.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bistro.functions.text import PLAIN_NUMBER, strip, strip_lower
+from bistro.functions.text import PADDED_PLAIN_NUMBER, strip_lower
 from bistro.operators.columns import columns_of_kind
 from bistro.operators.quantiles import quantile_table, quantiles_with
 from bistro.operators.ranking import top_per_group
@@ -159,8 +159,7 @@ def numeric_like_columns(df: DataFrame, threshold: float = 0.7, cols: Sequence[s
     cols = list(cols) if cols is not None else columns_of_kind(df, "text")
 
     def parses(c):
-        t = strip(F.translate(_c(c), ",", "."))
-        return F.coalesce(t.rlike(PLAIN_NUMBER), F.lit(False))
+        return F.coalesce(F.translate(_c(c), ",", ".").rlike(PADDED_PLAIN_NUMBER), F.lit(False))
     agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(parses(c)).alias(f"_p{i}") for i, c in enumerate(cols)])
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_p{i}").alias("_ok")) for i, c in enumerate(cols)]
     out = agg.select("_rows", F.inline(F.array(*rows)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bistro.functions.dates import CATALOGUE_DATE_FORMAT, parse_date
-from bistro.functions.text import duration_parts, fold_key, is_null_like, split_list, strip, strip_lower
+from bistro.functions.text import duration_parts, is_null_like, split_list, strip, strip_lower
 from bistro.operators.distributions import histogram
 from bistro.operators.profile import cardinality, rare_values, top_values
 from bistro.operators.quality import casing_report, commonest_values, logical_duplicates, top_duplicate_keys
