@@ -1,0 +1 @@
+"""Column expressions: text, dates and numbers."""

@@ -1,0 +1 @@
+"""The jobs of each data set, built from the operators."""

@@ -1,0 +1 @@
+"""Reading landed files, writing curated ones, and catalog DDL."""
