@@ -80,3 +80,25 @@ def test_sample_is_repeatable_and_partition_independent(spark, sf001):
     c = {r.show_id for r in sample_rows(titles, 100, "show_id", 7).collect()}
     assert a == b and len(a) == 100 and a != c
     assert sample_rows(titles, 10_000, "show_id").count() == titles.count()
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_random_groups_match_numpy_on_both_paths(spark, seed):
+    rng = np.random.default_rng(100 + seed)
+    sizes = {"one": 1, "two": 2, "ties": int(rng.integers(50, 400)), "wide": int(rng.integers(300, 3000))}
+    frames = []
+    for g, n in sizes.items():
+        if g == "ties":
+            x = rng.integers(-3, 3, n).astype(float)
+        else:
+            x = np.round(rng.normal(0, 100, n), int(rng.integers(0, 3)))
+        frames.append(pd.DataFrame({"g": g, "x": x}))
+    pdf = pd.concat(frames, ignore_index=True)
+    sdf = spark.createDataFrame(pdf).repartition(int(rng.integers(1, 7)))
+    probs = sorted({0.0, 1.0, *np.round(rng.random(3), 3).tolist()})
+    for kwargs in ({}, {"exact_limit": 0, "accuracy": int(rng.choice([20, 100, 1000]))}):
+        got = quantiles(sdf, ["x"], probs, by=["g"], **kwargs).toPandas()
+        assert len(got) == len(sizes) * len(probs)
+        for _, r in got.iterrows():
+            expected = pdf.loc[pdf.g == r.g, "x"].quantile(r.p)
+            assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-9), (seed, kwargs, r.g, r.p)
