@@ -6,6 +6,8 @@ per split where a job says so (own statistics) or from the training rows only (m
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from bistro.operators.ranking import ranked_top
 from bistro.session import scratch_path, table_path
 from bistro.sources.files import read_parquet
 
+log = logging.getLogger(__name__)
+
 # Integer codes of the model input.
 SEX_CODES = {"male": 0, "female": 1}
 PORT_CODES = {"S": 0, "C": 1, "Q": 2}
@@ -70,6 +74,7 @@ def impute_passengers_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     cleaned.write.mode("overwrite").partitionBy("Split").parquet(target)
     out = read_parquet(spark, target, cleaned.schema).select(*IMPUTED_ORDER)
     out.nulls_left = nulls_left(out)
+    log.info("nulls left after imputation: %s", {c: n for c, n in out.nulls_left.items() if n})
     return out
 
 
