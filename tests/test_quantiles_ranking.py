@@ -102,3 +102,14 @@ def test_random_groups_match_numpy_on_both_paths(spark, seed):
         for _, r in got.iterrows():
             expected = pdf.loc[pdf.g == r.g, "x"].quantile(r.p)
             assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-9), (seed, kwargs, r.g, r.p)
+
+
+def test_all_quantile_paths_agree_on_sales_lines(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    cols = ["QUANTITYORDERED", "PRICEEACH", "SALES", "MSRP"]
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    exact = {(r.column_name, r.p): r.value for r in quantiles(raw, cols, probs).collect()}
+    bracketed = {(r.column_name, r.p): r.value for r in quantiles(raw, cols, probs, exact_limit=0, accuracy=1000).collect()}
+    narrowed = {(r.column_name, r.p): r.value
+                for r in quantiles(raw, cols, probs, exact_limit=0, accuracy=300, max_bracket=50).collect()}
+    assert exact == bracketed == narrowed and len(exact) == len(cols) * len(probs)
