@@ -27,6 +27,7 @@ def available() -> dict[str, str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs the job and prints or writes its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m bistro", description="Run a bistro job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")

@@ -60,6 +60,7 @@ def branch_firsts(flat: DataFrame) -> DataFrame:
 
 
 def branch_activity(branches: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per branch: head commit author and date, oldest listed commit, distinct commits listed."""
     flat = flatten_commits(commits)
     heads = head_commits(flat, branches)
     b = branches.select(F.col("name").alias("branch"), F.col("commit.sha").alias("sha"))
@@ -82,6 +83,7 @@ def branch_audit(branches: DataFrame, commits: DataFrame, pulls: DataFrame, base
 
 
 def branch_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch activity of the landed listings in ``data_dir``."""
     branches, commits, _ = load_activity(spark, data_dir)
     return branch_activity(branches, commits)
 
@@ -95,6 +97,7 @@ def branch_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def pull_request_counts(pulls: DataFrame) -> DataFrame:
+    """Pull requests per target branch: total, merged, closed without merging, open."""
     merged = F.col("merged_at").isNotNull()
     return pulls.groupBy(F.col("base.ref").alias("base_ref")).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(merged).alias("merged"),

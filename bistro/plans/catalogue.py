@@ -36,6 +36,7 @@ CLEAN_ORDER = ("show_id", "type", "title", "director", "cast", "country", "date_
 
 
 def load_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed catalogue table of ``data_dir``."""
     return read_parquet(spark, table_path(data_dir, "titles"))
 
 
@@ -45,6 +46,7 @@ def added_date(c: str | Column) -> Column:
 
 
 def canonical_type(c: str | Column) -> Column:
+    """Stripped type, with 'movie' and 'tv show' (any case) spelled canonically."""
     m = F.create_map(*[x for k, v in TYPE_CANONICAL.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(F.try_element_at(m, strip_lower(c)), strip(c))
 
@@ -143,31 +145,38 @@ def title_keys(raw: DataFrame) -> DataFrame:
 
 
 def logical_duplicate_titles(raw: DataFrame) -> DataFrame:
+    """Every title whose folded key is shared by another row."""
     return logical_duplicates(title_keys(raw), "title_key").select("show_id", "title", "title_key")
 
 
 def top_duplicate_titles(raw: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most repeated folded title keys."""
     return top_duplicate_keys(title_keys(raw), "title_key", k)
 
 
 def unparseable_dates(raw: DataFrame) -> DataFrame:
+    """Titles whose date added is present but does not read."""
     return raw.where(F.col("date_added").isNotNull() & added_date("date_added").isNull()).select("show_id", "date_added")
 
 
 def bad_date_values(raw: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` commonest unreadable date-added texts with their counts."""
     return commonest_values(unparseable_dates(raw), "date_added", k)
 
 
 def duration_issues(raw: DataFrame) -> DataFrame:
+    """Titles whose duration gives neither minutes nor seasons (null included)."""
     minutes, seasons = duration_parts("duration")
     return raw.where(minutes.isNull() & seasons.isNull()).select("show_id", "duration")
 
 
 def type_rating_casing(raw: DataFrame) -> DataFrame:
+    """Top raw against top normalised values of type and rating."""
     return casing_report(raw, ["type", "rating"], 10)
 
 
 def rating_counts(raw: DataFrame) -> DataFrame:
+    """Rows per rating as given, commonest first."""
     counts = raw.where(F.col("rating").isNotNull()).groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("count").desc(), F.col("rating").asc())
 
@@ -194,14 +203,17 @@ def _top_items(raw: DataFrame, col: str, name: str, k: int) -> DataFrame:
 
 
 def top_genres(raw: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` commonest genres over all list items."""
     return _top_items(raw, "listed_in", "genre", k)
 
 
 def top_title_countries(raw: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` countries most often named in production-country lists."""
     return _top_items(raw, "country", "country", k)
 
 
 def titles_added_per_year(raw: DataFrame) -> DataFrame:
+    """Titles per year added and canonical type."""
     cleaned = clean_titles(raw).where(F.col("date_added_dt").isNotNull())
     return cleaned.groupBy(F.year("date_added_dt").alias("year_added"), "type").agg(F.count(F.lit(1)).alias("count"))
 
@@ -243,19 +255,23 @@ def movie_duration_stats(raw: DataFrame) -> DataFrame:
 
 
 def catalogue_cardinality(raw: DataFrame) -> DataFrame:
+    """Exact distinct non-null values of every catalogue column."""
     return cardinality(raw)
 
 
 def catalogue_top_values(raw: DataFrame) -> DataFrame:
+    """The ten commonest raw values of the categorical catalogue columns."""
     return top_values(raw, list(TOP_VALUE_COLUMNS), 10)
 
 
 def catalogue_rare_values(raw: DataFrame) -> DataFrame:
+    """The three rarest values of the first five text columns."""
     text = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"][:5]
     return rare_values(raw, text, 3)
 
 
 def sample_titles(raw: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
+    """A repeatable sample of ``n`` titles for manual review."""
     return sample_rows(raw, n, "show_id", seed)
 
 

@@ -122,6 +122,7 @@ def segment_of(r, f, m):
 
 
 def rfm_segments(scores: DataFrame) -> DataFrame:
+    """Adds the named segment from the three scores."""
     return scores.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
 
 
@@ -135,6 +136,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 
 
 def standardize_rfm(metrics: DataFrame) -> DataFrame:
+    """Population z-scores of recency, frequency and monetary value per customer."""
     z = standardize(metrics, ["recency", "frequency", "monetary"])
     return z.select("CUSTOMERNAME", *RFM_FEATURES)
 
@@ -164,6 +166,7 @@ def cluster_profile(labels: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM metrics of the cleaned sales lines of ``data_dir``."""
     return rfm_metrics(cleaned_lines(spark, data_dir))
 
 

@@ -41,6 +41,7 @@ RAW_TABLE = "orders_raw"
 
 
 def load_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed marketplace table of ``data_dir``."""
     return read_parquet(spark, table_path(data_dir, "market_orders"))
 
 
@@ -91,6 +92,7 @@ def register_orders_table(spark: SparkSession, location: str, name: str = ORDERS
 
 
 def register_orders_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curates the marketplace export, then declares it as a catalog table."""
     curated = curate_market_orders_job(spark, data_dir)
     return register_orders_table(spark, curated.location)
 
@@ -109,6 +111,7 @@ def parse_market_amounts(raw: DataFrame) -> DataFrame:
 
 
 def market_numeric_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text columns of the marketplace table that mostly read as numbers."""
     return numeric_like_columns(load_market_orders(spark, data_dir))
 
 
@@ -189,6 +192,7 @@ def recurate_late_partitions(spark: SparkSession, raw: DataFrame, target: str, r
 
 def recurate_late_partitions_job(spark: SparkSession, data_dir: str, batches: int = 4, out_dir: str | None = None
                                  ) -> DataFrame:
+    """The incremental curation over the landed table in ``batches`` arrival batches."""
     raw = load_market_orders(spark, data_dir)
     target = out_dir or scratch_path(spark, "orders-incremental")
     return recurate_late_partitions(spark, raw, target, index_batches(raw, batches))

@@ -35,10 +35,12 @@ IMPUTED_ORDER = ("PassengerId", "Split", "Survived", "Pclass", "Name", "Sex", "A
 
 
 def load_voyagers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed passenger manifest of ``data_dir``."""
     return read_parquet(spark, table_path(data_dir, "voyagers"))
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed outcome file of ``data_dir``."""
     return read_parquet(spark, table_path(data_dir, "voyage_outcomes"))
 
 
@@ -62,6 +64,7 @@ def impute_passengers(manifest: DataFrame) -> DataFrame:
 
 
 def nulls_left(df: DataFrame) -> dict[str, int]:
+    """Null count per column, one aggregate."""
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]).first()
     return row.asDict()
 
@@ -120,18 +123,22 @@ def encode_passengers_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def manifest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and per-column types and counts of the manifest."""
     return table_overview(load_voyagers(spark, data_dir))
 
 
 def manifest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every manifest column."""
     return describe_all(load_voyagers(spark, data_dir))
 
 
 def fare_outliers(manifest: DataFrame) -> DataFrame:
+    """Passengers outside the 1.5 IQR fare fences, with the fences."""
     return iqr_outliers(manifest, "Fare").select("PassengerId", "Fare", "lower", "upper")
 
 
 def sparse_columns(manifest: DataFrame) -> DataFrame:
+    """Keep/drop decision per manifest column (at most half missing is kept)."""
     return sparse_column_decisions(manifest, 0.5)
 
 
@@ -146,15 +153,18 @@ def sparse_columns_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def class_share_by_sex(manifest: DataFrame) -> DataFrame:
+    """Count and share of each class within each sex."""
     shares = A.value_shares(manifest, "Pclass", ["Sex"])
     return shares.select("Sex", "Pclass", "count", "share")
 
 
 def outcome_by_class_counts(manifest: DataFrame) -> DataFrame:
+    """Training passengers per class and outcome."""
     return A.cross_counts(manifest.where(F.col("Split") == "train"), "Pclass", "Survived")
 
 
 def survival_rate(manifest: DataFrame) -> DataFrame:
+    """Training passengers with an outcome and their survival percentage."""
     rate = A.target_rate(manifest.where(F.col("Split") == "train"), "Survived")
     return rate.select("passengers", F.col("rate_pct").alias("survival_pct"))
 
@@ -171,30 +181,36 @@ def survival_rate_by_group(manifest: DataFrame, groups: tuple[str, ...] = ("Sex"
 
 
 def age_histogram_by_outcome(manifest: DataFrame, bins: int = 30) -> DataFrame:
+    """Age histogram of training passengers per outcome on shared edges."""
     train = manifest.where((F.col("Split") == "train") & F.col("Age").isNotNull() & F.col("Survived").isNotNull())
     return grouped_histogram(train, "Age", ["Survived"], bins).select("Survived", "bin", "lower", "upper", "count")
 
 
 def fare_density(manifest: DataFrame) -> DataFrame:
+    """Gaussian kernel density of fares on 200 points, scaled to a 30-bin histogram."""
     return density_curve(manifest, "Fare", 200, 30)
 
 
 def compare_train_test(manifest: DataFrame) -> DataFrame:
+    """Train against test distributions of age, fare, sex, class and port."""
     return compare_distributions(manifest, "Split", ["Age", "Fare"], ["Sex", "Pclass", "Embarked"], 30)
 
 
 def class_counts_fixed_domain(manifest: DataFrame) -> DataFrame:
+    """Passengers per split over classes 1, 2 and 3, zero when absent."""
     counts = manifest.where(F.col("Pclass").isNotNull() & F.col("Split").isNotNull()) \
         .groupBy("Split", "Pclass").agg(F.count(F.lit(1)).alias("count"))
     return complete_categories(counts, "Pclass", CLASS_DOMAIN, by_domain=[(s,) for s in SPLITS], by=["Split"])
 
 
 def fill_age_by_group(manifest: DataFrame) -> DataFrame:
+    """Ages filled with the median of the same class and sex."""
     filled = fill_group_median(manifest, "Age", ["Pclass", "Sex"], out="age_filled", flag="imputed")
     return filled.select("PassengerId", "Pclass", "Sex", "Age", "age_filled", "imputed")
 
 
 def top_fares(manifest: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` highest fares ranked, ties by passenger id."""
     paid = manifest.where(F.col("Fare").isNotNull())
     top = ranked_top(paid, [F.col("Fare").desc(), F.col("PassengerId").asc()], n)
     return top.select(F.col("rank").cast("int"), "PassengerId", "Name", "Pclass", "Fare")
@@ -217,6 +233,7 @@ def cabin_flag(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def cabin_flag_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Has-cabin rate per split and class; the flagged manifest is written aside."""
     rate, flagged = cabin_flag(load_voyagers(spark, data_dir))
     flagged.write.mode("overwrite").parquet(out_dir or scratch_path(spark, "passengers-cabin-flag"))
     return rate

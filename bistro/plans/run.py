@@ -25,6 +25,7 @@ class StageFailed(RuntimeError):
 
 
 def exploration_reports(lines: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The exploration stage: report name to a builder over the cleaned lines."""
     return {
         "productline_summary": lambda: S.productline_summary(lines),
         "monthly_sales_trend": lambda: S.monthly_sales_trend(lines),
@@ -42,6 +43,7 @@ def exploration_reports(lines: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 
 def insight_reports(lines: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The insight stage: report name to a builder over the cleaned lines."""
     def segments():
         return C.rfm_segments(C.rfm_scores(C.rfm_metrics(lines)))
     return {

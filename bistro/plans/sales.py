@@ -29,6 +29,7 @@ QUANTILE_LEVELS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sales-lines table of ``data_dir``."""
     return read_parquet(spark, table_path(data_dir, "order_lines"))
 
 
@@ -139,6 +140,7 @@ def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def dropped_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines each cleaning stage removes from the landed table."""
     return dropped_lines(load_order_lines(spark, data_dir))
 
 
@@ -153,10 +155,12 @@ def cleaning_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw-table profiles -------------------------------------------------------------------------
 
 def describe_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the raw sales lines' numeric columns."""
     return describe_numeric(load_order_lines(spark, data_dir))
 
 
 def null_profile_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts per column of the raw sales lines, worst first."""
     return null_profile(load_order_lines(spark, data_dir))
 
 
@@ -180,6 +184,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after cleaning, retention and nulls left."""
     raw = load_order_lines(spark, data_dir)
     return retention_report(raw, clean_order_lines(raw))
 
@@ -187,48 +192,57 @@ def cleaning_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports over the cleaned lines ---------------------------------------------------------------
 
 def productline_summary(lines: DataFrame) -> DataFrame:
+    """Sales total, mean and line count per product line, largest first."""
     out = lines.groupBy("PRODUCTLINE").agg(exact_sum("SALES").alias("total_sales"), exact_mean("SALES").alias("mean_sales"),
                                            F.count(F.lit(1)).alias("line_count"))
     return out.orderBy(F.col("total_sales").desc(), F.col("PRODUCTLINE").asc())
 
 
 def territory_share(lines: DataFrame) -> DataFrame:
+    """Each territory's sales and percentage of all sales."""
     return A.share_of_total(lines, "TERRITORY", "SALES", name="total_sales", pct="share_pct")
 
 
 def average_order_value(lines: DataFrame) -> DataFrame:
+    """Number of orders and the mean of the order totals."""
     m = A.mean_of_group_sums(lines, "ORDERNUMBER", "SALES")
     return m.select(F.col("groups").alias("orders"), F.col("mean").alias("average_order_value"))
 
 
 def territory_productline_matrix(lines: DataFrame) -> DataFrame:
+    """Sales for every observed territory and product line pair, 0 when empty."""
     return A.long_matrix_sum(lines, "TERRITORY", "PRODUCTLINE", "SALES", name="total_sales")
 
 
 def monthly_sales_trend(lines: DataFrame) -> DataFrame:
+    """Sales and lines per calendar month (first day of the month)."""
     month = F.trunc(F.to_date("ORDERDATE"), "month")
     out = lines.groupBy(month.alias("month")).agg(exact_sum("SALES").alias("total_sales"), F.count(F.lit(1)).alias("line_count"))
     return out.orderBy("month")
 
 
 def quarterly_totals(lines: DataFrame) -> DataFrame:
+    """Sales per year and quarter of the order date."""
     out = lines.groupBy(F.year("ORDERDATE").alias("year"), F.quarter("ORDERDATE").alias("quarter")).agg(
         exact_sum("SALES").alias("total_sales"))
     return out.orderBy("year", "quarter")
 
 
 def month_seasonality(lines: DataFrame) -> DataFrame:
+    """Sales sum, line count and mean per month of the year."""
     out = lines.groupBy(F.month("ORDERDATE").alias("month")).agg(
         exact_sum("SALES").alias("total_sales"), F.count(F.lit(1)).alias("line_count"), exact_mean("SALES").alias("mean_sales"))
     return out.select("month", month_name("month").alias("month_name"), "total_sales", "line_count", "mean_sales").orderBy("month")
 
 
 def weekday_seasonality(lines: DataFrame) -> DataFrame:
+    """Sales per weekday, Monday 0."""
     out = lines.groupBy(F.weekday("ORDERDATE").alias("weekday")).agg(exact_sum("SALES").alias("total_sales"))
     return out.select("weekday", weekday_name("weekday").alias("weekday_name"), "total_sales").orderBy("weekday")
 
 
 def measure_correlations(lines: DataFrame) -> DataFrame:
+    """Pearson correlations of quantity, price, sales, MSRP and revenue per unit."""
     return correlation_matrix(lines, CORRELATED_MEASURES)
 
 
@@ -259,6 +273,7 @@ def outlier_rates(lines: DataFrame) -> DataFrame:
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
+    """Per product: sales, lines, quantity, mean price and sales per line."""
     out = lines.groupBy("PRODUCTCODE", "PRODUCTLINE").agg(
         exact_sum("SALES").alias("total_sales"), F.count(F.lit(1)).alias("line_count"),
         F.sum(F.col("QUANTITYORDERED").cast("long")).alias("total_quantity"), exact_mean("PRICEEACH").alias("mean_price"))
@@ -267,6 +282,7 @@ def product_performance(lines: DataFrame) -> DataFrame:
 
 
 def geo_performance(lines: DataFrame) -> DataFrame:
+    """Sales, orders, customers and sales per customer per country and territory."""
     out = lines.groupBy("COUNTRY", "TERRITORY").agg(
         exact_sum("SALES").alias("total_sales"), F.count_distinct("ORDERNUMBER").alias("orders"),
         F.count_distinct("CUSTOMERNAME").alias("customers"))
@@ -275,6 +291,7 @@ def geo_performance(lines: DataFrame) -> DataFrame:
 
 
 def territory_summary(lines: DataFrame) -> DataFrame:
+    """Sales, customers, product lines and sales per customer per territory."""
     out = lines.groupBy("TERRITORY").agg(
         exact_sum("SALES").alias("total_sales"), F.count_distinct("CUSTOMERNAME").alias("customers"),
         F.count_distinct("PRODUCTLINE").alias("product_lines"))
@@ -283,6 +300,7 @@ def territory_summary(lines: DataFrame) -> DataFrame:
 
 
 def deal_size_summary(lines: DataFrame) -> DataFrame:
+    """Sales sum, mean and count and mean quantity per deal size, half to even."""
     out = lines.groupBy("DEALSIZE").agg(
         exact_sum("SALES").alias("total_sales"), exact_mean("SALES").alias("mean_sales"),
         F.count(F.lit(1)).alias("line_count"), exact_mean("QUANTITYORDERED").alias("mean_quantity"))
@@ -292,6 +310,7 @@ def deal_size_summary(lines: DataFrame) -> DataFrame:
 
 
 def status_summary(lines: DataFrame) -> DataFrame:
+    """Lines, sales sum and mean per order status, half to even."""
     out = lines.groupBy("STATUS").agg(F.count(F.lit(1)).alias("line_count"), exact_sum("SALES").alias("total_sales"),
                                       exact_mean("SALES").alias("mean_sales"))
     return out.select("STATUS", "line_count", round_half_even("total_sales", 2).alias("total_sales"),
@@ -299,11 +318,13 @@ def status_summary(lines: DataFrame) -> DataFrame:
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
+    """Exact sales and distinct orders per customer."""
     return lines.groupBy("CUSTOMERNAME").agg(exact_sum("SALES").alias("total_sales"),
                                              F.count_distinct("ORDERNUMBER").alias("orders"))
 
 
 def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` largest customers by sales, ranked, with their distinct orders."""
     top = ranked_top(customer_totals(lines), [F.col("total_sales").desc(), F.col("CUSTOMERNAME").asc()], n)
     return top.select(F.col("rank").cast("int"), "CUSTOMERNAME", "total_sales", "orders")
 

@@ -61,6 +61,7 @@ def curate_store_sales(raw: DataFrame) -> DataFrame:
 
 
 def curated_schema(raw: DataFrame) -> StructType:
+    """The schema of the curated rows for a given raw table."""
     return curate_store_sales(raw).schema
 
 
@@ -142,10 +143,12 @@ def margin_kpi(curated: DataFrame, by: tuple[str, ...] = ("category",)) -> DataF
 
 
 def margin_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin KPI per category over the curated landed export."""
     return margin_kpi(curate_store_sales(load_store_orders(spark, data_dir)))
 
 
 def margin_kpi_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin KPI per curated year, month and category."""
     kpi = margin_kpi(curate_store_sales(load_store_orders(spark, data_dir)), ("anio", "mes", "category"))
     return kpi.select("anio", "mes", "category", "total_sales", "total_profit", "margen_pct")
 
@@ -213,6 +216,7 @@ def store_measure_correlations(lines: DataFrame) -> DataFrame:
 
 
 def top_subcategories(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` sub-categories with the largest sales, null sub-category left out."""
     sums = raw.where(F.col("sub_category").isNotNull()).groupBy("sub_category").agg(exact_sum("sales").alias("total_sales"))
     return sums.orderBy(F.col("total_sales").desc_nulls_last(), F.col("sub_category").asc()).limit(n)
 
