@@ -44,6 +44,12 @@ def rows_match(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
         return False
     for x, y in zip(a, b):
         for u, v in zip(x, y):
+            if isinstance(u, decimal.Decimal):
+                u = float(u)
+            if isinstance(v, decimal.Decimal):
+                v = float(v)
+            if isinstance(u, dt.datetime) and isinstance(v, dt.datetime):
+                u, v = u.replace(tzinfo=None), v.replace(tzinfo=None)
             if isinstance(u, float) or isinstance(v, float):
                 if u is None or v is None:
                     if u is not v:
@@ -72,8 +78,10 @@ def compare(df, sql: str, data_dir: str) -> list[str]:
         problems.append(f"types {spark_types} != {duck_types}")
     if len(ours) != len(theirs):
         problems.append(f"rows {len(ours)} != {len(theirs)}")
-    a = sorted(([_norm(v) for v in r] for r in ours), key=_key)
-    b = sorted(([_norm(v) for v in r] for r in theirs), key=_key)
+    # Rounded values only order the rows; the comparison uses the values themselves, so a last-bit
+    # difference near a rounding boundary cannot grow into a visible one.
+    a = sorted((list(r) for r in ours), key=lambda row: _key([_norm(v) for v in row]))
+    b = sorted((list(r) for r in theirs), key=lambda row: _key([_norm(v) for v in row]))
     if not problems and not rows_match(a, b):
         diff = [(x, y) for x, y in zip(a, b) if not rows_match([x], [y])][:3]
         problems.append(f"values differ, e.g. {diff}")
