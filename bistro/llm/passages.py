@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 #: Every number below the period is a difference of two members of the cover, modulo the period.
 COVERS = {1: (0,), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 DOCUMENTS_PER_CHUNK = 2000
+HASH_COLUMNS = (("a", np.int64), ("b", np.int32))
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # two odd numbers, for two independent hashes
 
 
@@ -46,12 +47,13 @@ class ChunkWords:
         self.left = np.repeat(lengths, lengths) - self.number
 
     def windows(self, at: np.ndarray, length: int, which: int = 0) -> np.ndarray:
-        """Hashes of the windows that start at the given words: a polynomial in an odd base modulo 2^64."""
+        """Hashes of the windows that start at the given words: a polynomial in an odd base modulo 2^64.
+        Of the second hash only the upper half is used."""
         base = BASES[which]
         terms = self.hashes ^ (self.hashes >> np.uint64(29)) if which else self.hashes
         powers = lambda b: np.cumprod(np.append(np.uint64(1), np.full(max(0, len(terms) - 1), b, np.uint64)))
         sums = np.append(np.uint64(0), np.cumsum(terms * powers(base)[: len(terms)]))
-        return ((sums[at + length] - sums[at]) * powers(pow(base, -1, 2**64))[at]).view(np.int64)
+        return ((sums[at + length] - sums[at]) * powers(pow(base, -1, 2**64))[at]).view(np.int64) >> 32 * which
 
 
 def cover_for(window_words: int) -> tuple[int, tuple[int, ...]]:
@@ -100,7 +102,8 @@ def _once(chunk: pa.ChunkedArray, hashes: np.ndarray) -> pa.Table:
     first = np.flatnonzero(new)
     more = np.diff(np.append(first, len(hashes))) > 1
     home = chunk[0].as_py() if len(chunk) else 0
-    return pa.table({"home": 2 * home + more.astype(np.int64), **{c: hashes[first, k] for k, c in zip(range(hashes.shape[1]), "ab")}})
+    columns = {name: hashes[first, k].astype(kind) for k, (name, kind) in enumerate(HASH_COLUMNS[: hashes.shape[1]])}
+    return pa.table({"home": 2 * home + more.astype(np.int64), **columns})
 
 
 def _repeated(reports: DataFrame, hashes: list[str]) -> DataFrame:
@@ -116,7 +119,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Words are runs of characters other than ASCII white space; ``kept`` has the remaining ones joined
     by single spaces. A null or empty text has no words and keeps an empty text. Equality is decided
-    by 128-bit hashes of the words in order.
+    by 96-bit hashes of the words in order.
     """
     chunks = max(1, -(-docs.count() // DOCUMENTS_PER_CHUNK))
     chunk: Column = F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(chunks))
@@ -144,7 +147,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pa.table({"id": texts["id"], "n_words": pa.array(n_words, pa.int64()), "n_removed": removed, "kept": pa.array(kept, pa.string())})
 
     anchors = _repeated(dealt.applyInArrow(report_anchors, "home bigint, a bigint"), ["a"])
-    passages = dealt.cogroup(anchors.groupBy("chunk")).applyInArrow(report_passages, "home bigint, a bigint, b bigint")
+    passages = dealt.cogroup(anchors.groupBy("chunk")).applyInArrow(report_passages, "home bigint, a bigint, b int")
     passages = _repeated(passages, ["a", "b"])
     id_type = docs.schema[id_col].dataType.simpleString()
     done = dealt.cogroup(passages.groupBy("chunk")).applyInArrow(remove, f"id {id_type}, n_words bigint, n_removed bigint, kept string")
