@@ -24,8 +24,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 NONE = np.int64(2**62)
 LONG = 256  # pretokens of more bytes are merged one at a time
-CACHED_WORDS = 400_000
-BLOCK_CHARS = 1_000_000
+# These bound a worker's memory: pretokens remembered, characters split and symbols merged at once.
+CACHED_WORDS = 200_000
+BLOCK_CHARS = 250_000
+BLOCK_SYMBOLS = 200_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -178,7 +180,7 @@ class BytePairCodec:
         low, width = 0, 2
         while low < LONG:
             chosen = np.flatnonzero((sizes > low) & (sizes <= width))
-            for part in np.array_split(chosen, 1 + len(chosen) * width // 2_000_000):
+            for part in np.array_split(chosen, 1 + len(chosen) * width // BLOCK_SYMBOLS):
                 if not len(part):
                     continue
                 filled = np.arange(width) < sizes[part, None]
@@ -208,10 +210,10 @@ class BytePairCodec:
         tokens = np.append(0, np.cumsum(self.word_ids.lengths[which]))
         return tokens[ends[1:]] - tokens[ends[:-1]], self.word_ids.take(which)
 
-    def encode(self, texts: list[str | None]) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         counts, ids, block, chars = [np.zeros(1, np.int64)], [np.empty(0, np.int32)], [], 0
         for k, text in enumerate(texts):
-            block.append(text or "")
+            block.append(text.as_py() or "")
             chars += len(block[-1])
             if chars >= BLOCK_CHARS or k + 1 == len(texts):
                 for found, to in zip(self.encode_block(block), (counts, ids)):
@@ -229,26 +231,21 @@ class BytePairCodec:
         return pa.array(out, pa.string())
 
 
-@functools.lru_cache(maxsize=2)
-def codec_of(tokenizer_json: str) -> BytePairCodec:
-    return BytePairCodec(tokenizer_json)
-
-
 class ByteLevelBpe:
-    """Column functions for one vocabulary. The driver reads the file and broadcasts its text, whose
-    size the vocabulary fixes."""
+    """Column functions for one vocabulary. The driver reads the file and broadcasts the codec made of
+    it, whose size the vocabulary fixes."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
         with open(tokenizer_file, encoding="utf-8") as file:
-            shared = spark.sparkContext.broadcast(file.read())
+            shared = spark.sparkContext.broadcast(BytePairCodec(file.read()))
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            return codec_of(shared.value).encode(texts.to_pylist())
+            return shared.value.encode(texts)
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            return codec_of(shared.value).decode(ids)
+            return shared.value.decode(ids)
 
         self._encode, self._decode = encode.asNondeterministic(), decode.asNondeterministic()
 
