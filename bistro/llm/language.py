@@ -10,9 +10,6 @@ first in alphabetical order.
 
 from __future__ import annotations
 
-import functools
-import pickle
-
 import numpy as np
 import pyarrow as pa
 import regex
@@ -21,7 +18,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LEAD = b"\n\n"  # stands before every text, so its first bytes have a context
-CLASSES = 160  # commoner bytes have a class each, the rest share one
+CLASSES = 96  # commoner bytes have a class each, the rest share one; the table grows with the third power
 BLOCK_BYTES = 1_000_000
 LETTER = regex.compile(r"\p{L}")
 
@@ -94,11 +91,6 @@ class ContextTrees:
         return self.langs[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
 
-@functools.lru_cache(maxsize=2)
-def trees_from(pickled: bytes) -> ContextTrees:
-    return ContextTrees(*pickle.loads(pickled))
-
-
 def sample_per_language(docs: DataFrame, id_col: str, lang_col: str, expected: int) -> DataFrame:
     """About ``expected`` rows of each language, chosen by a hash of the id; the text isn't read for it."""
     sizes = docs.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("of_lang")).count()
@@ -110,19 +102,19 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     """Learns from about ``documents_per_language`` whole texts of each language in ``docs`` and
     returns a function of a text column giving struct(lang, score).
 
-    The context counts of that bounded sample go to the driver and are broadcast. ``score`` is the
+    The context counts of that bounded sample go to the driver, and the table made of them, of a size
+    that only the number of languages changes, is broadcast. ``score`` is the
     probability of the language given the text if all were equally likely before. A text that is
     null or has no letter is ``und`` with score 0, as is every text when nothing was learned.
     """
     sample = sample_per_language(docs, id_col, lang_col, documents_per_language)
     counts = count_contexts(sample, text_col, lang_col).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
-    model = pickle.dumps((np.array(counts["lang"].to_pylist(), object), counts["gram"].to_numpy(), counts["n"].to_numpy()))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    trees = ContextTrees(np.array(counts["lang"].to_pylist(), object), counts["gram"].to_numpy(), counts["n"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def identify(texts: pa.Array) -> pa.Array:
-        trees = trees_from(shared.value)
-        found = [trees.predict(t.as_buffer().to_pybytes() if t.is_valid else None) for t in texts.cast(pa.binary())]
+        found = [shared.value.predict(t.as_buffer().to_pybytes() if t.is_valid else None) for t in texts.cast(pa.binary())]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
     return identify.asNondeterministic()
