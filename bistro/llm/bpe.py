@@ -247,10 +247,20 @@ class ByteLevelBpe:
         def decode(ids: pa.Array) -> pa.Array:
             return shared.value.decode(ids)
 
-        self._encode, self._decode = encode.asNondeterministic(), decode.asNondeterministic()
+        @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+        def encode_checked(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts)
+            exact = [back.as_py() == (text.as_py() or "") for back, text in zip(shared.value.decode(ids), texts)]
+            return pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+        self._encode, self._decode, self._encode_checked = (f.asNondeterministic() for f in (encode, decode, encode_checked))
 
     def encode(self, text: Column | str) -> Column:
         return self._encode(text)
 
     def decode(self, ids: Column | str) -> Column:
         return self._decode(ids)
+
+    def encode_checked(self, text: Column | str) -> Column:
+        """struct(ids, exact): the ids, and whether they decode to the very text."""
+        return self._encode_checked(text)

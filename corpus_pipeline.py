@@ -49,8 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, lang, source, n_tokens, ids, exact): token ids per document, and whether they decode to
     the very text. A null text has no tokens and counts as empty."""
     bpe = ByteLevelBpe(spark, tokenizer_file())
-    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", bpe.encode("text"))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", (bpe.decode("ids") == F.col("text")).alias("exact"))
+    encoded = docs.select("doc_id", "lang", "source", bpe.encode_checked("text").alias("found"))
+    return encoded.select("doc_id", "lang", "source", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.exact")
 
 
 STAGES = [
