@@ -88,5 +88,6 @@ def weekday_name(weekday_number: str | Column) -> Column:
 
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (floor), not midnights crossed."""
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("int")
+    """Whole 24-hour periods from ``start`` to ``end`` (floor), not midnights crossed, whatever
+    the session's time zone."""
+    return F.date_part(F.lit("DAY"), _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")).cast("int")

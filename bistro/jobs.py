@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bistro.plans import activity, catalogue, customers, landed, market, passengers, sales, store
 from bistro.plans.run import run_sales_analysis as _run_sales_analysis
-from bistro.session import materialised, scratch_path
+from bistro.session import scratch_path
 from bistro.streaming import curation
 
 # Sales e-commerce pipeline ---------------------------------------------------------------------
@@ -58,8 +58,7 @@ def top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialised(spark, f"store_distinct_lines:{data_dir}",
-                        lambda: store.distinct_lines(store.load_store_orders(spark, data_dir)))
+    return store.distinct_lines(store.load_store_orders(spark, data_dir))
 
 
 def store_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +89,8 @@ def store_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly margin KPI kept current by a stream over the landed e-commerce files."""
     kpi_path = scratch_path(spark, "stream-margin")
-    query = curation.stream_margin_monthly(spark, data_dir, kpi_path, scratch_path(spark, "stream-margin-checkpoint"),
-                                           glob="store_orders.parquet")
+    query = curation.stream_margin_monthly(spark, curation.landed_files(data_dir, "store_orders"), kpi_path,
+                                           scratch_path(spark, "stream-margin-checkpoint"))
     query.awaitTermination()
     return curation.read_margin_monthly(spark, kpi_path)
 
@@ -122,8 +121,8 @@ def recurate_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_curate_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketplace curation as a checkpointed stream over the landed files."""
     target = scratch_path(spark, "stream-orders")
-    query = curation.stream_curate_market_orders(spark, data_dir, target, scratch_path(spark, "stream-orders-checkpoint"),
-                                                 glob="market_orders.parquet")
+    query = curation.stream_curate_market_orders(spark, curation.landed_files(data_dir, "market_orders"), target,
+                                                 scratch_path(spark, "stream-orders-checkpoint"))
     query.awaitTermination()
     return curation.read_stream_target(spark, target)
 

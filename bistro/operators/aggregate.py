@@ -107,26 +107,24 @@ def mean_of_group_sums(df: DataFrame, key: str, col: str) -> DataFrame:
 
 def pivot_sum(df: DataFrame, index: str, columns: str, col: str, values: Sequence | None = None) -> DataFrame:
     """Wide sum matrix, empty cells 0; pivot values are discovered with one small distinct query
-    when not given."""
+    when not given, and nulls form no column."""
     vals = list(values) if values is not None else [r[0] for r in df.select(columns).distinct().orderBy(columns).collect()]
-    wide = df.groupBy(index).pivot(columns, vals).agg(exact_sum(col))
-    return wide.na.fill(0.0, subset=[str(v) for v in vals])
+    vals = [v for v in vals if v is not None]
+    wide = df.groupBy(index).pivot(columns, vals).agg(exact_sum(col)).toDF(index, *map(str, vals))
+    return wide.na.fill(0.0, subset=[f"`{v}`" for v in vals])
 
 
 def long_matrix_sum(df: DataFrame, row: str, column: str, col: str, name: str = "total") -> DataFrame:
     """Sum for every pair of an observed ``row`` value and an observed ``column`` value, 0 for empty
     cells, in long form.
 
-    Built as a pivot (one column per distinct ``column`` value, discovered with one small distinct
-    query) and unpivoted back, so the grid is rows x columns of observed values; null values
-    form no row or column.
+    The grid is the result itself: every row value beside every column value, with the grouped sums
+    joined to it. Null values form no row or column.
     """
     base = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    vals = [r[0] for r in base.select(column).distinct().orderBy(column).collect()]
-    names = [str(v) for v in vals]
-    wide = base.groupBy(row).pivot(column, vals).agg(exact_sum(col)).na.fill(0.0, subset=names)
-    long = wide.unpivot([row], [F.col(f"`{n}`") for n in names], column, name)
-    return long.withColumn(column, F.col(column).cast(df.schema[column].dataType))
+    grid = base.select(row).distinct().crossJoin(base.select(column).distinct())
+    sums = base.groupBy(row, column).agg(exact_sum(col).alias(name))
+    return grid.join(sums, [row, column], "left").na.fill(0.0, subset=[name])
 
 
 def period_sums(df: DataFrame, keys: dict[str, Column], measures: dict[str, Column]) -> DataFrame:

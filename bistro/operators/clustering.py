@@ -47,11 +47,12 @@ def _means(df: DataFrame, cols: Sequence[str], label: str) -> dict[int, list[flo
     return {r[label]: [r[c] for c in cols] for r in rows}
 
 
-def lloyd_fixed_point(df: DataFrame, cols: Sequence[str], centres: list[list[float]], max_steps: int = 100,
+def lloyd_fixed_point(df: DataFrame, cols: Sequence[str], centres: list[list[float]], max_steps: int = 10_000,
                       label: str = "cluster") -> tuple[DataFrame, list[list[float]]]:
     """Alternates assignment and mean updates until no row changes cluster.
 
-    An empty cluster keeps its previous centre. Returns the labelled rows and the member means.
+    An empty cluster keeps its previous centre. Returns the labelled rows and the member means. Labels
+    that are still moving after ``max_steps`` raise an error and are never returned.
     """
     current = [list(c) for c in centres]
     for _ in range(max_steps):
@@ -62,7 +63,7 @@ def lloyd_fixed_point(df: DataFrame, cols: Sequence[str], centres: list[list[flo
         current = updated
         if changed == 0:
             return labelled, current
-    return df.withColumn(label, nearest(cols, current)), current
+    raise RuntimeError(f"clusters still changed after {max_steps} steps")
 
 
 def kmeans_segments(df: DataFrame, cols: Sequence[str], k: int = 4, seed: int = 42, n_init: int = 10,

@@ -27,12 +27,6 @@ def head(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None)
     return (df.orderBy(*_order(order_by)) if order_by else df).limit(n)
 
 
-def bounded_preview(df: DataFrame, order_by: Sequence[str | Column], limit: int = 5000, n: int = 200) -> DataFrame:
-    """The whole table when it has at most ``limit`` rows, else its first ``n`` rows."""
-    small = df.limit(limit + 1).count() <= limit
-    return df.orderBy(*_order(order_by)) if small else head(df, n, order_by)
-
-
 def rank_first(df: DataFrame, order_by: Sequence[str | Column], rank_col: str = "rank",
                partitions: int | None = None) -> DataFrame:
     """Ranks rows 1..n in ``order_by`` order, which must be a total order (end with a unique key).
@@ -83,6 +77,8 @@ def bin_by_edges(value: str | Column, edges: Sequence[str | Column]) -> Column:
 def quantile_bucket(df: DataFrame, col: str, q: int = 4, out: str | None = None) -> DataFrame:
     """Bins ``col`` at its interpolated quantiles (not ``ntile``: equal values share a bin)."""
     edges = quantile_edges(df, col, q).first()
+    if edges is None:  # no value at all
+        return df.withColumn(out or f"{col}_bin", F.lit(None).cast("int"))
     cols = [F.lit(edges[f"e{i}"]) for i in range(1, q)]
     return df.withColumn(out or f"{col}_bin", bin_by_edges(col, cols))
 

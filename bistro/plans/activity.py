@@ -18,7 +18,6 @@ COMMIT_SCHEMA = "sha string, branch string, commit struct<author: struct<name: s
 PULL_SCHEMA = ("url string, number bigint, head struct<ref: string>, base struct<ref: string>, state string, "
                "created_at timestamp_ntz, merged_at timestamp_ntz, additions bigint, deletions bigint, changed_files bigint")
 MAIN_BRANCH = "main"
-_NEVER = 9_223_372_036_854_775_807
 
 
 def load_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -28,10 +27,6 @@ def load_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
             read_landed(spark, table_path(data_dir, "pull_requests"), PULL_SCHEMA))
 
 
-def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def flatten_commits(commits: DataFrame) -> DataFrame:
     """Commit rows with the nested author name and date lifted to columns."""
     return commits.select("sha", "branch", F.col("commit.author.name").alias("author"),
@@ -46,14 +41,15 @@ def head_commits(flat: DataFrame, branches: DataFrame) -> DataFrame:
     """
     heads = branches.select(F.col("commit.sha").alias("sha")).distinct()
     listed = flat.join(heads, on="sha", how="left_semi")
-    rank = F.struct(F.coalesce(-_micros(F.col("date")), F.lit(_NEVER)).alias("d"), F.col("author").alias("a"))
+    before_epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("date")
+    rank = F.struct(F.col("date").isNull().alias("n"), before_epoch.alias("d"), F.col("author").alias("a"))
     return listed.groupBy("sha").agg(F.min_by(F.struct("author", "date"), rank).alias("_h")) \
         .select("sha", F.col("_h.author").alias("last_author"), F.col("_h.date").alias("last_date"))
 
 
 def branch_firsts(flat: DataFrame) -> DataFrame:
     """Per branch: the earliest listed commit (ties by smallest sha) and the distinct commits listed."""
-    rank = F.struct(F.coalesce(_micros(F.col("date")), F.lit(_NEVER)).alias("d"), F.col("sha").alias("s"))
+    rank = F.struct(F.col("date").isNull().alias("n"), F.col("date").alias("d"), F.col("sha").alias("s"))
     return flat.groupBy("branch").agg(
         F.min_by(F.struct("author", "date"), rank).alias("_f"), F.count_distinct("sha").alias("commit_count")) \
         .select("branch", F.col("_f.author").alias("first_author"), F.col("_f.date").alias("first_date"), "commit_count")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from bistro.functions.dates import MARKET_DATE_FORMATS, parse_date, partition_keys
 from bistro.functions.text import parse_plain_number
-from bistro.operators.columns import normalize_column_names, rename_columns
+from bistro.operators.columns import rename_columns
 from bistro.operators.profile import numeric_like_columns
 from bistro.session import scratch_path, table_path
 from bistro.sources import catalog
-from bistro.sources.files import read_csv, read_parquet, write_parquet, write_partitioned
+from bistro.sources.files import read_csv_as, read_parquet, write_parquet, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,13 @@ CURATED_ORDER = (
     "amount", "ship_city", "ship_state", "ship_postal_code", "ship_country", "promotion_ids", "is_b2b", "fulfilled_by",
     "amount_numeric", "anio", "mes",
 )
+# Columns of the raw export as landed, declared so that no reader guesses types from values.
+MARKET_RAW_SCHEMA = (
+    "index bigint, order_id string, date string, status string, fulfilment string, sales_channel string, "
+    "ship_service_level string, style string, sku string, category string, size string, asin string, "
+    "courier_status string, qty int, currency string, amount string, ship_city string, ship_state string, "
+    "ship_postal_code double, ship_country string, promotion_ids string, b2b boolean, fulfilled_by string"
+)
 ORDERS_TABLE = "orders_curated"
 RAW_TABLE = "orders_raw"
 
@@ -48,7 +55,7 @@ def load_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_market_csv(spark: SparkSession, path: str) -> DataFrame:
     """A raw marketplace CSV export; headers such as 'Order ID' or 'ship-city' are normalised to
     the landed names (order_id, ship_city) before curation."""
-    return normalize_column_names(read_csv(spark, path))
+    return read_csv_as(spark, path, MARKET_RAW_SCHEMA)
 
 
 def curate_market_orders(raw: DataFrame) -> DataFrame:

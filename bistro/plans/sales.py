@@ -18,7 +18,7 @@ from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_
 from bistro.operators.quality import retention_report, rule_violations
 from bistro.operators.quantiles import quantiles
 from bistro.operators.ranking import ranked_top
-from bistro.session import cut_lineage, materialised, remember, scratch_path, table_path
+from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_parquet, write_parquet
 
 CRITICAL_COLUMNS = ("ORDERNUMBER", "SALES", "ORDERDATE", "CUSTOMERNAME")
@@ -33,6 +33,10 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "order_lines"))
 
 
+# Lines that are equal in these are copies of one line.
+LINE_KEY = ("ORDERNUMBER", "ORDERLINENUMBER")
+
+
 def _order_ts(df: DataFrame) -> Column:
     if df.schema["ORDERDATE"].dataType.simpleString().startswith("timestamp"):
         return F.col("ORDERDATE").cast("timestamp_ntz")
@@ -63,7 +67,7 @@ def clean_order_lines(raw: DataFrame, stages: dict[str, Observation] | None = No
     df = mark(df.na.drop(subset=list(CRITICAL_COLUMNS)), "complete")
     df = df.withColumn("ORDERDATE", _order_ts(df)).where(F.col("ORDERDATE").isNotNull())
     df = mark(df, "dated")
-    df = mark(df.dropDuplicates(), "distinct")
+    df = mark(df.dropDuplicates(list(LINE_KEY)), "distinct")
     positive = F.lit(True)
     for c in POSITIVE_COLUMNS:
         positive = positive & (F.col(c) > 0)
@@ -115,12 +119,8 @@ def stage_report(stages: dict[str, Observation]) -> list[tuple[str, int, int]]:
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned lines of a landed folder, cleaned and written once per application.
-
-    Cleaning ends in a shuffle of whole rows to drop repeats; the reports over the cleaned lines
-    read the written table (only the columns each needs) instead of repeating it.
-    """
-    return materialised(spark, f"clean_order_lines:{data_dir}", lambda: clean_order_lines(load_order_lines(spark, data_dir)))
+    """The cleaned lines of a landed folder. A report reads only the columns it uses."""
+    return clean_order_lines(load_order_lines(spark, data_dir))
 
 
 def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,7 +133,6 @@ def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     cleaned = clean_order_lines(load_order_lines(spark, data_dir), stages)
     target = out_dir or scratch_path(spark, "clean-order-lines")
     write_parquet(cleaned, target)
-    remember(spark, f"clean_order_lines:{data_dir}", target)
     out = read_parquet(spark, target)
     out.stage_report = stage_report(stages)
     return out

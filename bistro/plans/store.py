@@ -19,7 +19,7 @@ from bistro.operators.distributions import correlation_matrix
 from bistro.operators.columns import normalize_column_names
 from bistro.session import scratch_path, table_path
 from bistro.sources import catalog
-from bistro.sources.files import read_csv, read_parquet, write_csv, write_parquet, write_partitioned
+from bistro.sources.files import read_csv, read_csv_as, read_parquet, write_csv, write_parquet, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,13 @@ CURATED_TABLE_COLUMNS = (
     ("product_name", "string"), ("sales", "double"), ("quantity", "int"), ("discount", "double"),
     ("profit", "double"), ("margen", "double"),
 )
+# Columns of the raw export as landed, declared so that no reader guesses types from values.
+STORE_RAW_SCHEMA = (
+    "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, customer_id string, "
+    "customer_name string, segment string, country string, city string, state string, postal_code string, "
+    "region string, product_id string, category string, sub_category string, product_name string, sales double, "
+    "quantity int, discount double, profit double"
+)
 ANALYTICS_DB = "analytics_db"
 SALES_TABLE = "sales_curated"
 
@@ -41,7 +48,7 @@ def load_store_orders(spark: SparkSession, path_or_dir: str, csv: bool = False)
     """The landed export: Parquet by default, or a CSV file or folder with its header row, whose
     headers ('Order ID', 'Sub-Category') are normalised to the landed names."""
     if csv:
-        return normalize_column_names(read_csv(spark, path_or_dir))
+        return read_csv_as(spark, path_or_dir, STORE_RAW_SCHEMA)
     return read_parquet(spark, table_path(path_or_dir, "store_orders"))
 
 

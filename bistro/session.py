@@ -76,41 +76,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a landed table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-_MATERIALISED: dict[tuple[str, str], tuple[str, object]] = {}
-
-
-def materialised(spark: SparkSession, key: str, build, schema=None) -> DataFrame:
-    """``build()`` written once per application under the shared folder, then read back.
-
-    Later calls with the same key read the written Parquet instead of recomputing the plan, and pick
-    only the columns they use. Landed folders are treated as immutable snapshots; call ``forget``
-    after re-landing data under the same key. A written copy that has gone missing is rebuilt.
-    """
-    from pyspark.errors import AnalysisException
-
-    memo_key = (spark.sparkContext.applicationId, key)
-    found = _MATERIALISED.get(memo_key)
-    if found is not None:
-        path, saved_schema = found
-        try:
-            return spark.read.schema(saved_schema).parquet(path)
-        except AnalysisException:
-            _MATERIALISED.pop(memo_key, None)
-    df = build()
-    path = scratch_path(spark, "materialised")
-    df.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
-    _MATERIALISED[memo_key] = (path, out.schema)
-    return out
-
-
-def forget(spark: SparkSession, key: str) -> None:
-    """Drops the memo of ``materialised`` for ``key``; the next call rebuilds it."""
-    _MATERIALISED.pop((spark.sparkContext.applicationId, key), None)
-
-
-def remember(spark: SparkSession, key: str, path: str) -> None:
-    """Records an already written table as the materialised copy for ``key``."""
-    _MATERIALISED[(spark.sparkContext.applicationId, key)] = (path, spark.read.parquet(path).schema)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bistro.operators.columns import normalize_column_names
+
 # Read-side null marker that never occurs in text, so only an unquoted empty field reads as null.
 NULL_MARKER = "\u0000"
 # Encoding names Python accepts for Latin-1 that the JVM CSV reader rejects.
@@ -15,12 +17,13 @@ _ENCODING_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "l1": "ISO
 
 
 def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None,
-             encoding: str = "UTF-8", multiline: bool = False) -> DataFrame:
+             encoding: str = "UTF-8", multiline: bool = False, infer: bool = True) -> DataFrame:
     """Reads a CSV file or folder with a header row.
 
     Quoted fields may hold the separator, and doubled quotes inside quotes read as one quote.
     Only an unquoted empty field is null; a quoted empty field ("") is the empty string, which is
-    how ``write_csv`` keeps the two apart. An explicit ``schema`` saves the inference pass; ``multiline``
+    how ``write_csv`` keeps the two apart. An explicit ``schema`` saves the inference pass, and without
+    ``infer`` all columns are text; ``multiline``
     (quoted line breaks) keeps each file in one task, so it is off by default.
     """
     reader = (
@@ -38,10 +41,22 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
 
 
+def read_csv_as(spark: SparkSession, path: str, schema: str, **kwargs) -> DataFrame:
+    """Reads a CSV export into declared columns, matched by name after normalising the header row.
+
+    Every field is read as text and cast, so a text column keeps leading zeros and long amounts. A
+    field that doesn't fit its type is null, as is a declared column that the file lacks.
+    """
+    fields = StructType.fromDDL(schema)
+    text = normalize_column_names(read_csv(spark, path, infer=False, **kwargs))
+    value = lambda f: F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)
+    return text.select(*(value(f).alias(f.name) for f in fields))
+
+
 def read_csv_encoded(spark: SparkSession, path: str, encoding: str, **kwargs) -> DataFrame:
     """Reads a CSV written in another encoding (Latin-1 exports) into UTF-8 strings."""
     return read_csv(spark, path, encoding=encoding, **kwargs)

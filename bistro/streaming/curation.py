@@ -11,23 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistro.functions.numeric import MONEY, kpi_margin_pct
-from bistro.plans.market import CURATED_ORDER, curate_market_orders
-from bistro.plans.store import curate_store_sales
+from bistro.plans.market import CURATED_ORDER, MARKET_RAW_SCHEMA, curate_market_orders
+from bistro.plans.store import STORE_RAW_SCHEMA, curate_store_sales
 from bistro.sources.files import read_parquet
 
-# Raw schemas of the landed exports, declared so a stream never infers them.
-MARKET_RAW_SCHEMA = (
-    "index bigint, order_id string, date string, status string, fulfilment string, sales_channel string, "
-    "ship_service_level string, style string, sku string, category string, size string, asin string, "
-    "courier_status string, qty int, currency string, amount string, ship_city string, ship_state string, "
-    "ship_postal_code double, ship_country string, promotion_ids string, b2b boolean, fulfilled_by string"
-)
-STORE_RAW_SCHEMA = (
-    "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, customer_id string, "
-    "customer_name string, segment string, country string, city string, state string, postal_code string, "
-    "region string, product_id string, category string, sub_category string, product_name string, sales double, "
-    "quantity int, discount double, profit double"
-)
+def landed_files(data_dir: str, table: str) -> str:
+    """A pattern for a stream over one landed table, be it a single file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
 
 
 def _source(spark: SparkSession, landing: str, schema: str, glob: str, max_files: int | None) -> DataFrame:

@@ -100,8 +100,6 @@ def test_pivot_conditional_counts_and_first_last(spark):
 def test_sorting_top_k_and_preview(spark, people):
     assert [r.v for r in R.sort_rows(people, ["v"]).collect()] == [1.0, 1.0, 3.0, 7.0, None]
     assert [r.id for r in R.head(people, 2, [F.col("id").desc()]).collect()] == [5, 3]
-    assert R.bounded_preview(people, ["id"], limit=10, n=2).count() == 5
-    assert R.bounded_preview(people, ["id"], limit=3, n=2).count() == 2
     assert [tuple(r) for r in R.top_groups(people, ["g"], "v", 1).collect()] == [("a", 10.0)]
     assert [r.id for r in R.top_rows(people, "v", 2, "id").collect()] == [5, 1]
     assert R.argmax_key(people.groupBy("g").count().where("g IS NOT NULL"), "g", "count").first().g == "a"

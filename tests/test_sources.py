@@ -80,25 +80,42 @@ def test_raw_csv_export_curates_like_the_landed_table(spark, sf001):
     write_csv(raw, path)
     via_csv = market.curate_market_orders_job(spark, sf001, csv_path=path)
     expected = market.curate_market_orders(landed)
-    assert via_csv.count() == expected.count()
     assert via_csv.columns == expected.columns
-
-
-def test_materialised_is_built_once_and_rebuilt_when_missing(spark):
-    from bistro.session import forget, materialised
-    calls = []
-
-    def build():
-        calls.append(1)
-        return spark.range(5).withColumn("sq", F.col("id") * F.col("id"))
-
-    key = "test-materialised:" + tempfile.mkdtemp()
-    a = materialised(spark, key, build)
-    b = materialised(spark, key, build)
-    assert len(calls) == 1 and sorted(a.collect()) == sorted(b.collect())
-    forget(spark, key)
-    materialised(spark, key, build)
-    assert len(calls) == 2
+    assert via_csv.count() == expected.count() and via_csv.exceptAll(expected).isEmpty()
+
+
+def test_raw_csv_text_keeps_leading_zeros_and_large_amounts(spark):
+    from bistro.plans import market, store
+    path = tempfile.mkdtemp(prefix="bistro-csv-")
+    with open(f"{path}/store.csv", "w") as f:
+        f.write("Postal Code,Row ID,Sales\n02138,1,5.5\n")
+    row = store.load_store_orders(spark, f"{path}/store.csv", csv=True).first()
+    assert (row.postal_code, row.row_id, row.sales, row.city) == ("02138", 1, 5.5, None)
+    with open(f"{path}/market.csv", "w") as f:
+        f.write("index,Date,Amount\n1,04-30-23,12500000.50\n")
+    assert market.curate_market_orders(market.load_market_csv(spark, f"{path}/market.csv")).first().amount == 12500000.5
+
+
+def test_reports_see_files_that_land_later_in_the_session(spark, sf001):
+    from bistro.plans import sales
+    landed = sales.load_order_lines(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="bistro-landing-")
+    early = F.col("ORDERNUMBER") % 10 == 0
+    landed.where(early).write.parquet(f"{folder}/order_lines.parquet")
+    before = jobs.monthly_sales_trend(spark, folder).count(), jobs.rfm_metrics(spark, folder).count()
+    landed.where(~early).write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    assert jobs.monthly_sales_trend(spark, folder).collect() == jobs.monthly_sales_trend(spark, sf001).collect()
+    assert jobs.rfm_metrics(spark, folder).count() == jobs.rfm_metrics(spark, sf001).count() > before[1]
+
+
+def test_streams_read_every_file_of_a_table(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="bistro-parts-")
+    for table in ("market_orders", "store_orders"):
+        read_parquet(spark, f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for place in (folder, sf001):
+        stream, batch = jobs.stream_curate_market_orders(spark, place), jobs.curate_market_orders(spark, sf001)
+        assert stream.count() == batch.count() > 0 and stream.exceptAll(batch.select(stream.columns)).isEmpty()
+        assert jobs.stream_margin_monthly(spark, place).count() == jobs.margin_kpi_monthly(spark, sf001).count() > 0
 
 
 def test_command_line_runner_writes_a_job_result(spark, sf001, capsys):
