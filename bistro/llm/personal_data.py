@@ -31,7 +31,7 @@ def _mod_97(value: Column) -> Column:
     """Whether an account number's check digits are right: its first four characters moved to the
     end and letters read as 10 to 35, the number leaves 1 when divided by 97."""
     plain = F.regexp_replace(value, " ", "")
-    chars = F.split(F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(4))), "(?!^)")
+    chars = F.regexp_extract_all(F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(4))), F.lit("."), F.lit(0))
     step = lambda rest, c: (rest * F.when(c.rlike("[A-Z]"), 100).otherwise(10) + F.conv(c, 36, 10).cast("int")) % 97
     return F.aggregate(chars, F.lit(0), step) == 1
 

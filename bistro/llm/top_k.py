@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 SHARD_ROWS = 16_384
 TILE_QUERIES, TILE_ROWS = 512, 4096
@@ -95,8 +96,10 @@ def exact_top_k(queries: DataFrame, rows: DataFrame, k: int, id_col: str, vector
     Vectors that are null or hold a null or non-finite component take no part, nor does the row with
     the query's own id.
     """
-    sides = [df.where(usable(vector_col)).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")) for df in (queries, rows)]
-    score_type = sides[0].schema["vector"].dataType.elementType.simpleString()
+    whole = isinstance(rows.schema[vector_col].dataType.elementType, IntegralType)
+    score_type = "bigint" if whole else "double"
+    vector = F.col(vector_col).cast(f"array<{score_type}>")
+    sides = [df.where(usable(vector_col)).select(F.col(id_col).alias("id"), vector.alias("vector")) for df in (queries, rows)]
     blocks, shards = (max(1, -(-df.count() // SHARD_ROWS)) for df in sides)
     dealt = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
