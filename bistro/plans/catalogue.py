@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bistro.functions.dates import CATALOGUE_DATE_FORMAT, parse_date
-from bistro.functions.text import duration_parts, is_null_like, split_list, strip, strip_lower
+from bistro.functions.text import duration_parts, fold_key, is_null_like, split_list, strip, strip_lower
 from bistro.operators.distributions import histogram
 from bistro.operators.profile import cardinality, rare_values, top_values
 from bistro.operators.quality import casing_report, commonest_values, logical_duplicates, top_duplicate_keys
 from bistro.operators.quantiles import quantile_table
-from bistro.operators.ranking import sample_rows
+from bistro.operators.ranking import sample_rows, top_per_group
 from bistro.operators.transforms import with_fold_key
 from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_csv, read_parquet, write_csv
@@ -212,6 +212,21 @@ def top_title_countries(raw: DataFrame, k: int = 10) -> DataFrame:
     return _top_items(raw, "country", "country", k)
 
 
+def top_folded_countries_genres(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` commonest production countries and genres, spellings that differ only in case, accents or
+    surrounding spaces counted together.
+
+    Each spelling is counted before it is folded, so the folding function sees every spelling once,
+    not every title.
+    """
+    lists = read_parquet(spark, table_path(data_dir, "titles")).select("country", F.col("listed_in").alias("genre"))
+    items = lists.unpivot([], ["country", "genre"], "field", "items").select("field", F.explode(F.split("items", ",")).alias("item"))
+    spellings = items.groupBy("field", "item").agg(F.count(F.lit(1)).alias("_n"))
+    counts = spellings.select("field", fold_key("item").alias("value"), "_n").where("value != ''") \
+        .groupBy("field", "value").agg(F.sum("_n").alias("count"))
+    return top_per_group(counts, ["field"], [F.col("count").desc(), F.col("value").asc()], k).drop("rank")
+
+
 def titles_added_per_year(raw: DataFrame) -> DataFrame:
     """Titles per year added and canonical type."""
     cleaned = clean_titles(raw).where(F.col("date_added_dt").isNotNull())

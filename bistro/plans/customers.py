@@ -21,7 +21,7 @@ from bistro.operators.clustering import standardize
 from bistro.operators.quantiles import quantile_table
 from bistro.operators.ranking import bin_by_edges, rank_first
 from bistro.plans.sales import clean_order_lines, cleaned_lines, load_order_lines
-from bistro.session import cut_lineage, scratch_path
+from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_parquet, write_parquet
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -173,8 +173,13 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily segmentation run: clean the raw lines once (written and read back), compute metrics,
     scores and segments, and publish the per-customer table, replacing it."""
+    return _publish_segments(clean_order_lines(load_order_lines(spark, data_dir)), out_dir)
+
+
+def _publish_segments(cleaned: DataFrame, out_dir: str | None = None) -> DataFrame:
+    spark = cleaned.sparkSession
     cleaned_path = scratch_path(spark, "cleaned-lines")
-    write_parquet(clean_order_lines(load_order_lines(spark, data_dir)), cleaned_path)
+    write_parquet(cleaned, cleaned_path)
     lines = read_parquet(spark, cleaned_path)
     segments = rfm_segments(rfm_scores(rfm_metrics(lines)))
     target = out_dir or scratch_path(spark, "customer-segments")
@@ -182,6 +187,22 @@ def rfm_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_parquet(spark, target)
 
 
+def customer_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segment before and after the next delivery of sales lines, and whether it changed.
+
+    The first segmentation covers the landed lines, the second also those of the next delivery; each
+    publishes its own table. Lines delivered twice count once. A new customer has no previous segment
+    and counts as changed.
+    """
+    before = rfm_from_raw(spark, data_dir)
+    following = read_parquet(spark, table_path(data_dir, "order_lines_next"))
+    after = _publish_segments(clean_order_lines(load_order_lines(spark, data_dir).unionByName(following), copies=None))
+    previous = before.select("CUSTOMERNAME", F.col("segment").alias("previous_segment"))
+    moved = after.select("CUSTOMERNAME", F.col("segment").alias("current_segment")).join(previous, "CUSTOMERNAME", "left")
+    return moved.select("CUSTOMERNAME", "previous_segment", "current_segment",
+                        (~F.col("previous_segment").eqNullSafe(F.col("current_segment"))).alias("changed"))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------------------------
 
 def _over_metrics(select: str) -> str:
@@ -218,6 +239,10 @@ RFM_FROM_RAW_SQL = _over_metrics(
 SEGMENT_SUMMARY_SQL = _over_metrics("""
 SELECT segment, COUNT(*) AS customers, 100.0 * COUNT(*) / (SELECT COUNT(*) FROM g) AS share_pct, SUM(monetary) AS monetary
 FROM g GROUP BY 1 ORDER BY monetary DESC""")
+CUSTOMER_SEGMENT_MOVES_SQL = f"""
+WITH all_lines AS (SELECT * FROM order_lines UNION ALL SELECT * FROM order_lines_next)
+SELECT CUSTOMERNAME, b.segment AS previous_segment, a.segment AS current_segment, b.segment IS DISTINCT FROM a.segment AS changed
+FROM ({RFM_FROM_RAW_SQL.replace("FROM order_lines", "FROM all_lines")}) a LEFT JOIN ({RFM_FROM_RAW_SQL}) b USING (CUSTOMERNAME)"""
 STANDARDIZE_RFM_SQL = _over_metrics("SELECT CUSTOMERNAME, " + ", ".join(
     f"CASE WHEN stddev_pop(CAST({x} AS DOUBLE)) OVER () = 0 THEN 0.0 ELSE (CAST({x} AS DOUBLE) - AVG(CAST({x} AS DOUBLE)) OVER ()) "
     f"/ stddev_pop(CAST({x} AS DOUBLE)) OVER () END AS {x}_z" for x in ("recency", "frequency", "monetary")) + " FROM m")

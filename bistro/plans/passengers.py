@@ -280,6 +280,14 @@ def validate_outcomes(outcomes: DataFrame) -> DataFrame:
         "row_count bigint, duplicate_ids bigint, id_unique boolean, domain_violations bigint, domain_ok boolean")
 
 
+def survivors_by_cabin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors per cabin text among the test passengers with a published outcome and a known cabin."""
+    test = load_voyagers(spark, data_dir).where((F.col("Split") == "test") & F.col("Cabin").isNotNull())
+    outcomes = load_outcomes(spark, data_dir).select("PassengerId", F.col("Survived").alias("_survived"))
+    return test.select("PassengerId", "Cabin").join(outcomes, "PassengerId").groupBy("Cabin").agg(
+        F.sum("_survived").cast("long").alias("survivors"))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------------------------
 
 _MODE_BY_SPLIT = """(SELECT Split, FIRST(Embarked ORDER BY n DESC, Embarked) AS p FROM (
@@ -436,3 +444,7 @@ PASSENGER_CORRELATIONS_SQL = _passenger_corr_sql()
 OUTCOME_SURVIVORS_BY_CLASS_SQL = """
 SELECT Pclass, CAST(SUM(o.Survived) AS BIGINT) AS survivors, COUNT(*) AS passengers
 FROM voyagers v JOIN voyage_outcomes o ON o.PassengerId = v.PassengerId WHERE Split = 'test' GROUP BY 1 ORDER BY 1"""
+
+SURVIVORS_BY_CABIN_SQL = """
+SELECT Cabin, CAST(SUM(o.Survived) AS BIGINT) AS survivors FROM voyagers v JOIN voyage_outcomes o USING (PassengerId)
+WHERE v.Split = 'test' AND Cabin IS NOT NULL GROUP BY 1"""

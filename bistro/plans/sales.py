@@ -7,6 +7,8 @@ every report below reads the cleaned lines (or, for the raw profiles, the landed
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,16 @@ def _order_ts(df: DataFrame) -> Column:
     return parse_timestamp("ORDERDATE", ORDER_LINE_TS_FORMAT)
 
 
-def clean_order_lines(raw: DataFrame, stages: dict[str, Observation] | None = None) -> DataFrame:
+def clean_order_lines(raw: DataFrame, stages: dict[str, Observation] | None = None,
+                      copies: Sequence[str] | None = LINE_KEY) -> DataFrame:
     """The analysis table from raw lines, one row per surviving distinct line.
 
     In order: null STATE and POSTALCODE become 'Unknown'; lines missing the order number, amount,
     date or customer are dropped; the order date is read as ``M/d/yyyy H:mm`` and unreadable
     lines dropped; exact duplicates reduced to one; only lines with positive quantity, price and
     amount kept. Date parts and revenue per unit are added; text is left as it is. Cleaning an
-    already cleaned table changes nothing.
+    already cleaned table changes nothing. Lines equal in the columns ``copies`` are duplicates; None
+    compares all columns, for lines of several deliveries that may reuse a number.
 
     When ``stages`` is given, row counts after each stage are observed into it during whatever
     action runs the plan, without extra scans.
@@ -67,7 +71,7 @@ def clean_order_lines(raw: DataFrame, stages: dict[str, Observation] | None = No
     df = mark(df.na.drop(subset=list(CRITICAL_COLUMNS)), "complete")
     df = df.withColumn("ORDERDATE", _order_ts(df)).where(F.col("ORDERDATE").isNotNull())
     df = mark(df, "dated")
-    df = mark(df.dropDuplicates(list(LINE_KEY)), "distinct")
+    df = mark(df.dropDuplicates(list(copies) if copies else None), "distinct")
     positive = F.lit(True)
     for c in POSITIVE_COLUMNS:
         positive = positive & (F.col(c) > 0)

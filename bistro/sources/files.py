@@ -17,14 +17,16 @@ _ENCODING_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "l1": "ISO
 
 
 def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None,
-             encoding: str = "UTF-8", multiline: bool = False, infer: bool = True) -> DataFrame:
+             encoding: str = "UTF-8", multiline: bool = False, infer: bool = True,
+             line_sep: str | None = None) -> DataFrame:
     """Reads a CSV file or folder with a header row.
 
     Quoted fields may hold the separator, and doubled quotes inside quotes read as one quote.
     Only an unquoted empty field is null; a quoted empty field ("") is the empty string, which is
     how ``write_csv`` keeps the two apart. An explicit ``schema`` saves the inference pass, and without
     ``infer`` all columns are text; ``multiline``
-    (quoted line breaks) keeps each file in one task, so it is off by default.
+    (quoted line breaks) keeps each file in one task, so it is off by default. ``line_sep`` names the
+    line ending instead of detecting it, so that other line breaks in quotes stay as they are.
     """
     reader = (
         spark.read.option("header", True)
@@ -38,6 +40,8 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
     )
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     if schema is not None:
         reader = reader.schema(schema)
     else:
