@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bistro.operators.joins import with_group_stats
 from bistro.operators.quantiles import quantile_table
 
 
@@ -144,16 +145,15 @@ def density_curve(df: DataFrame, col: str, points: int = 200, hist_bins: int = 3
 def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR of the box, and outlier counts per group.
 
-    The per-group quartiles (one row per group) are joined back to the rows on the group key,
-    broadcast by adaptive execution when small, then one aggregate finds the whiskers and counts
-    the outliers.
+    The per-group quartiles are broadcast to the rows if groups are few, then one aggregate finds the
+    whiskers and counts the outliers.
     """
     by = list(by)
     q = quantile_table(df, [col], [0.25, 0.5, 0.75], ["q1", "median", "q3"], by).drop("column_name")
     x = F.col(col).cast("double")
     vals = df.where(x.isNotNull() & ~F.isnan(x))
     if by:
-        joined = vals.join(q, on=by, how="inner")
+        joined = with_group_stats(vals, q, by)
     else:
         r = q.first()
         if r is None:

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bistro.operators.joins import with_group_stats
 from bistro.operators.quantiles import quantile_table
 
 
@@ -85,12 +86,11 @@ def fill_group_median(df: DataFrame, col: str, by: Sequence[str], out: str | Non
                       flag: str | None = None) -> DataFrame:
     """Fills nulls of ``col`` with the median of its group; null keys form no group.
 
-    The per-group medians are joined back on the key (broadcast when small, decided at runtime
-    by adaptive execution).
+    The per-group medians are broadcast if groups are few, so no row is shuffled on its key.
     """
     target = out or col
     med = quantile_table(df.na.drop(subset=list(by)), [col], [0.5], ["_group_median"], by).drop("column_name")
-    joined = df.join(med, on=list(by), how="left")
+    joined = with_group_stats(df, med, by)
     filled = F.coalesce(F.col(col), F.col("_group_median"))
     res = joined.withColumn(target, filled)
     if flag:

@@ -69,3 +69,26 @@ def with_global_stats(df: DataFrame, aggs: dict) -> DataFrame:
     """
     row = df.agg(*[expr.alias(name) for name, expr in aggs.items()]).first()
     return df.withColumns({name: F.lit(row[name]) for name in aggs})
+
+
+# Per-group statistics of up to this many groups are broadcast.
+MAX_BROADCAST_GROUPS = 100_000
+
+
+def same_group(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Joins rows to their group's row in ``groups``; null keys match null keys."""
+    renamed = groups.select(*[F.col(k).alias(f"_group{i}") for i, k in enumerate(by)], *[c for c in groups.columns if c not in by])
+    match = [F.col(k).eqNullSafe(F.col(f"_group{i}")) for i, k in enumerate(by)]
+    return df.join(renamed, match, how).drop(*[f"_group{i}" for i in range(len(by))])
+
+
+def with_group_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds the columns of ``stats``, which has one row per group, to the group's rows.
+
+    Up to ``MAX_BROADCAST_GROUPS`` groups are broadcast, so rows are not shuffled on a few hot keys.
+    More groups than that are joined by a shuffle.
+    """
+    rows = stats.limit(MAX_BROADCAST_GROUPS + 1).collect()
+    if len(rows) <= MAX_BROADCAST_GROUPS:
+        stats = F.broadcast(df.sparkSession.createDataFrame([tuple(r) for r in rows], stats.schema))
+    return same_group(df, stats, by)

@@ -100,9 +100,10 @@ def describe_all(df: DataFrame) -> DataFrame:
     return out
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
-    """Rows, distinct rows (nulls equal) and rows beyond the first copy of each."""
-    per_row = df.groupBy(*[_c(c) for c in df.columns]).agg(F.count("*").alias("_n"))
+def duplicate_count(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Rows, distinct rows (nulls equal) and rows beyond the first copy of each. If rows that are equal in
+    ``key`` are copies of one row, only these columns are read."""
+    per_row = df.groupBy(*[_c(c) for c in key or df.columns]).agg(F.count("*").alias("_n"))
     agg = per_row.agg(F.sum("_n").alias("row_count"), F.count("*").alias("distinct_rows"))
     return agg.select(F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
                       F.col("distinct_rows").cast("long").alias("distinct_rows"),

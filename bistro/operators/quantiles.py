@@ -1,12 +1,8 @@
-"""Quantiles that stay exact at any scale.
+"""Exact and estimated quantiles, by one method whatever the number of values or groups.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
-breaks down for billions of distinct amounts in one group. Here the sketch (``percentile_approx``)
-only brackets each target rank; rows below the bracket are counted, and only the distinct values
-inside the bracket are ranked exactly. The sketch's rank error is at most ``n / accuracy``; the
-bracket spans four times that on each side, so it holds about ``8 n / accuracy`` values however
-large the group is, and a final check fails the job rather than return a value it did not cover.
-Groups with fewer than ``accuracy`` values skip the sketch and rank all their distinct values.
+The exact form counts each distinct value of a group, spreads these counts over partitions that are
+ranges of (group, value), and adds up the rows of every range. That tells which ranges hold the wanted
+positions; only their values are numbered. No group, however large, is held by one task.
 
 Quantiles interpolate linearly between closest ranks: position ``p x (n - 1)`` in sorted order,
 0-based, as pandas and NumPy do by default.
@@ -19,18 +15,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups × columns × probabilities rows up to this count are collected and broadcast; beyond it
-# the bracket table is joined with a shuffle.
-MAX_BROADCAST_BRACKETS = 100_000
+from bistro.operators.joins import same_group
+from bistro.session import cut_lineage
+
 DEFAULT_ACCURACY = 10_000
-# Largest number of values a bracket may hold before it is narrowed by another sketch level.
-MAX_BRACKET = 1_000_000
-# Groups of at most this many values use Spark's exact percentile, whose aggregation buffer holds
-# every distinct value of the group; larger groups go through the sketch brackets.
-EXACT_LIMIT = 200_000
-# Steps of the sketch grid used to narrow a bracket; each level shrinks it about GRID / 3 times.
-REFINE_GRID = 1000
-MAX_LEVELS = 4
 
 
 def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -44,215 +32,63 @@ def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> D
     return out.where(F.col("_x").isNotNull() & ~F.isnan("_x"))
 
 
-def _clip(q: float) -> float:
-    return min(1.0, max(0.0, q))
-
-
-def _join_brackets(values: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Joins each value row to the bracket row of its group (null keys match null keys)."""
-    renamed = table.select(*[F.col(k).alias(f"__b{i}") for i, k in enumerate(keys)],
-                           *[c for c in table.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"__b{i}")) for i, k in enumerate(keys)]
-    return values.join(renamed, on=cond, how="inner").drop(*[f"__b{i}" for i in range(len(keys))])
-
-
-def _refine(values: DataFrame, rows: list[dict], schema, keys: Sequence[str], n_p: int, accuracy: int,
-            max_bracket: int) -> list[dict]:
-    """Narrows brackets that could hold more than ``max_bracket`` values.
-
-    For the groups concerned, one pass counts the values below and inside each bracket; a second
-    sketches the values inside each wide bracket on a fixed grid of ``REFINE_GRID`` steps (with a
-    rank error of a tenth of a step at most), and the grid points one step outside the target's
-    relative rank become the new bracket. Levels repeat until
-    every bracket is small; the final ranking still verifies every bound.
-    """
-    spark = values.sparkSession
-    wide = {i for i, r in enumerate(rows) if r["_n"] * 8.0 / accuracy > max_bracket}
-    grid = [j / REFINE_GRID for j in range(REFINE_GRID + 1)]
-    for _ in range(MAX_LEVELS):
-        if not wide:
-            break
-        chosen = [rows[i] for i in sorted(wide)]
-        table = F.broadcast(spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in chosen], schema))
-        joined = _join_brackets(values, table, keys)
-        x = F.col("_x")
-        inside = [(x >= F.col("_lo").getItem(i)) & (x <= F.col("_hi").getItem(i)) for i in range(n_p)]
-        measured = joined.groupBy(*keys).agg(
-            *[F.count_if(x < F.col("_lo").getItem(i)).alias(f"_b{i}") for i in range(n_p)],
-            *[F.count_if(inside[i]).alias(f"_c{i}") for i in range(n_p)]).collect()
-        by_key = {tuple(m[k] for k in keys): m for m in measured}
-        targets = []
-        for r in chosen:
-            m = by_key.get(tuple(r[k] for k in keys))
-            for i in range(n_p):
-                if m is not None and m[f"_c{i}"] > max_bracket:
-                    targets.append((r, i, m[f"_b{i}"], m[f"_c{i}"]))
-        if not targets:
-            break
-        pick = spark.createDataFrame([(*[r[k] for k in keys], i) for r, i, _, _ in targets],
-                                     ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
-                                                if f.name in keys] + ["_i int"]))
-        hit = F.filter(F.sequence(F.lit(0), F.lit(n_p - 1)),
-                       lambda i: (x >= F.element_at("_lo", i + 1)) & (x <= F.element_at("_hi", i + 1)))
-        spread = joined.select(*keys, "_x", F.explode(hit).alias("_i"))
-        cond = [spread[k].eqNullSafe(pick[k]) for k in keys] + [spread["_i"] == pick["_i"]]
-        sketched = spread.join(F.broadcast(pick), on=cond, how="left_semi").groupBy(*keys, "_i").agg(
-            F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), max(accuracy, 10 * REFINE_GRID)).alias("_g")
-        ).collect()
-        sk = {(*[g[k] for k in keys], g["_i"]): g["_g"] for g in sketched}
-        wide = set()
-        for r, i, below, count in targets:
-            g = sk[(*[r[k] for k in keys], i)]
-            r0 = r["_k0"][i] - below
-            r1 = r0 + (1 if r["_frac"][i] > 0 else 0)
-            a = max(0, int(r0 * REFINE_GRID // count) - 1)
-            b = min(REFINE_GRID, -(-(r1 + 1) * REFINE_GRID // count) + 1)
-            r["_lo"] = [*r["_lo"][:i], g[a], *r["_lo"][i + 1:]]
-            r["_hi"] = [*r["_hi"][:i], g[b], *r["_hi"][i + 1:]]
-            if count * (b - a + 2) / REFINE_GRID > max_bracket:
-                wide.add(rows.index(r))
-    return rows
+def _exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """(keys..., p, value) of the grouped values ``_x``."""
+    # Checkpointed, so that the ranges stay the same for both of the steps that read them.
+    counted = cut_lineage(
+        values.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+        .repartitionByRange(*keys, "_x").withColumn("_range", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.groupBy(*keys, "_range").agg(F.sum("_c").alias("_rows")).withColumns({
+        "_start": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)), "_n": F.sum("_rows").over(group)})
+
+    def neighbours(p: float) -> list[Column]:
+        position = F.lit(p) * (F.col("_n") - 1)
+        lower, part = F.floor(position), position - F.floor(position)
+        return [F.struct(F.lit(p).alias("p"), lower.alias("at"), part.alias("part"), F.lit(False).alias("upper")),
+                F.struct(F.lit(p).alias("p"), (lower + 1).alias("at"), part.alias("part"), F.lit(True).alias("upper"))]
+
+    wanted = F.array(*[n for p in dict.fromkeys(probs) for n in neighbours(p)])
+    held = F.filter(wanted, lambda w: (w["at"] >= F.col("_start")) & (w["at"] < F.col("_start") + F.col("_rows")))
+    hits = ranges.select(*keys, "_range", "_start", held.alias("_wanted")).where(F.size("_wanted") > 0)
+    end = F.col("_start") + F.sum("_c").over(Window.partitionBy(*keys, "_range").orderBy("_x"))
+    placed = same_group(counted, hits, [*keys, "_range"], "inner").withColumn("_end", end)
+    found = placed.select(*keys, "_x", F.explode(F.filter(
+        "_wanted", lambda w: (w["at"] >= F.col("_end") - F.col("_c")) & (w["at"] < F.col("_end")))).alias("_w"))
+    pairs = found.groupBy(*keys, F.col("_w.p").alias("p")).agg(
+        F.max(F.when(~F.col("_w.upper"), F.col("_x"))).alias("_lower"), F.max(F.when(F.col("_w.upper"), F.col("_x"))).alias("_upper"),
+        F.max("_w.part").alias("_part"))
+    between = F.col("_lower") + F.col("_part") * (F.col("_upper") - F.col("_lower"))
+    return pairs.select(*keys, "p", F.when(F.col("_part") > 0, between).otherwise(F.col("_lower")).alias("value"))
 
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
-              exact: bool = True, accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET,
-              exact_limit: int = EXACT_LIMIT) -> DataFrame:
+              exact: bool = True, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quantiles of numeric columns, one row per (by..., column_name, p) with ``value``.
 
-    Groups whose column has no non-null value give no row. ``exact=False`` returns the sketch's
-    values directly: input values whose rank is within ``n / accuracy`` of the target.
+    Groups whose column has no non-null value give no row. ``exact=False`` returns a sketch's values:
+    input values whose rank is within ``n / accuracy`` of the target.
     """
-    return quantiles_with(df, cols, probs, by, exact=exact, accuracy=accuracy, max_bracket=max_bracket,
-                          exact_limit=exact_limit)[0]
-
-
-def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
-                   extra: Mapping[str, Callable[[Column], Column]] | None = None, exact: bool = True,
-                   accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET,
-                   exact_limit: int = EXACT_LIMIT) -> tuple[DataFrame, DataFrame]:
-    """``quantiles`` plus other aggregates of the same values, computed in the first pass.
-
-    A first pass counts the values of every group (with the ``extra`` aggregates). Groups of at most
-    ``exact_limit`` values, a proven bound, use Spark's exact ``percentile``; larger groups use the
-    sketch brackets, so no group of unbounded size is ever held in one buffer.
-
-    ``extra`` maps output names to functions of the value column (``F.avg``, ``F.stddev_samp`` ...).
-    Returns (quantiles in long form, one row per (by..., column_name) with the extra aggregates), so
-    a profile needs no separate scan for its counts, means and extremes.
-    """
-    extra = dict(extra or {})
-    by = list(by)
     keys = [*by, "column_name"]
     values = long_values(df, cols, by)
     probs = [float(p) for p in probs]
-    plit = F.array(*[F.lit(p) for p in probs])
-    extra_aggs = [fn(F.col("_x")).alias(name) for name, fn in extra.items()]
-    if not exact:
-        est = values.groupBy(*keys).agg(F.percentile_approx("_x", plit, accuracy).alias("_q"), *extra_aggs)
-        long = est.select(*keys, F.posexplode(F.arrays_zip(plit.alias("p"), F.col("_q").alias("value"))).alias("_i", "_z")) \
-            .select(*keys, F.col("_z.p").alias("p"), F.col("_z.value").alias("value"))
-        return long, est.select(*keys, *extra)
-
-    spark = values.sparkSession
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("_n"), *extra_aggs)
-    size_rows = sizes.limit(MAX_BROADCAST_BRACKETS + 1).collect()
-    if len(size_rows) > MAX_BROADCAST_BRACKETS:
-        return _bracket_quantiles(values, keys, probs, accuracy, max_bracket), sizes.select(*keys, *extra)
-    extras = spark.createDataFrame([tuple(r) for r in size_rows], sizes.schema).select(*keys, *extra)
-    small = [r for r in size_rows if r["_n"] <= exact_limit]
-    large = [r for r in size_rows if r["_n"] > exact_limit]
-    parts = []
-    key_schema = sizes.select(*keys).schema
-    if small:
-        # Groups of at most ``exact_limit`` values: Spark's exact percentile, whose buffer holds at
-        # most that many distinct values per group.
-        chosen = values if not large else _join_brackets(
-            values, F.broadcast(spark.createDataFrame([tuple(r[k] for k in keys) for r in small], key_schema)), keys)
-        exact_q = chosen.groupBy(*keys).agg(F.percentile("_x", plit).alias("_q"))
-        parts.append(exact_q.select(*keys, F.posexplode(F.arrays_zip(plit.alias("p"), F.col("_q").alias("value")))
-                                    .alias("_i", "_z")).select(*keys, F.col("_z.p").alias("p"), F.col("_z.value").alias("value")))
-    if large:
-        chosen = values if not small else _join_brackets(
-            values, F.broadcast(spark.createDataFrame([tuple(r[k] for k in keys) for r in large], key_schema)), keys)
-        parts.append(_bracket_quantiles(chosen, keys, probs, accuracy, max_bracket))
-    if not parts:
-        return spark.createDataFrame([], sizes.select(*keys).schema.add("p", "double").add("value", "double")), extras
-    long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return long, extras
+    if exact:
+        return _exact_quantiles(values, keys, probs)
+    levels = F.array(*[F.lit(p) for p in probs])
+    estimates = values.groupBy(*keys).agg(F.percentile_approx("_x", levels, accuracy).alias("_q"))
+    return estimates.select(*keys, F.inline(F.arrays_zip(levels.alias("p"), F.col("_q").alias("value"))))
 
 
-def _bracket_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float], accuracy: int,
-                       max_bracket: int) -> DataFrame:
-    """Exact quantiles of large groups: sketch brackets, narrowing, then ranking inside the brackets."""
-    plit = F.array(*[F.lit(p) for p in probs])
-    margin = 4.0 / accuracy
-    n_p = len(probs)
-    grid = [_clip(p - margin) for p in probs] + [_clip(p + margin) for p in probs]
-    stats = values.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), accuracy).alias("_br"),
-    )
-    small_group = F.col("_n") < F.lit(accuracy)
-    pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
-    brackets = stats.select(
-        *keys,
-        F.when(small_group, F.array_repeat(F.lit(float("-inf")), n_p)).otherwise(F.slice("_br", 1, n_p)).alias("_lo"),
-        F.when(small_group, F.array_repeat(F.lit(float("inf")), n_p)).otherwise(F.slice("_br", n_p + 1, n_p)).alias("_hi"),
-        "_n",
-        F.array(*[F.floor(x).cast("long") for x in pos]).alias("_k0"),
-        F.array(*[x - F.floor(x) for x in pos]).alias("_frac"),
-    )
-    small = brackets.limit(MAX_BROADCAST_BRACKETS + 1).collect()
-    if len(small) <= MAX_BROADCAST_BRACKETS:
-        rows = _refine(values, [r.asDict() for r in small], brackets.schema, keys, n_p, accuracy, max_bracket)
-        table = F.broadcast(values.sparkSession.createDataFrame(
-            [tuple(r[f.name] for f in brackets.schema.fields) for r in rows], brackets.schema))
-    else:
-        table = brackets
-    joined = _join_brackets(values, table, keys)
-    # One tag per value row, whatever the number of probabilities: the number of bracket lower
-    # edges at or below it (its segment) and whether it lies inside a bracket. Values outside every
-    # bracket are only counted per segment; values inside keep their own entry. Sorting entries by
-    # (segment, outside, value) is the value order, so one running count places them all.
-    x = F.col("_x")
-    lo_at = [F.col("_lo").getItem(i) for i in range(n_p)]
-    hi_at = [F.col("_hi").getItem(i) for i in range(n_p)]
-    seg, inside = F.lit(0), F.lit(False)
-    for lo, hi in zip(lo_at, hi_at):
-        seg = seg + F.when(x >= lo, 1).otherwise(0)
-        inside = inside | F.coalesce((x >= lo) & (x <= hi), F.lit(False))
-    tagged = joined.select(*keys, "_k0", "_frac", seg.alias("_seg"), (~inside).alias("_out"),
-                           F.when(inside, x).alias("_v"))
-    counted = tagged.groupBy(*keys, "_seg", "_out", "_v").agg(
-        F.count("*").alias("_c"), F.first("_k0").alias("_k0"), F.first("_frac").alias("_frac"))
-    order = [F.col("_seg"), F.col("_out"), F.col("_v").asc_nulls_last()]
-    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    placed = counted.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    end_pos = F.col("_start") + F.col("_c")
-
-    def covers(k: Column) -> Column:
-        return (F.col("_start") <= k) & (k < end_pos)
+def quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
+                   extra: Mapping[str, Callable[[Column], Column]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``quantiles``, and other aggregates of the same values with one row per (by..., column_name).
 
-    # Every position 0..n-1 falls in exactly one entry, so each (group, probability) finds the entries
-    # holding positions k0 and k0 + 1. If one of them is a bucket of uncounted values outside every
-    # bracket, the sketch missed its bound and the job fails instead of returning a wrong value.
-    hits = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(n_p - 1)), lambda i: F.struct(
-            i.alias("i"),
-            covers(F.element_at("_k0", i + 1)).alias("lo"),
-            (covers(F.element_at("_k0", i + 1) + 1) & (F.element_at("_frac", i + 1) > 0)).alias("hi"))),
-        lambda h: h["lo"] | h["hi"])
-    picked = placed.select(*keys, "_v", "_out", "_frac", F.explode(hits).alias("_h")).groupBy(*keys, F.col("_h.i").alias("_i")).agg(
-        F.max(F.when(F.col("_h.lo"), F.col("_v"))).alias("_x0"),
-        F.max(F.when(F.col("_h.hi"), F.col("_v"))).alias("_x1"),
-        F.max(F.col("_out").cast("int")).alias("_miss"),
-        F.first(F.element_at("_frac", F.col("_h.i") + 1)).alias("_f"),
-    )
-    x1 = F.when(F.col("_f") > 0, F.col("_x1")).otherwise(F.col("_x0"))
-    value = F.col("_x0") + F.col("_f") * (x1 - F.col("_x0"))
-    missed = (F.col("_miss") == 1) | F.col("_x0").isNull() | ((F.col("_f") > 0) & F.col("_x1").isNull())
-    checked = F.when(missed, F.raise_error(F.lit("quantile bracket did not cover the target rank"))).otherwise(value)
-    return picked.select(*keys, F.element_at(plit, F.col("_i") + 1).alias("p"), checked.cast("double").alias("value"))
+    ``extra`` maps output names to functions of the value column (``F.avg``, ``F.stddev_samp`` ...).
+    """
+    stats = long_values(df, cols, by).groupBy(*by, "column_name").agg(
+        *[of(F.col("_x")).alias(name) for name, of in (extra or {}).items()])
+    return quantiles(df, cols, probs, by), stats
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str],

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistro.operators.joins import child_totals
-from bistro.session import scratch_path, table_path
+from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_landed, write_csv
 
 BRANCH_SCHEMA = "name string, commit struct<sha: string>"
@@ -85,9 +85,9 @@ def branch_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The audit table, also written as CSV with a header."""
+    """The audit table, also written as CSV with a header. It is checkpointed, so it is computed once."""
     branches, commits, pulls = load_activity(spark, data_dir)
-    audit = branch_audit(branches, commits, pulls)
+    audit = cut_lineage(branch_audit(branches, commits, pulls))
     write_csv(audit, out_dir or scratch_path(spark, "branch-audit"))
     return audit
 

@@ -10,14 +10,15 @@ from bistro.operators.profile import date_parse_rates, duplicate_count
 from bistro.session import table_path
 from bistro.sources.files import read_parquet
 
-ORDER_TABLES = ("order_lines", "store_orders", "market_orders")
+# The landed order tables; rows that are equal in these columns are copies of one row.
+ORDER_TABLES = {"order_lines": ("ORDERNUMBER", "ORDERLINENUMBER"), "store_orders": ("row_id",), "market_orders": ("index",)}
 DATE_CHECK_TABLES = ("market_orders", "store_orders")
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str, tables=ORDER_TABLES) -> DataFrame:
     """Rows, distinct rows and repeated rows of each landed order table."""
-    parts = [duplicate_count(read_parquet(spark, table_path(data_dir, t))).select(F.lit(t).alias("table_name"), "*")
-             for t in tables]
+    parts = [duplicate_count(read_parquet(spark, table_path(data_dir, t)), key).select(F.lit(t).alias("table_name"), "*")
+             for t, key in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -15,7 +15,7 @@ from bistro.operators import aggregate as A
 from bistro.operators.columns import sparse_column_decisions
 from bistro.operators.distributions import compare_distributions, density_curve, grouped_histogram
 from bistro.operators.impute import encode_values, fill_group_median, median_values, mode_values, modes
-from bistro.operators.joins import complete_categories
+from bistro.operators.joins import complete_categories, with_group_stats
 from bistro.operators.profile import describe_all, iqr_outliers, table_overview
 from bistro.operators.quality import check_domain, check_unique
 from bistro.operators.quantiles import quantile_table
@@ -48,16 +48,14 @@ def impute_passengers(manifest: DataFrame) -> DataFrame:
     """Each split filled with its own statistics: median age and fare (interpolated), commonest
     port (alphabetically smallest on ties); cabin dropped.
 
-    The per-split statistics (one row per split) are joined back on ``Split``; adaptive execution
-    broadcasts them once their size is known.
+    The statistics, one row per split, are broadcast to the rows.
     """
     med = quantile_table(manifest, ["Age", "Fare"], [0.5], ["m"], ["Split"])
     med = med.groupBy("Split").agg(F.max(F.when(F.col("column_name") == "Age", F.col("m"))).alias("_age"),
                                    F.max(F.when(F.col("column_name") == "Fare", F.col("m"))).alias("_fare"))
     port = modes(manifest, ["Embarked"], ["Split"]).withColumnRenamed("Embarked", "_port")
     stats = med.join(port, on="Split", how="full")
-    joined = manifest.join(stats, on=manifest["Split"].eqNullSafe(stats["Split"]), how="left").drop(stats["Split"])
-    filled = joined.withColumns({
+    filled = with_group_stats(manifest, stats, ["Split"]).withColumns({
         "Age": F.coalesce("Age", "_age"), "Fare": F.coalesce("Fare", "_fare"), "Embarked": F.coalesce("Embarked", "_port"),
     })
     return filled.select(*IMPUTED_ORDER)
@@ -102,7 +100,7 @@ def encode_passengers(manifest: DataFrame, stats: str = "train", default_port: s
         med = quantile_table(manifest, ["Age", "Fare"], [0.5], ["m"], ["Split"])
         med = med.groupBy("Split").agg(F.max(F.when(F.col("column_name") == "Age", F.col("m"))).alias("_age"),
                                        F.max(F.when(F.col("column_name") == "Fare", F.col("m"))).alias("_fare"))
-        df = manifest.join(med, on="Split", how="left").withColumns({
+        df = with_group_stats(manifest, med, ["Split"]).withColumns({
             "Age": F.coalesce("Age", "_age"), "Fare": F.coalesce("Fare", "_fare"),
             "Embarked": F.coalesce(F.col("Embarked"), F.lit(default_port))}).drop("_age", "_fare")
     else:

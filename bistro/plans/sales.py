@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistro.functions.dates import ORDER_LINE_TS_FORMAT, date_parts, month_name, parse_timestamp, weekday_name
@@ -45,8 +45,22 @@ def _order_ts(df: DataFrame) -> Column:
     return parse_timestamp("ORDERDATE", ORDER_LINE_TS_FORMAT)
 
 
-def clean_order_lines(raw: DataFrame, stages: dict[str, Observation] | None = None,
-                      copies: Sequence[str] | None = LINE_KEY) -> DataFrame:
+def _complete() -> Column:
+    present = F.lit(True)
+    for c in CRITICAL_COLUMNS:
+        present = present & F.col(c).isNotNull()
+    return present
+
+
+def _positive() -> Column:
+    """True when quantity, price and amount are above zero, else false."""
+    above = F.lit(True)
+    for c in POSITIVE_COLUMNS:
+        above = above & (F.col(c) > 0)
+    return F.coalesce(above, F.lit(False))
+
+
+def clean_order_lines(raw: DataFrame, copies: Sequence[str] | None = LINE_KEY) -> DataFrame:
     """The analysis table from raw lines, one row per surviving distinct line.
 
     In order: null STATE and POSTALCODE become 'Unknown'; lines missing the order number, amount,
@@ -55,27 +69,10 @@ def clean_order_lines(raw: DataFrame, stages: dict[str, Observation] | None = No
     amount kept. Date parts and revenue per unit are added; text is left as it is. Cleaning an
     already cleaned table changes nothing. Lines equal in the columns ``copies`` are duplicates; None
     compares all columns, for lines of several deliveries that may reuse a number.
-
-    When ``stages`` is given, row counts after each stage are observed into it during whatever
-    action runs the plan, without extra scans.
     """
-    def mark(df: DataFrame, name: str) -> DataFrame:
-        if stages is None:
-            return df
-        obs = Observation(name)
-        stages[name] = obs
-        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
-
-    df = mark(raw, "input")
-    df = df.na.fill(LOCATION_FILL)
-    df = mark(df.na.drop(subset=list(CRITICAL_COLUMNS)), "complete")
+    df = raw.na.fill(LOCATION_FILL).where(_complete())
     df = df.withColumn("ORDERDATE", _order_ts(df)).where(F.col("ORDERDATE").isNotNull())
-    df = mark(df, "dated")
-    df = mark(df.dropDuplicates(list(copies) if copies else None), "distinct")
-    positive = F.lit(True)
-    for c in POSITIVE_COLUMNS:
-        positive = positive & (F.col(c) > 0)
-    df = mark(df.where(positive), "positive")
+    df = df.dropDuplicates(list(copies) if copies else None).where(_positive())
     return df.withColumns({
         **date_parts("ORDER", "ORDERDATE"),
         "REVENUE_PER_UNIT": F.try_divide(F.col("SALES").cast("double"), F.col("QUANTITYORDERED").cast("double")),
@@ -88,38 +85,34 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
     Stages follow ``clean_order_lines``: 'complete' (a critical value missing), 'dated' (order date
     unreadable), 'distinct' (exact repeats: one row per repeated line, ``removed`` = copies beyond
     the first) and 'positive' (quantity, price or amount not above zero). Location gaps are filled
-    first, as cleaning does, and the order date keeps its raw text. Summed per stage, ``removed``
-    equals the rows that stage drops.
+    first, as cleaning does, and the order date keeps its raw text in the first two stages. Summed per
+    stage, ``removed`` equals the rows that stage drops.
     """
+    cols = raw.columns
     filled = raw.na.fill(LOCATION_FILL).withColumn("_ts", _order_ts(raw))
-    complete = F.lit(True)
-    for c in CRITICAL_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    cols = [c for c in raw.columns]
-    incomplete = filled.where(~complete).select(F.lit("complete").alias("stage"), F.lit(1).cast("long").alias("removed"), *cols)
-    kept = filled.where(complete)
-    undated = kept.where(F.col("_ts").isNull()).select(F.lit("dated").alias("stage"), F.lit(1).cast("long").alias("removed"), *cols)
-    dated = kept.where(F.col("_ts").isNotNull()).withColumn("ORDERDATE", F.col("_ts")).drop("_ts")
-    copies = dated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = copies.where(F.col("_n") > 1).select(F.lit("distinct").alias("stage"), (F.col("_n") - 1).alias("removed"),
-                                                   *[F.col(c).cast("string").alias(c) if c == "ORDERDATE" else F.col(c) for c in cols])
-    positive = F.lit(True)
-    for c in POSITIVE_COLUMNS:
-        positive = positive & (F.col(c) > 0)
-    failing = copies.where(~F.coalesce(positive, F.lit(False))).select(
-        F.lit("positive").alias("stage"), F.lit(1).cast("long").alias("removed"),
-        *[F.col(c).cast("string").alias(c) if c == "ORDERDATE" else F.col(c) for c in cols])
-    return incomplete.unionByName(undated).unionByName(repeats).unionByName(failing)
-
-
-def stage_report(stages: dict[str, Observation]) -> list[tuple[str, int, int]]:
-    """(stage, rows after it, rows dropped by it) once the observed plan has run."""
-    out, previous = [], None
-    for name, obs in stages.items():
-        rows = obs.get["rows"]
-        out.append((name, rows, 0 if previous is None else previous - rows))
-        previous = rows
-    return out
+    readable = _complete() & F.col("_ts").isNotNull()
+    unread = filled.where(~readable).select(F.when(_complete(), "dated").otherwise("complete").alias("stage"),
+                                            F.lit(1).cast("long").alias("removed"), *cols)
+    lines = filled.where(readable).withColumn("ORDERDATE", F.col("_ts").cast("string"))
+    distinct = lines.groupBy(*[F.col(c).alias(f"_{c}") for c in LINE_KEY]).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(F.struct(*cols)).alias("_line")).select("_n", "_line.*")
+    drops = F.array(F.struct(F.lit("distinct").alias("stage"), (F.col("_n") - 1).alias("removed")),
+                    F.struct(F.lit("positive").alias("stage"), F.when(_positive(), 0).otherwise(1).cast("long").alias("removed")))
+    return unread.unionByName(distinct.select(F.inline(F.filter(drops, lambda d: d["removed"] > 0)), *cols))
+
+
+def cleaning_stages(raw: DataFrame) -> list[tuple[str, int, int]]:
+    """(stage, rows after it, rows dropped by it) for the stages of ``clean_order_lines``, from one
+    aggregate over the few columns that decide."""
+    dated = _complete() & _order_ts(raw).isNotNull()
+    per_line = raw.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("input"), F.count_if(_complete()).alias("complete"), F.count_if(dated).alias("dated"),
+        F.count_if(dated & _positive()).alias("positive"))
+    found = per_line.agg(F.sum("input"), F.sum("complete"), F.sum("dated"), F.count_if(F.col("dated") > 0),
+                         F.count_if(F.col("positive") > 0)).first()
+    rows = [n or 0 for n in found]
+    return [(stage, n, before - n) for stage, n, before in
+            zip(("input", "complete", "dated", "distinct", "positive"), rows, [rows[0], *rows])]
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +121,13 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_order_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cleans the landed lines once, writes the typed table (replacing it) and reads it back.
-
-    The rows dropped at each stage are counted while writing and attached to the result as
-    ``stage_report``.
-    """
-    stages: dict[str, Observation] = {}
-    cleaned = clean_order_lines(load_order_lines(spark, data_dir), stages)
+    """Cleans the landed lines once, writes the typed table (replacing it) and reads it back. The rows
+    dropped at each stage are attached to the result as ``stage_report``."""
+    raw = load_order_lines(spark, data_dir)
     target = out_dir or scratch_path(spark, "clean-order-lines")
-    write_parquet(cleaned, target)
+    write_parquet(clean_order_lines(raw), target)
     out = read_parquet(spark, target)
-    out.stage_report = stage_report(stages)
+    out.stage_report = cleaning_stages(raw)
     return out
 
 
@@ -148,11 +137,9 @@ def dropped_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(stage, rows, dropped) for the cleaning stages, counted in one pass through the plan."""
-    stages: dict[str, Observation] = {}
-    clean_order_lines(load_order_lines(spark, data_dir), stages).write.format("noop").mode("overwrite").save()
-    rows = [(i + 1, name, kept, dropped) for i, (name, kept, dropped) in enumerate(stage_report(stages))]
-    return spark.createDataFrame(rows, "step int, stage string, rows bigint, dropped bigint")
+    """(step, stage, rows, dropped) for the cleaning stages."""
+    stages = cleaning_stages(load_order_lines(spark, data_dir))
+    return spark.createDataFrame([(i, *stage) for i, stage in enumerate(stages, 1)], "step int, stage string, rows bigint, dropped bigint")
 
 
 # Raw-table profiles -------------------------------------------------------------------------

@@ -24,27 +24,16 @@ def skewed(spark):
     return pdf, sdf.repartition(6)
 
 
-@pytest.mark.parametrize("accuracy, exact_limit", [(50, 0), (1000, 0), (100_000, 0), (10_000, 200_000), (10_000, 9000)])
-def test_exact_quantiles_match_numpy(skewed, accuracy, exact_limit):
+def test_exact_quantiles_match_numpy(skewed):
     pdf, sdf = skewed
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = quantiles(sdf, ["x", "k"], probs, by=["g"], accuracy=accuracy, exact_limit=exact_limit).toPandas()
+    got = quantiles(sdf, ["x", "k"], probs, by=["g"]).toPandas()
     assert len(got) == pdf.g.nunique() * 2 * len(probs)
     for _, r in got.iterrows():
         expected = pdf.loc[pdf.g == r.g, r.column_name].dropna().quantile(r.p)
         assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("max_bracket", [40, 400])
-def test_narrowed_brackets_stay_exact(skewed, max_bracket):
-    pdf, sdf = skewed
-    probs = [0.1, 0.5, 0.5, 0.9]
-    got = quantiles(sdf, ["x"], probs, by=["g"], accuracy=200, max_bracket=max_bracket, exact_limit=0).toPandas()
-    for _, r in got.iterrows():
-        expected = pdf.loc[pdf.g == r.g, "x"].dropna().quantile(r.p)
-        assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-12)
-
-
 def test_sketch_quantiles_are_input_values_within_rank_error(skewed):
     pdf, sdf = skewed
     probs = [0.05, 0.5, 0.95]
@@ -83,7 +72,7 @@ def test_sample_is_repeatable_and_partition_independent(spark, sf001):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_random_groups_match_numpy_on_both_paths(spark, seed):
+def test_random_groups_match_numpy(spark, seed):
     rng = np.random.default_rng(100 + seed)
     sizes = {"one": 1, "two": 2, "ties": int(rng.integers(50, 400)), "wide": int(rng.integers(300, 3000))}
     frames = []
@@ -96,20 +85,24 @@ def test_random_groups_match_numpy_on_both_paths(spark, seed):
     pdf = pd.concat(frames, ignore_index=True)
     sdf = spark.createDataFrame(pdf).repartition(int(rng.integers(1, 7)))
     probs = sorted({0.0, 1.0, *np.round(rng.random(3), 3).tolist()})
-    for kwargs in ({}, {"exact_limit": 0, "accuracy": int(rng.choice([20, 100, 1000]))}):
-        got = quantiles(sdf, ["x"], probs, by=["g"], **kwargs).toPandas()
-        assert len(got) == len(sizes) * len(probs)
-        for _, r in got.iterrows():
-            expected = pdf.loc[pdf.g == r.g, "x"].quantile(r.p)
-            assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-9), (seed, kwargs, r.g, r.p)
+    got = quantiles(sdf, ["x"], probs, by=["g"]).toPandas()
+    assert len(got) == len(sizes) * len(probs)
+    for _, r in got.iterrows():
+        expected = pdf.loc[pdf.g == r.g, "x"].quantile(r.p)
+        assert r.value == pytest.approx(expected, rel=1e-12, abs=1e-9), (seed, r.g, r.p)
 
 
-def test_all_quantile_paths_agree_on_sales_lines(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/order_lines.parquet")
-    cols = ["QUANTITYORDERED", "PRICEEACH", "SALES", "MSRP"]
-    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    exact = {(r.column_name, r.p): r.value for r in quantiles(raw, cols, probs).collect()}
-    bracketed = {(r.column_name, r.p): r.value for r in quantiles(raw, cols, probs, exact_limit=0, accuracy=1000).collect()}
-    narrowed = {(r.column_name, r.p): r.value
-                for r in quantiles(raw, cols, probs, exact_limit=0, accuracy=300, max_bracket=50).collect()}
-    assert exact == bracketed == narrowed and len(exact) == len(cols) * len(probs)
+def test_one_huge_group_and_very_many_small_ones(spark):
+    n = 400_000
+    df = spark.range(n).selectExpr("IF(id % 4 = 0, id div 8, -1) AS g", "CAST(pmod(xxhash64(id), 1000003) AS double) AS x").repartition(9)
+    pdf = df.toPandas()
+    got = quantiles(df, ["x"], [0.25, 0.5, 1.0], by=["g"]).toPandas().pivot(index="g", columns="p", values="value")
+    expected = pdf.groupby("g").x.quantile([0.25, 0.5, 1.0]).unstack()
+    assert len(got) == len(expected) == n // 8 + 1
+    np.testing.assert_allclose(got.sort_index().values, expected.sort_index().values, rtol=1e-12)
+
+
+def test_groups_with_a_null_key_have_quantiles_and_empty_tables_none(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0), ("a", None), ("b", None)], "g string, x double")
+    assert {(r.g, r.value) for r in quantiles(df, ["x"], [0.5], by=["g"]).collect()} == {(None, 1.5), ("a", 5.0)}
+    assert quantiles(df.limit(0), ["x"], [0.5]).collect() == []
