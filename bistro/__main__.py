@@ -19,7 +19,7 @@ def available() -> dict[str, str]:
     """Job names with the first line of their description."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__:
+        if name.startswith("_"):
             continue
         if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
             out[name] = (inspect.getdoc(fn) or "").splitlines()[0] if inspect.getdoc(fn) else ""

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bistro.plans import activity, catalogue, customers, landed, market, passengers, sales, store
+from bistro.plans.catalogue import top_folded_countries_genres
+from bistro.plans.customers import customer_segment_moves
+from bistro.plans.mart import customer_cohorts, load_sales_warehouse, problem_order_factors, product_affinity, sales_cube
+from bistro.plans.passengers import survivors_by_cabin
 from bistro.plans.run import run_sales_analysis as _run_sales_analysis
+from bistro.plans.survival import predict_survival
 from bistro.session import scratch_path
 from bistro.streaming import curation
 

@@ -3,7 +3,7 @@ k-means clusters.
 
 The per-customer table is small next to the lines, but it still grows with the data, so every
 step is a distributed job: ranking uses range partitioning instead of a global window, quartile
-edges come from the exact bracketed quantiles, and only edges and cluster centres reach the
+edges come from the exact distributed quantiles, and only edges and cluster centres reach the
 driver.
 """
 
