@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,23 @@ def test_secrets_equal_plain_expressions(spark):
     assert seen > 50
 
 
+def test_nothing_of_a_private_key_survives():
+    # Made-up keys: random bytes in base64.
+    chosen = random.Random(7)
+    scanner = secret_scan.scanner_for(secret_scan.RULES)
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    for size, line_break in product((5, 47, 48, 100, 600), ("\n", "\r\n", "\\n", "\n> ", " ")):
+        body = base64.b64encode(chosen.randbytes(size)).decode()
+        lines = [body[k : k + 64] for k in range(0, len(body), 64)]
+        for headers, after in product(([], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", ""]), ("", "\n\nMore text.", " and more.")):
+            text = line_break.join(["Key: " + begin, *headers, *lines, end]) + after
+            assert scanner.redacted(text.encode()).decode() == "Key: [private_key]" + after
+            if line_break != " " or not headers:
+                cut = scanner.redacted(line_break.join(["Key: " + begin, *headers, *lines]).encode() + after.encode()).decode()
+                assert cut.startswith("Key: [private_key]") and lines[-1] not in cut and cut.endswith(after[-5:])
+    assert scanner.redacted(f"{begin} opens a key.\nIt does.".encode()) == b"[private_key] opens a key.\nIt does."
+
+
 def test_personal_data_is_found_where_plain_expressions_find_it(spark):
     # Made-up addresses and numbers; 4539578763621486 has a valid check digit.
     texts = random_texts(3, ["a.b", "@", "x.org", "_", " ", "4539578763621486", "4539 5787-6362", "1.2", ".3.4", "999", "+44 20", "(0)7946 0958", "-", "é"], most=15)
