@@ -36,6 +36,27 @@ def _mod_97(value: Column) -> Column:
     return F.aggregate(chars, F.lit(0), step) == 1
 
 
+# Characters of an account number by country code.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Groups of four, the last one shorter if need be, as many as the country has, so a word that
+    follows is never taken for a group. Codes of unknown length take all groups there are."""
+    forms, known = [], []
+    for length, codes in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        known += codes.split()
+        forms.append(f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+    forms.append(f"(?!{'|'.join(known)})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """``hint`` must occur in a text for the expression to be tried. A span is kept if it is valid and
@@ -64,7 +85,7 @@ BASE_KINDS = (
 )
 KINDS = (
     *BASE_KINDS,
-    Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod_97, "iban|account|bank", "", 0.7),
+    Kind("account", _account_pattern(), _mod_97, "iban|account|bank", "", 0.7),
     Kind("social_security", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda v: F.lit(True), r"social|\bssn\b", "-", 0.3, 0.5),
 )
 

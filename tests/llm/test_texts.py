@@ -101,6 +101,14 @@ def test_account_numbers_and_context(spark):
     assert spans[0][0].score > 0.9 and [s.start for s in spans[4]] == list(range(0, 12000, 8))
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Sample account numbers as banks publish them; the last country code is invented.
+    numbers = ["BE68 5390 0754 7034", "BE68539007547034", "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "ZZ82 1234 5678"]
+    texts = [f"Pay {n}{after}" for n in numbers for after in (" BIC GEBABEBB", " EUR 50", " 2024", ".", "")][:-5] + [f"Pay {numbers[-1]}."]
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data.personal_data(documents(spark, texts)).collect()}
+    assert found == {k: [("account", numbers[k // 5])] for k in range(len(texts))}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     chosen = random.Random(4)
     shared = [[chosen.choice("abcdefgh") for _ in range(60)] for _ in range(3)]
