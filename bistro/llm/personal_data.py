@@ -60,7 +60,7 @@ def _account_pattern() -> str:
 @dataclass(frozen=True)
 class Kind:
     """``hint`` must occur in a text for the expression to be tried. A span is kept if it is valid and
-    its score, with the bonus if ``context`` occurs shortly before it, reaches ``least``."""
+    its score, with the bonus if ``context`` occurs shortly before or after it, reaches ``least``."""
 
     name: str
     pattern: str
@@ -98,13 +98,28 @@ def _running(lengths: Column, at: Column) -> Column:
     return F.when(at < BLOCK, add(F.slice(lengths, F.lit(1), at))).otherwise(add(F.slice(blocks, F.lit(1), block)) + add(F.slice(lengths, block * BLOCK + 1, at - block * BLOCK)))
 
 
-def _spans(kind: Kind, order: int, hits: Column, gaps: Column) -> Column:
+def _pieces(hits: Column, gaps: Column) -> Column:
+    """Gaps and hits in turn, as in the text; long gaps keep only what can be near a hit."""
+    ends = lambda gap: F.when(F.length(gap) > 2 * CONTEXT_CHARS, F.concat(F.left(gap, F.lit(CONTEXT_CHARS)), F.right(gap, F.lit(CONTEXT_CHARS)))).otherwise(gap)
+    return F.flatten(F.transform(gaps, lambda gap, i: F.array(ends(gap), F.coalesce(F.get(hits, i), F.lit("")))))
+
+
+def _around(pieces: Column, i: Column) -> Column:
+    """The text just before and just after hit ``i``, other hits included, on a line each. Every hit has
+    a character at least, so no more than CONTEXT_CHARS gaps and hits can be near on either side."""
+    most = 2 * CONTEXT_CHARS
+    before = F.slice(pieces, F.greatest(F.lit(1), 2 * i + 2 - most), F.least(2 * i + 1, F.lit(most)))
+    after = F.slice(pieces, 2 * i + 3, F.lit(most))
+    return F.concat_ws("\n", F.right(F.array_join(before, ""), F.lit(CONTEXT_CHARS)), F.left(F.array_join(after, ""), F.lit(CONTEXT_CHARS)))
+
+
+def _spans(kind: Kind, order: int, hits: Column, gaps: Column, pieces: Column) -> Column:
     """The hits as structs with their places, from the pieces of text between them."""
     lengths = F.transform(hits, lambda hit, i: F.length(hit) + F.length(F.get(gaps, i)))
 
     def span(hit: Column, i: Column) -> Column:
         start = _running(lengths, i) + F.length(F.get(gaps, i))
-        near = F.lower(F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        near = F.lower(_around(pieces, i)).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + F.length(hit)).alias("end"), F.lit(kind.name).alias("kind"), hit.alias("value"), F.round(score, 2).alias("score"))
 
@@ -122,5 +137,6 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     gaps = lambda k: F.when(F.size(f"hits_{k.name}") > 0, F.split("text", k.pattern, -1))
     proposed = docs.select(F.col(id_col).alias("id"), text.alias("text")).select("id", "text", *(hit(k).alias(f"hits_{k.name}") for k in kinds))
     proposed = proposed.select("id", *(f"hits_{k.name}" for k in kinds), *(gaps(k).alias(f"gaps_{k.name}") for k in kinds))
-    spans = [_spans(k, n, F.col(f"hits_{k.name}"), F.col(f"gaps_{k.name}")) for n, k in enumerate(kinds)]
+    proposed = proposed.select("*", *(_pieces(F.col(f"hits_{k.name}"), F.col(f"gaps_{k.name}")).alias(f"pieces_{k.name}") for k in kinds))
+    spans = [_spans(k, n, *(F.col(f"{part}_{k.name}") for part in ("hits", "gaps", "pieces"))) for n, k in enumerate(kinds)]
     return proposed.select(F.col("id").alias(id_col), F.sort_array(F.concat(*spans)).alias("spans"))

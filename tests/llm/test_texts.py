@@ -109,6 +109,16 @@ def test_account_numbers_end_before_the_next_word(spark):
     assert found == {k: [("account", numbers[k // 5])] for k in range(len(texts))}
 
 
+def test_context_reaches_over_other_hits_and_to_both_sides(spark):
+    # Invented social security numbers.
+    number, far = "123-45-6789", "x" * personal_data.CONTEXT_CHARS
+    texts = [f"SSN of both: {number}, 234-56-7890 and 345-67-8901 (SSN)", f"{number} is the SSN", f"ssn {far} {number} {far} ssn", f"{far * 3} ssn {number} {far * 3} {number}", f"é ssn: {number}, " + f"{number} " * 3]
+    found = {r.doc_id: [s.start for s in r.spans if s.kind == "social_security"] for r in personal_data.personal_data(documents(spark, texts)).collect()}
+    near = lambda t, m: re.search(r"\bssn\b", t[max(0, m.start() - 60) : m.start()].lower() + "\n" + t[m.end() : m.end() + 60].lower())
+    assert found == {k: [m.start() for m in re.finditer(r"\d{3}-\d\d-\d{4}", t) if near(t, m)] for k, t in enumerate(texts)}
+    assert [len(found[k]) for k in range(5)] == [3, 1, 0, 1, 4]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     chosen = random.Random(4)
     shared = [[chosen.choice("abcdefgh") for _ in range(60)] for _ in range(3)]
