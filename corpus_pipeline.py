@@ -28,10 +28,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates: three-word shingles,
-    fingerprints at most two bits apart. Documents without an id stay, rows that share an id stay or go together."""
-    found = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    return docs.join(found.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keeps exactly one row of each group of near duplicates: three-word shingles, fingerprints at most
+    two bits apart. It is the one with the smallest id, then the smallest hash of its text; rows
+    without an id come last. Rows are numbered and written first, as ids may be missing or repeated."""
+    path = scratch_path(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), F.xxhash64("doc.text").alias("hash"), "row")
+    found = simhash.near_duplicates(rows.select(key.alias("key"), "doc.text"), "key", shingle_words=3, radius=2)
+    return rows.join(found.where("component_id.row != key.row").select("key.row"), "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -209,6 +209,14 @@ def test_every_stage_takes_odd_documents_and_none(spark, tmp_path, texts):
     assert docs.where("NOT exact").isEmpty() and (docs.count() > 0) == bool(texts)
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    copied, other, third = "the cat sat on the mat " * 9, "entirely other words stand here " * 9, "and a third text about ships " * 9
+    rows = [(7, copied), (7, copied), (None, copied), (9, copied), (9, other), (None, third), (None, third), (None, "a text of its own")]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows], COLUMNS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, copied), (9, other), (None, third), (None, "a text of its own")])
+
+
 def test_digests_of_landed_documents(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     for row in queries.token_digests(spark, sf001).limit(50).collect():
