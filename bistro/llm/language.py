@@ -18,25 +18,23 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LEAD = b"\n\n"  # stands before every text, so its first bytes have a context
-CLASSES = 96  # commoner bytes have a class each, the rest share one; the table grows with the third power
 BLOCK_BYTES = 1_000_000
 LETTER = regex.compile(r"\p{L}")
 
 
-def _grams(data: bytes, kind_of: np.ndarray, base: int) -> np.ndarray:
-    """The code of each byte with the two before it."""
-    kinds = kind_of[np.frombuffer(LEAD + data, np.uint8)]
-    return (kinds[:-2] * base + kinds[1:-1]) * base + kinds[2:]
+def _grams(data: bytes) -> np.ndarray:
+    """Each byte with the two before it, as a number in base 256."""
+    values = np.frombuffer(LEAD + data, np.uint8).astype(np.int64)
+    return (values[:-2] * 256 + values[1:-1]) * 256 + values[2:]
 
 
 def count_contexts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """(lang, gram, n): how often three bytes stand together, the gram being their value in base 256."""
 
     def count(batches):
-        plain = np.arange(256)
         for batch in batches:
             for lang, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary())):
-                grams, n = np.unique(_grams(text.as_buffer().to_pybytes(), plain, 256), return_counts=True)
+                grams, n = np.unique(_grams(text.as_buffer().to_pybytes()), return_counts=True)
                 yield pa.record_batch({"lang": [lang] * len(n), "gram": grams, "n": n})
 
     counted = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(lang_col, text_col).mapInArrow(count, "lang string, gram bigint, n bigint")
@@ -54,33 +52,41 @@ def _cost(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
 
 
 class ContextTrees:
-    """The trees of all languages, as one table of code lengths in bits: a row for each class of
-    byte after each pair of classes, a column for each language."""
+    """The trees of all languages, as one table of code lengths in bits, a column for each language.
+
+    Every byte value seen in training has a class of its own; the others, which no tree tells apart,
+    share one. The table has a block of rows, one for each class, for each single class as context and
+    for each pair of classes that occurred as one. Other pairs use the block of their second class.
+    """
 
     def __init__(self, langs: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
         self.langs = sorted(set(langs.tolist()))
-        seen = np.bincount(grams % 256, counts, 256)
-        common = np.argsort(-seen, kind="stable")[: CLASSES - 1]
-        common = common[seen[common] > 0]
-        self.base = len(common) + 1
-        self.kind_of = np.full(256, self.base - 1)
-        self.kind_of[common] = np.arange(len(common))
-        self.bits = np.empty((self.base**3, len(self.langs)), np.float32)
-        code = (self.kind_of[grams >> 16] * self.base + self.kind_of[grams >> 8 & 255]) * self.base + self.kind_of[grams & 255]
+        parts = grams >> 16, grams >> 8 & 255, grams & 255
+        seen = np.unique(np.concatenate(parts)).astype(np.int64)
+        base = len(seen) + 1
+        self.kind_of = np.full(256, base - 1, np.int32)
+        self.kind_of[seen] = np.arange(len(seen))
+        first, second, last = (self.kind_of[p.astype(np.int64)] for p in parts)
+        contexts, context = np.unique(first * base + second, return_inverse=True)
+        self.base = base
+        self.block_of = np.tile(np.arange(base, dtype=np.int32), base) * base
+        self.block_of[contexts] = (base + np.arange(len(contexts))) * base
+        self.bits = np.empty(((base + len(contexts)) * base, len(self.langs)), np.float32)
         for k, lang in enumerate(self.langs):
             own = langs == lang
-            triples = np.bincount(code[own], counts[own], self.base**3).reshape((self.base,) * 3).astype(np.float32)
-            pairs = triples.sum(0)
-            chances = np.float32(1 / 256)
-            for level in (pairs.sum(0), pairs, triples):
-                chances = _cost(level, chances)
-            self.bits[:, k] = -np.log2(chances).ravel()
+            count = lambda block, blocks: np.bincount(block[own] * base + last[own], counts[own], blocks * base).reshape(blocks, base).astype(np.float32)
+            pairs = count(second, base)
+            short = _cost(pairs, _cost(pairs.sum(0), np.float32(1 / 256)))
+            long = _cost(count(context, len(contexts)), short[contexts % base])
+            self.bits[:, k] = -np.log2(np.concatenate([short, long])).ravel()
 
     def code_lengths(self, data: bytes) -> np.ndarray:
         total = np.zeros(len(self.langs))
         for at in range(0, len(data), BLOCK_BYTES):
             block = data[max(0, at - 2) : at + BLOCK_BYTES]
-            total += self.bits[_grams(block, self.kind_of, self.base)[min(at, 2) :]].sum(0, dtype=np.float64)
+            kinds = self.kind_of[np.frombuffer(LEAD + block, np.uint8)]
+            rows = self.block_of[kinds[:-2] * self.base + kinds[1:-1]] + kinds[2:]
+            total += self.bits[rows[min(at, 2) :]].sum(0, dtype=np.float64)
         return total
 
     def predict(self, data: bytes | None) -> tuple[str, float]:

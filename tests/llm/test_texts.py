@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -179,6 +181,24 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert [(r.found.lang == "und", r.found.score == 0) for r in odd] == [(True, True)] * 3 + [(False, False)]
 
 
+def test_code_lengths_are_exact_for_any_number_of_byte_values():
+    chosen = random.Random(8)
+    texts = {lang: "".join(chr(chosen.choice(span)) for _ in range(3000)).encode() for lang, span in {"a": range(32, 900), "b": [*range(97, 123), *range(0x4E00, 0x4E80)]}.items()}
+    grams = [(lang, (a * 256 + b) * 256 + c) for lang, text in texts.items() for a, b, c in zip(b"\n\n" + text, b"\n" + text, text)]
+    trees = language.ContextTrees(np.array([g[0] for g in grams], object), np.array([g[1] for g in grams]), np.ones(len(grams), np.int64))
+    probe = texts["a"][:500] + bytes(range(256)) + texts["b"][-500:]
+
+    def chance(text, context, byte):
+        followers = Counter(text[k] for k in range(2, len(text)) if text[k - len(context) : k] == context)
+        shorter = lambda: chance(text, context[1:], byte) if context else 1 / 256
+        whole = followers.total() + len(followers)
+        return followers[byte] / whole if followers[byte] else shorter() * (len(followers) / whole if whole else 1)
+
+    led = b"\n\n" + probe
+    wanted = [-sum(math.log2(chance(b"\n\n" + texts[lang], led[k - 2 : k], led[k])) for k in range(2, len(led))) for lang in "ab"]
+    assert len(set(texts["a"] + texts["b"])) > 128 and trees.code_lengths(probe) == pytest.approx(wanted, rel=1e-5)
+
+
 def test_a_mix_meets_its_targets(spark):
     texts = ["w " * (k % 40) for k in range(600)] + [None]
     docs = documents(spark, texts).withColumn("mix", F.lit("clash"))
