@@ -22,53 +22,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bistro.llm.passages import WordHashes
+from bistro.llm.rolling import Sequence, sliding
 
 SHORTEST = 16
 BLOCK_WORDS = 500_000
-BASE = 0x9E3779B97F4A7C15
 RESULT = "struct<n_words:bigint,runs:array<struct<start:bigint,length:bigint,period:bigint>>,collapsed:string>"
 
 
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ (hashes >> np.uint64(32))
-
-
-def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` values in a row."""
-    span = 1
-    while 2 * span <= width:
-        values = best(values[:-span], values[span:])
-        span *= 2
-    return best(values[: len(values) - width + span], values[width - span :])
-
-
-class Sequence:
-    """Words as hashes, with the hash of any stretch from running sums."""
-
-    def __init__(self, words: np.ndarray) -> None:
-        self.words = words
-        powers = lambda base: np.cumprod(np.append(np.uint64(1), np.full(len(words), base, np.uint64)))
-        self.sums = np.append(np.uint64(0), np.cumsum(words * powers(BASE)[:-1]))
-        self.shift = powers(pow(BASE, -1, 2**64))
-
-    def groups(self, length: int) -> np.ndarray:
-        """Hashes of all stretches of this length."""
-        return _mixed((self.sums[length:] - self.sums[:-length]) * self.shift[: len(self.sums) - length])
-
-    def _equal(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-        return (self.sums[a + length] - self.sums[a]) * self.shift[a] == (self.sums[b + length] - self.sums[b]) * self.shift[b]
-
+class Words(Sequence):
     def extend(self, at: np.ndarray, period: np.ndarray) -> np.ndarray:
         """(start, end, period) of the longest stretches around the seeds in which words one period apart are equal."""
         after, before = np.zeros_like(at), np.zeros_like(at)
-        for step in (1 << k for k in reversed(range(len(self.words).bit_length()))):
-            fits = np.flatnonzero(at + period + after + step <= len(self.words))
+        for step in (1 << k for k in reversed(range(len(self.items).bit_length()))):
+            fits = np.flatnonzero(at + period + after + step <= len(self.items))
             here = at[fits] + after[fits]
-            after[fits[self._equal(here, here + period[fits], step)]] += step
+            after[fits[self.stretches(here, step) == self.stretches(here + period[fits], step)]] += step
             fits = np.flatnonzero(at - before - step >= 0)
             here = at[fits] - before[fits] - step
-            before[fits[self._equal(here, here + period[fits], step)]] += step
+            before[fits[self.stretches(here, step) == self.stretches(here + period[fits], step)]] += step
         return np.column_stack([at - before, at + period + after, period])
 
 
@@ -127,10 +98,10 @@ def find_runs(words: np.ndarray, longest: int) -> np.ndarray:
     runs = _smallest_periods(np.concatenate([_at_lag(words, lag) for lag in range(1, SHORTEST)]))
     if longest < 2 * SHORTEST:
         return runs
-    sequence, reach = Sequence(words), SHORTEST
+    sequence, reach = Words(words), SHORTEST
     while 2 * reach <= longest:
         length = reach // 2
-        own = sequence.groups(length)
+        own = sequence.all_stretches(length)
         inner = runs[(3 * runs[:, 2] <= length) & (runs[:, 1] - runs[:, 0] >= length)]
         covered = np.bincount(inner[:, 0], minlength=len(own) + 1) - np.bincount(inner[:, 1] - length + 1, minlength=len(own) + 1)
         marked = np.where(np.cumsum(covered)[: len(own)] > 0, np.iinfo(np.uint64).max, own)

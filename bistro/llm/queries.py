@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bistro.llm import chat, divergence, language, mixing, neighbours, passages, personal_data, secret_scan, simhash, top_k
+from bistro.llm import chat, divergence, language, mixing, neighbours, passages, personal_data, repeated_bytes, secret_scan, simhash, top_k
 from bistro.llm.bpe import ByteLevelBpe
 from bistro.operators.ranking import rank_first
 from bistro.session import table_path
@@ -131,3 +131,9 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, two by two, and each one's typical terms."""
     return divergence.source_divergence(_landed(spark, data_dir, "documents"))
+
+
+def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to strings of 200 bytes that occur elsewhere too, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated_bytes(_landed(spark, data_dir, "documents"), least_bytes=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
