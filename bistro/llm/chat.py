@@ -3,55 +3,53 @@
 A log that writes a conversation anew after each exchange holds every beginning of it. The hash of
 a conversation's first turns is a sum of the hashes of single turns with their places, so running
 sums give the hash of every beginning at once. A conversation whose hash is that of a longer one's
-beginning is dropped, and of equal ones the smallest id stays.
+beginning is dropped, and of equal ones the smallest id stays. Turns are shuffled once, by
+conversation; beyond that only hashes and ids travel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_TURNS = 256
-HASHES = ("h0", "h1", "h2", "h3")
+
+def _low(value: Column) -> Column:
+    return value.bitwiseAND(0xFFFFFFFF)
 
 
 def turn_prefixes(turns: DataFrame) -> DataFrame:
-    """(conv, turn, last, h0..h3): for each turn the hash of the conversation up to it, and whether it
-    is the last. Sums run within blocks of turns, shifted by the earlier blocks' sums, so a very long
-    conversation is spread over many tasks."""
-    halves = [part for salt in (0, 1) for h in [F.xxhash64(F.lit(salt), "turn", "role", "text")] for part in (F.shiftrightunsigned(h, 32), h.bitwiseAND(0xFFFFFFFF))]
-    per_turn = turns.groupBy("conv", "turn").agg(*(F.sum(h).alias(name) for name, h in zip(HASHES, halves)))
-    per_turn = per_turn.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
-    blocks = per_turn.groupBy("conv", "block").agg(*(F.sum(h).alias(f"{h}_own") for h in HASHES), F.max("turn").alias("block_end"))
-    earlier = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("conv", "block", F.max("block_end").over(Window.partitionBy("conv")).alias("end"), *(F.coalesce(F.sum(f"{h}_own").over(earlier), F.lit(0)).alias(f"{h}_before") for h in HASHES))
-    within = Window.partitionBy("conv", "block").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_turn.join(blocks, ["conv", "block"]).select("conv", "turn", (F.col("turn") == F.col("end")).alias("last"), *((F.sum(h).over(within) + F.col(f"{h}_before")).alias(h) for h in HASHES))
-
-
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+    """(conv, turn, role, text, last, h0, h1): each turn, in order, with the hash of the conversation up
+    to it, and whether it is the last. Rows that repeat exactly are one turn."""
+    in_order = Window.partitionBy("conv").orderBy("turn", "role", "text")
+    turn = F.struct("turn", "role", "text")
+    once = turns.withColumn("again", F.coalesce(F.lag(turn).over(in_order) == turn, F.lit(False))).where("NOT again").drop("again")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [F.sum(part).over(so_far) for salt in (0, 1) for h in [F.xxhash64(F.lit(salt), "turn", "role", "text")] for part in (F.shiftrightunsigned(h, 32), _low(h))]
+    halves = [F.shiftleft(_low(high), 32).bitwiseOR(_low(low)) for high, low in (sums[:2], sums[2:])]
+    return once.select("conv", "turn", "role", "text", F.lead("turn").over(in_order).isNull().alias("last"), halves[0].alias("h0"), halves[1].alias("h1"))
+
+
+def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """(conv): the conversations that are neither the beginning of another nor a copy of one with a smaller id."""
-    prefixes = turn_prefixes(turns)
-    whole = prefixes.where("last").groupBy(*HASHES).agg(F.min("conv").alias("conv"))
-    return whole.join(prefixes.where("NOT last").select(*HASHES).distinct(), list(HASHES), "left_anti").select("conv")
+    whole = prefixes.where("last").groupBy("h0", "h1").agg(F.min("conv").alias("conv"))
+    return whole.join(prefixes.where("NOT last").select("h0", "h1").distinct(), ["h0", "h1"], "left_anti").select("conv")
 
 
 def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """(id, part, n_turns, text) for each maximal conversation: its turns in order, each as
-    ``<|role|>``, its text and ``<|end|>`` on lines of their own.
-
-    Parts hold the turns of ``BLOCK_TURNS`` consecutive numbers each, so no row grows with the length
-    of a conversation; all but very long ones have part 0 only. Rows that repeat exactly count once,
-    different rows of one turn follow each other by role and text. A null role is ``unknown``, a null
-    text empty, a null turn comes first as number -1. Rows without a conversation id aren't part of a
-    conversation and are left out.
+    """(id, n_turns, text) for each maximal conversation: its turns in order, each as ``<|role|>``, its
+    text and ``<|end|>`` on lines of their own.
+
+    A conversation is one text, whatever its length, so it must fit a task. Rows that repeat exactly
+    count once, different rows of one turn follow each other by role and text. A null role is
+    ``unknown``, a null text empty, a null turn comes first as number -1. Rows without a
+    conversation id aren't part of a conversation and are left out.
     """
     named = turns.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("conv"), F.coalesce(F.col(turn_col).cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce(F.col(role_col), F.lit("unknown")).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    ).distinct()
-    kept = named.join(maximal_conversations(named), "conv", "left_semi")
-    part = F.greatest(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(0))
-    gathered = kept.groupBy("conv", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    )
+    prefixes = turn_prefixes(named)
+    kept = prefixes.select("conv", "turn", "role", "text").join(maximal_conversations(prefixes), "conv", "left_semi")
+    gathered = kept.groupBy("conv").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     written = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>")))
-    return gathered.select(F.col("conv").alias(id_col), "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(written, "\n").alias("text"))
+    return gathered.select(F.col("conv").alias(id_col), F.size("turns").cast("long").alias("n_turns"), F.array_join(written, "\n").alias("text"))

@@ -97,11 +97,12 @@ class ContextTrees:
         return self.langs[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
 
-def sample_per_language(docs: DataFrame, id_col: str, lang_col: str, expected: int) -> DataFrame:
-    """About ``expected`` rows of each language, chosen by a hash of the id; the text isn't read for it."""
-    sizes = docs.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("of_lang")).count()
-    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1_000_000)) / 1_000_000
-    return docs.join(F.broadcast(sizes), F.col(lang_col) == F.col("of_lang")).where(draw * F.col("count") < expected)
+def sample_per_language(docs: DataFrame, id_col: str, text_col: str, lang_col: str, expected: int) -> DataFrame:
+    """(lang, text) and more: about ``expected`` rows of each language, chosen by a hash of the id; the text isn't read for it."""
+    docs = docs.select(*(F.col(c).alias(name) for c, name in ((id_col, "id"), (text_col, "text"), (lang_col, "lang"))))
+    sizes = docs.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("texts"))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) / 1_000_000
+    return docs.join(F.broadcast(sizes), "lang").where(draw * F.col("texts") < expected)
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", documents_per_language: int = 2000) -> Column:
@@ -113,8 +114,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     probability of the language given the text if all were equally likely before. A text that is
     null or has no letter is ``und`` with score 0, as is every text when nothing was learned.
     """
-    sample = sample_per_language(docs, id_col, lang_col, documents_per_language)
-    counts = count_contexts(sample, text_col, lang_col).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
+    sample = sample_per_language(docs, id_col, text_col, lang_col, documents_per_language)
+    counts = count_contexts(sample, "text", "lang").toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
     trees = ContextTrees(np.array(counts["lang"].to_pylist(), object), counts["gram"].to_numpy(), counts["n"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 

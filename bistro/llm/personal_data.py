@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 60
 CONTEXT_BONUS = 0.3
-BLOCK = 512
+BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -90,12 +90,25 @@ KINDS = (
 )
 
 
-def _running(lengths: Column, at: Column) -> Column:
-    """Sum of the first ``at`` lengths, by whole blocks first, so a long list isn't summed anew for each item."""
-    add = lambda items: F.aggregate(items, F.lit(0), lambda a, x: a + x)
-    block = F.floor(at / BLOCK).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int")), lambda b: add(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK))))
-    return F.when(at < BLOCK, add(F.slice(lengths, F.lit(1), at))).otherwise(add(F.slice(blocks, F.lit(1), block)) + add(F.slice(lengths, block * BLOCK + 1, at - block * BLOCK)))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once. Whatever stands in a function over items is worked out
+    again for each item, unless it is such a function's argument."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(lengths: Column) -> Column:
+    """0 and the sums of the first 1, 2, ... lengths. Adding to an array copies it, so arrays are kept
+    short: sums run within blocks, then the sums of blocks do, and both are added."""
+    add = lambda items: F.aggregate(items, F.array(F.lit(0)), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
+    numbers = lambda items: F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int"))
+    blocks = _named(lengths, lambda items: F.transform(numbers(items), lambda b: add(F.slice(items, b * BLOCK + 1, F.lit(BLOCK)))))
+
+    def joined(blocks: Column) -> Column:
+        before = add(F.transform(blocks, lambda sums: F.element_at(sums, -1)))
+        own = lambda sums: F.slice(sums, F.lit(1), F.lit(BLOCK))
+        return _named(before, lambda before: F.flatten(F.transform(blocks, lambda sums, b: _named(F.get(before, b), lambda start: F.transform(own(sums), lambda x: x + start)))))
+
+    return _named(blocks, joined)
 
 
 def _pieces(hits: Column, gaps: Column) -> Column:
@@ -115,16 +128,19 @@ def _around(pieces: Column, i: Column) -> Column:
 
 def _spans(kind: Kind, order: int, hits: Column, gaps: Column, pieces: Column) -> Column:
     """The hits as structs with their places, from the pieces of text between them."""
-    lengths = F.transform(hits, lambda hit, i: F.length(hit) + F.length(F.get(gaps, i)))
+    starts = _running(F.transform(hits, lambda hit, i: F.length(hit) + F.length(F.get(gaps, i))))
+
+    def found(text: Column) -> Column:
+        def span(hit: Column, i: Column) -> Column:
+            start = F.get(text["starts"], i) + F.length(F.get(text["gaps"], i))
+            near = F.lower(_around(text["pieces"], i)).rlike(kind.context)
+            score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+            return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + F.length(hit)).alias("end"), F.lit(kind.name).alias("kind"), hit.alias("value"), F.round(score, 2).alias("score"))
 
-    def span(hit: Column, i: Column) -> Column:
-        start = _running(lengths, i) + F.length(F.get(gaps, i))
-        near = F.lower(_around(pieces, i)).rlike(kind.context)
-        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + F.length(hit)).alias("end"), F.lit(kind.name).alias("kind"), hit.alias("value"), F.round(score, 2).alias("score"))
+        return F.filter(F.transform(text["hits"], span), lambda s: kind.valid(s["value"]) & (s["score"] >= kind.least))
 
-    found = F.filter(F.transform(hits, span), lambda s: kind.valid(s["value"]) & (s["score"] >= kind.least))
-    return F.when(F.size(hits) > 0, found).otherwise(F.array())
+    parts = F.struct(hits.alias("hits"), gaps.alias("gaps"), pieces.alias("pieces"), starts.alias("starts"))
+    return F.when(F.size(hits) > 0, _named(parts, found)).otherwise(F.array())
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:

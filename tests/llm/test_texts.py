@@ -97,10 +97,10 @@ def test_personal_data_is_found_where_plain_expressions_find_it(spark):
 
 def test_account_numbers_and_context(spark):
     # A well-known sample account number, and an invented social security number.
-    texts = ["IBAN GB82 WEST 1234 5698 7654 32.", "GB83 WEST 1234 5698 7654 32", "social security 123-45-6789", "part 123-45-6789", "1.2.3.4 " * 1500]
+    texts = ["IBAN GB82 WEST 1234 5698 7654 32.", "GB83 WEST 1234 5698 7654 32", "social security 123-45-6789", "part 123-45-6789", "1.2.3.4 " * 100_000]
     spans = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).collect()}
     assert [[s.kind for s in spans[k]] for k in range(4)] == [["account"], [], ["social_security"], []]
-    assert spans[0][0].score > 0.9 and [s.start for s in spans[4]] == list(range(0, 12000, 8))
+    assert spans[0][0].score > 0.9 and [s.start for s in spans[4]] == list(range(0, 800_000, 8))
 
 
 def test_account_numbers_end_before_the_next_word(spark):
@@ -242,3 +242,10 @@ def test_digests_of_landed_documents(spark, sf001):
     for row in queries.token_digests(spark, sf001).limit(50).collect():
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
     assert os.path.basename(queries.tokenizer_file()) == queries.TOKENIZER
+
+
+def test_languages_are_learned_beside_columns_of_any_name(spark):
+    docs = documents(spark, ["the cat and the dog", "der Hund und die Katze"] * 20).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en").otherwise("de"))
+    clashing = docs.withColumns({name: F.lit(1) for name in ("count", "of_lang", "texts", "id", "n")})
+    found = clashing.select("doc_id", language.train(clashing)("text")["lang"].alias("found")).collect()
+    assert {r.found for r in found if r.doc_id % 2 == 0 and r.doc_id < 40} == {"en"}

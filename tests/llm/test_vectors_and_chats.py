@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -52,7 +54,24 @@ def test_snapshots_of_a_growing_chat_collapse(spark):
     rows = [(c, n, role, text) for c, turns in logs.items() for n, (role, text) in enumerate(turns)]
     rows += [(3, 0, "user", "hello"), (7, None, None, None), (None, 0, "user", "lost")] + [(8, n, "user", str(n)) for n in range(600)] + [(9, n, "user", str(n)) for n in range(300)]
     found = chat.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
-    found = {(r.conv_id, r.part): (r.n_turns, r.text) for r in found.collect()}
-    assert sorted(found) == [(3, 0), (5, 0), (6, 0), (7, 0), (8, 0), (8, 1), (8, 2)]
-    assert found[3, 0] == (4, "<|user|>\nhello\n<|end|>\n<|assistant|>\nhi\n<|end|>\n<|user|>\n\n<|end|>\n<|assistant|>\nbye\n<|end|>")
-    assert found[8, 2][0] == 600 - 512
+    found = {r.conv_id: (r.n_turns, r.text) for r in found.collect()}
+    assert sorted(found) == [3, 5, 6, 7, 8]
+    assert found[3] == (4, "<|user|>\nhello\n<|end|>\n<|assistant|>\nhi\n<|end|>\n<|user|>\n\n<|end|>\n<|assistant|>\nbye\n<|end|>")
+    assert found[8] == (600, "\n".join(f"<|user|>\n{n}\n<|end|>" for n in range(600)))
+
+
+def test_kept_chats_equal_a_comparison_of_all(spark):
+    # Made-up turns, numbered from anywhere, some missing, some logged twice.
+    draw = random.Random(2)
+    logs = {}
+    for conv in range(400):
+        known = logs[draw.randrange(conv)] if conv and draw.random() < 0.6 else []
+        first = known[-1][0] + 1 if known else draw.choice([0, 0, 255])
+        logs[conv] = known[: draw.randint(0, len(known))] or [(first + k, draw.choice(["user", "assistant"]), draw.choice("abc")) for k in range(draw.randint(1, 4))]
+    rows = [(conv, *turn) for conv, turns in logs.items() for turn in turns for _ in range(draw.choice([1, 1, 1, 2]))]
+    draw.shuffle(rows)
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
+    beginning = lambda a, b: b[: len(a)] == a
+    kept = {a for a, one in logs.items() if not any(beginning(one, other) and (len(one) < len(other) or b < a) for b, other in logs.items() if a != b)}
+    assert {r.conv_id: r.text for r in found.collect()} == {c: "\n".join(f"<|{role}|>\n{text}\n<|end|>" for _, role, text in logs[c]) for c in kept}
+    assert chat.format_conversations(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")).isEmpty()
