@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistro.operators.joins import with_group_stats
-from bistro.operators.quantiles import quantile_table
+from bistro.operators.quantiles import narrow, quantile_table
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -146,10 +146,11 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR of the box, and outlier counts per group.
 
     The per-group quartiles are broadcast to the rows if groups are few, then one aggregate finds the
-    whiskers and counts the outliers.
+    whiskers and counts the outliers. ``df`` is worked out once.
     """
     by = list(by)
-    q = quantile_table(df, [col], [0.25, 0.5, 0.75], ["q1", "median", "q3"], by).drop("column_name")
+    df = narrow(df, [col], by)
+    q = quantile_table(df, [col], [0.25, 0.5, 0.75], ["q1", "median", "q3"], by, narrowed=True).drop("column_name")
     x = F.col(col).cast("double")
     vals = df.where(x.isNotNull() & ~F.isnan(x))
     if by:

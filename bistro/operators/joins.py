@@ -82,13 +82,18 @@ def same_group(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "
     return df.join(renamed, match, how).drop(*[f"_group{i}" for i in range(len(by))])
 
 
+def held_if_few(groups: DataFrame) -> tuple[DataFrame, bool]:
+    """The same rows, and whether there are at most ``MAX_BROADCAST_GROUPS``. So few are worked out at once and held by the driver."""
+    rows = groups.limit(MAX_BROADCAST_GROUPS + 1).collect()
+    few = len(rows) <= MAX_BROADCAST_GROUPS
+    return (groups.sparkSession.createDataFrame([tuple(r) for r in rows], groups.schema) if few else groups), few
+
+
 def with_group_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Adds the columns of ``stats``, which has one row per group, to the group's rows.
 
     Up to ``MAX_BROADCAST_GROUPS`` groups are broadcast, so rows are not shuffled on a few hot keys.
     More groups than that are joined by a shuffle.
     """
-    rows = stats.limit(MAX_BROADCAST_GROUPS + 1).collect()
-    if len(rows) <= MAX_BROADCAST_GROUPS:
-        stats = F.broadcast(df.sparkSession.createDataFrame([tuple(r) for r in rows], stats.schema))
-    return same_group(df, stats, by)
+    stats, few = held_if_few(stats)
+    return same_group(df, F.broadcast(stats) if few else stats, by)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bistro.functions.text import PADDED_PLAIN_NUMBER, strip_lower
 from bistro.operators.columns import columns_of_kind
-from bistro.operators.quantiles import quantile_table, quantiles_with
+from bistro.operators.quantiles import narrow, quantile_table, quantiles_with
 from bistro.operators.ranking import top_per_group
 
 
@@ -49,8 +49,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
     Booleans are not numeric; NaN counts as missing. All statistics are null for a column
-    without values, std is null below two values. The counts, means and extremes come from the same
-    pass as the quantile sketch.
+    without values, std is null below two values. ``df`` is worked out once.
     """
     cols = list(cols) if cols is not None else columns_of_kind(df, "numeric")
     if not cols:
@@ -178,9 +177,10 @@ def date_parse_rates(df: DataFrame, parse, table_name: str, cols: Sequence[str]
                       F.try_divide(F.col("_ok").cast("double"), F.col("_rows")).alias("parse_share"))
 
 
-def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, by: Sequence[str] = ()) -> DataFrame:
+def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, by: Sequence[str] = (),
+               narrowed: bool = False) -> DataFrame:
     """Q1, Q3 and the fences Q1 - k IQR, Q3 + k IQR per column (and group)."""
-    q = quantile_table(df, cols, [0.25, 0.75], ["q1", "q3"], by)
+    q = quantile_table(df, cols, [0.25, 0.75], ["q1", "q3"], by, narrowed=narrowed)
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns({"lower": F.col("q1") - k * iqr, "upper": F.col("q3") + k * iqr})
 
@@ -197,9 +197,10 @@ def iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
 def iqr_outlier_rate(df: DataFrame, cols: Sequence[str], k: float = 1.5, skip_zero_iqr: bool = False) -> DataFrame:
     """Per column: quartiles, fences, count of values strictly outside them and their share of all rows.
 
-    Fences come from one pass; the counts from a second pass with the fences as literals.
+    The counts come from a last pass with the fences as literals; ``df`` is worked out once.
     """
-    fences = {r["column_name"]: r for r in iqr_fences(df, cols, k).collect()}
+    df = narrow(df, cols)
+    fences = {r["column_name"]: r for r in iqr_fences(df, cols, k, narrowed=True).collect()}
 
     def outside(c):
         f = fences.get(c)

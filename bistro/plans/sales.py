@@ -18,7 +18,7 @@ from bistro.operators import aggregate as A
 from bistro.operators.distributions import box_stats, correlation_matrix, histogram
 from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_rate, null_profile, top_values, value_range
 from bistro.operators.quality import retention_report, rule_violations
-from bistro.operators.quantiles import quantiles
+from bistro.operators.quantiles import narrow, quantiles
 from bistro.operators.ranking import ranked_top
 from bistro.session import cut_lineage, scratch_path, table_path
 from bistro.sources.files import read_parquet, write_parquet
@@ -236,29 +236,18 @@ def measure_correlations(lines: DataFrame) -> DataFrame:
     return correlation_matrix(lines, CORRELATED_MEASURES)
 
 
-def narrow_input(lines: DataFrame, cols) -> DataFrame:
-    """The few columns a multi-pass statistic needs, checkpointed once.
-
-    For lines that are still a lazy cleaning plan: cleaning ends in a de-duplicating shuffle of
-    whole rows, and statistics that read their input two or three times (range then bins, fences
-    then counts) would repeat it on every pass. Writing the narrow projection once is far smaller.
-    """
-    return cut_lineage(lines.select(*cols))
-
-
 def sales_histogram(lines: DataFrame, bins: int = 30) -> DataFrame:
-    """Reads ``lines`` twice (range, then bins): pass materialised lines (``cleaned_lines``) or wrap
-    them in ``narrow_input``."""
-    return histogram(lines, "SALES", bins)
+    """Line sales amounts in equal bins. The amounts are written once, as their range is needed first."""
+    return histogram(narrow(lines, ["SALES"]), "SALES", bins)
 
 
 def sales_box_stats(lines: DataFrame) -> DataFrame:
-    """Reads ``lines`` three times (sketch, quartiles, whiskers); see ``sales_histogram``."""
+    """Box-plot numbers of line sales per product line."""
     return box_stats(lines, "SALES", ["PRODUCTLINE"])
 
 
 def outlier_rates(lines: DataFrame) -> DataFrame:
-    """Reads ``lines`` three times (sketch, fences, counts); see ``sales_histogram``."""
+    """Outliers of the key measures by the 1.5 IQR rule."""
     return iqr_outlier_rate(lines, list(POSITIVE_COLUMNS))
 
 

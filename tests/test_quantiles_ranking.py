@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from bistro.operators import quantiles as quantiles_module
 from bistro.operators.quantiles import quantiles
 from bistro.operators.ranking import bin_by_edges, rank_first, sample_rows
 
@@ -106,3 +107,24 @@ def test_groups_with_a_null_key_have_quantiles_and_empty_tables_none(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0), ("a", None), ("b", None)], "g string, x double")
     assert {(r.g, r.value) for r in quantiles(df, ["x"], [0.5], by=["g"]).collect()} == {(None, 1.5), ("a", 5.0)}
     assert quantiles(df.limit(0), ["x"], [0.5]).collect() == []
+
+
+@pytest.mark.parametrize("parts", [4, 65_536])
+def test_quantiles_of_any_size_and_spread_equal_numpy(spark, monkeypatch, parts):
+    """Few parts make many passes, as very many rows would."""
+    monkeypatch.setattr(quantiles_module, "PARTS", parts)
+    draws = np.random.default_rng(5)
+    groups = {
+        "spread": np.concatenate([10.0 ** draws.uniform(-300, 300, 400), -(10.0 ** draws.uniform(-300, 300, 400))]),
+        "near": 1 + draws.integers(0, 1000, 500) * 2.0**-52,
+        "ties": draws.integers(-3, 3, 700).astype(float),
+        "tiny": np.array([5e-324, 1e-323, 0.0, -5e-324]),
+        "one": np.array([7.25]),
+        None: draws.normal(size=301),
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None), ("none", float("nan"))]
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    found = quantiles_module.quantiles(spark.createDataFrame(rows, "g string, v double"), ["v"], probs, ["g"]).collect()
+    assert len(found) == len(groups) * len(probs)
+    for row in found:
+        assert row.value == pytest.approx(np.quantile(groups[row.g], row.p), rel=1e-12, abs=1e-323)
