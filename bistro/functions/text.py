@@ -106,8 +106,9 @@ def duration_parts(c: str | Column) -> tuple[Column, Column]:
 
 
 def leading_integer(c: str | Column) -> Column:
-    """First token as an integer whatever its unit ('90 min' -> 90, '2 Seasons' -> 2)."""
-    return whole_number(first_token(c))
+    """First token as an integer whatever its unit ('90 min' -> 90, '2 Seasons' -> 2), if it is digits only."""
+    token = first_token(c)
+    return F.when(token.rlike("^[0-9]+$"), token.try_cast("bigint"))
 
 
 def split_list(c: str | Column, sep: str = ",") -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 import re
 from collections.abc import Mapping, Sequence
 
@@ -102,8 +104,8 @@ def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
 
 
 def complete_cases(df: DataFrame) -> DataFrame:
-    """Drops rows with a null in any column."""
-    return df.na.drop(how="any")
+    """Drops rows with a null in any column. NaN and empty text are values."""
+    return df.where(functools.reduce(operator.and_, [F.col(f"`{c}`").isNotNull() for c in df.columns]))
 
 
 def keep_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:

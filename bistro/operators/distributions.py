@@ -90,6 +90,26 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
                                                            F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+def whole_number_histograms(values: DataFrame, bins: int = 30) -> DataFrame:
+    """(measure, bin, lower, upper, count) of the whole numbers ``value`` of each ``measure``, in bins of equal
+    width from its smallest to its largest one; nulls are left out.
+
+    Bins are worked out in whole numbers, so a value on an edge is always in the bin above. One pass
+    counts the distinct values of all measures; the rest reads these counts.
+    """
+    counts = values.where(F.col("value").isNotNull()).groupBy("measure", "value").agg(F.count("*").alias("_rows"))
+    # Twice the edges, as those of a single value are half numbers.
+    ends = counts.groupBy("measure").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+    one = (F.col("_min") == F.col("_max")).cast("long")
+    ends = ends.select("measure", (2 * F.col("_min") - one).alias("_low"), (2 * F.col("_max") + one).alias("_high"))
+    place = F.least(F.expr(f"(2 * value - _low) * {bins} div (_high - _low) + 1"), F.lit(bins)).cast("int")
+    filled = counts.join(ends, "measure").groupBy("measure", place.alias("bin")).agg(F.sum("_rows").alias("count"))
+    edge = lambda n: (F.col("_low") * bins + n * (F.col("_high") - F.col("_low"))) / (2.0 * bins)
+    frame = ends.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    frame = frame.select("measure", "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"))
+    return frame.join(filled, ["measure", "bin"], "left").withColumn("count", F.coalesce("count", F.lit(0)))
+
+
 def grouped_histogram(df: DataFrame, col: str, by: Sequence[str], bins: int = 30) -> DataFrame:
     """Per-group counts on edges shared by all groups; every group gets every bin (0 when empty).
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bistro.functions.dates import CATALOGUE_DATE_FORMAT, parse_date
-from bistro.functions.text import duration_parts, fold_key, is_null_like, split_list, strip, strip_lower
-from bistro.operators.distributions import histogram
+from bistro.functions.text import duration_parts, fold_key, is_null_like, leading_integer, split_list, strip, strip_lower
+from bistro.operators.distributions import histogram, whole_number_histograms
+from bistro.operators.impute import nullify_sentinel
 from bistro.operators.profile import cardinality, rare_values, top_values
 from bistro.operators.quality import casing_report, commonest_values, logical_duplicates, top_duplicate_keys
 from bistro.operators.quantiles import quantile_table
@@ -290,6 +291,14 @@ def sample_titles(raw: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     return sample_rows(raw, n, "show_id", seed)
 
 
+def catalogue_number_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release years and leading numbers of durations, whatever their unit, as the raw catalogue has them:
+    30 bins each. Year 0 means missing."""
+    measures = nullify_sentinel(load_titles(spark, data_dir), "release_year", 0).select(
+        F.col("release_year").cast("long").alias("release_year"), leading_integer("duration").alias("duration"))
+    return whole_number_histograms(measures.unpivot([], ["release_year", "duration"], "measure", "value"))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------------------------
 
 def _s(expr: str) -> str:
@@ -425,3 +434,15 @@ WHERE date_added_dt IS NOT NULL GROUP BY 1 ORDER BY 1"""
 SEASON_COUNTS_SQL = f"""
 SELECT seasons, COUNT(*) AS count FROM ({CLEAN_TITLES_SQL}) WHERE type = 'TV Show' AND seasons IS NOT NULL
 GROUP BY 1 ORDER BY 1"""
+
+CATALOGUE_NUMBER_HISTOGRAMS_SQL = r"""
+WITH numbers AS (
+  SELECT 'release_year' AS measure, CAST(release_year AS BIGINT) AS v FROM titles WHERE release_year <> 0
+  UNION ALL
+  SELECT 'duration', CAST(regexp_extract(duration, '^\s*([0-9]+)(\s|$)', 1) AS BIGINT) FROM titles
+  WHERE regexp_matches(duration, '^\s*[0-9]+(\s|$)')),
+ends AS (SELECT measure, MIN(v) AS lo, MAX(v) AS hi FROM numbers GROUP BY 1),
+bins AS (SELECT measure, lo, hi, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM ends)
+SELECT b.measure, b.bin, (30 * lo + (b.bin - 1) * (hi - lo)) / 30.0 AS lower, (30 * lo + b.bin * (hi - lo)) / 30.0 AS upper,
+       (SELECT COUNT(*) FROM numbers n WHERE n.measure = b.measure AND LEAST((n.v - lo) * 30 // (hi - lo) + 1, 30) = b.bin) AS count
+FROM bins b"""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bistro.plans.activity import BRANCH_SCHEMA, COMMIT_SCHEMA, PULL_SCHEMA
 from bistro.session import scratch_path
-from bistro.sources.files import read_csv, read_json_records, read_parquet, write_parquet
+from bistro.sources.files import read_csv, read_csv_quoted, read_json_records, read_parquet, write_parquet
 
 ORDER_LINE_SCHEMA = (
     "ORDERNUMBER bigint, QUANTITYORDERED int, PRICEEACH double, ORDERLINENUMBER int, SALES double, ORDERDATE string, "
@@ -62,3 +64,32 @@ def import_repo_records(spark: SparkSession, landed_dir: str, out_dir: str | Non
     imported = read_parquet(spark, f"{target}/repo_commits")
     return imported.select("sha", "branch", F.col("commit.author.name").alias("author_name"),
                            F.col("commit.author.date").alias("author_date"))
+
+
+PASSENGER_SCHEMA = ("PassengerId bigint, Split string, Survived int, Pclass int, Name string, Sex string, Age double, SibSp int, "
+                    "Parch int, Ticket string, Fare double, Cabin string, Embarked string")
+MISSING_MARKERS = ("NA", "N/A", "NaN", "null")
+
+
+def import_passenger_files(spark: SparkSession, files: Mapping[str, str], out_dir: str | None = None) -> DataFrame:
+    """Reads passenger files (UTF-8 CSV with a header row), named by split, into one typed manifest.
+
+    An empty field and the markers NA, N/A, NaN and null, spelled so, are missing in every column; other
+    text stays as it is. A column that a file lacks is null, a number that does not read fails the
+    import. The manifest is written to ``<out_dir>/manifest``, and ``<out_dir>/missing_values`` counts the
+    missing values by file and column.
+    """
+    target = out_dir or scratch_path(spark, "passengers")
+    manifest = None
+    for split, path in files.items():
+        text = read_csv_quoted(spark, path, MISSING_MARKERS, multiline=True, infer=False, line_sep="\n")
+        text = text.withColumn("Split", F.lit(split))
+        value = lambda f: F.nullif(F.col(f.name), F.lit("")) if f.name in text.columns else F.lit(None)
+        part = text.select(*(value(f).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(PASSENGER_SCHEMA)))
+        manifest = part if manifest is None else manifest.unionByName(part)
+    write_parquet(manifest, f"{target}/manifest")
+    manifest = read_parquet(spark, f"{target}/manifest")
+    columns = [c for c in manifest.columns if c != "Split"]
+    missing = manifest.groupBy("Split").agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+    write_parquet(missing.unpivot(["Split"], columns, "column_name", "missing"), f"{target}/missing_values")
+    return manifest

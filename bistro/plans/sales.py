@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from bistro.functions.dates import ORDER_LINE_TS_FORMAT, date_parts, month_name, parse_timestamp, weekday_name
 from bistro.functions.numeric import exact_mean, exact_sum, round_half_even
 from bistro.operators import aggregate as A
+from bistro.operators.columns import complete_cases
 from bistro.operators.distributions import box_stats, correlation_matrix, histogram
 from bistro.operators.profile import cardinality, describe_numeric, iqr_outlier_rate, null_profile, top_values, value_range
 from bistro.operators.quality import retention_report, rule_violations
 from bistro.operators.quantiles import narrow, quantiles
 from bistro.operators.ranking import ranked_top
 from bistro.session import cut_lineage, scratch_path, table_path
-from bistro.sources.files import read_parquet, write_parquet
+from bistro.sources.files import read_csv, read_parquet, write_csv, write_parquet
 
 CRITICAL_COLUMNS = ("ORDERNUMBER", "SALES", "ORDERDATE", "CUSTOMERNAME")
 POSITIVE_COLUMNS = ("QUANTITYORDERED", "PRICEEACH", "SALES")
@@ -416,6 +417,18 @@ def key_insights(lines: DataFrame, top_n: int = 20) -> DataFrame:
                       "top_territory", "average_order_value", "top20_pct", "common_deal_size")
 
 
+def complete_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw sales lines with a value in every column, written as UTF-8 CSV with a header row and read back.
+
+    Only null is missing: 'NA', blank text and zeros are values. Nothing else changes, so repeated
+    lines stay, and lines that went through once all go through again.
+    """
+    lines = complete_cases(load_order_lines(spark, data_dir))
+    target = out_dir or scratch_path(spark, "complete-lines")
+    write_csv(lines, target)
+    return read_csv(spark, target, schema=lines.schema, multiline=True, line_sep="\n")
+
+
 # Reference SQL (DuckDB, over the landed tables as views named after them) -----------------------
 
 _LINE_COLUMNS = ("ORDERNUMBER, QUANTITYORDERED, PRICEEACH, ORDERLINENUMBER, SALES, ORDERDATE, STATUS, QTR_ID, MONTH_ID, "
@@ -664,3 +677,7 @@ TOP_COUNTRIES_BY_SALES_SQL = _over_clean("""
 SELECT COUNTRY, SUM(SALES) AS total_sales FROM c GROUP BY 1 ORDER BY total_sales DESC, COUNTRY LIMIT 15""")
 
 ANNUAL_SALES_SQL = _over_clean("SELECT YEAR_ID, SUM(SALES) AS total_sales FROM c GROUP BY 1 ORDER BY 1")
+
+COMPLETE_ORDER_LINES_SQL = "SELECT * FROM order_lines WHERE NOT (" + " OR ".join(f"{c} IS NULL" for c in (
+    "ORDERNUMBER QUANTITYORDERED PRICEEACH ORDERLINENUMBER SALES ORDERDATE STATUS QTR_ID MONTH_ID YEAR_ID PRODUCTLINE MSRP PRODUCTCODE "
+    "CUSTOMERNAME PHONE ADDRESSLINE1 ADDRESSLINE2 CITY STATE POSTALCODE COUNTRY TERRITORY CONTACTLASTNAME CONTACTFIRSTNAME DEALSIZE").split()) + ")"

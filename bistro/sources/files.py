@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,10 +69,10 @@ def read_csv_encoded(spark: SparkSession, path: str, encoding: str, **kwargs) ->
 
 
 def read_csv_quoted(spark: SparkSession, path: str, na_values: Sequence[str] = ("",), multiline: bool = False,
-                    schema: StructType | str | None = None) -> DataFrame:
+                    schema: StructType | str | None = None, infer: bool = True, line_sep: str | None = None) -> DataFrame:
     """Reads quoted CSV (separators and doubled quotes inside quotes) and turns the given marker
     texts into null in text columns. Only the empty field is null by default, so 'NA' stays text."""
-    df = read_csv(spark, path, schema=schema, multiline=multiline)
+    df = read_csv(spark, path, schema=schema, multiline=multiline, infer=infer, line_sep=line_sep)
     tokens = [t for t in na_values if t != ""]
     return nullify_tokens(df, tokens) if tokens else df
 
@@ -102,22 +104,26 @@ def read_landed(spark: SparkSession, path: str, schema: StructType | str | None
     return read_parquet(spark, path, schema)
 
 
-def load_tables(spark: SparkSession, paths: Mapping[str, str], reader=read_parquet) -> tuple[dict[str, DataFrame], list[str]]:
+def load_tables(spark: SparkSession, paths: Mapping[str, str], reader=read_parquet) -> tuple[dict[str, DataFrame], DataFrame]:
     """Loads named tables and registers each as a temporary view.
 
-    Returns the loaded tables and the names whose input could not be read, instead of failing
-    on the first missing file.
+    Returns the loaded tables, and a row (name, status, row_count) for every name: ``loaded``, or
+    ``missing`` if nothing is there, or ``unreadable`` if what is there can't be read. One file's state
+    never keeps another from loading.
     """
-    loaded, missing = {}, []
+    loaded, report = {}, []
     for name, path in paths.items():
         try:
             df = reader(spark, path)
-        except Exception:
-            missing.append(name)
-            continue
-        df.createOrReplaceTempView(name)
-        loaded[name] = df
-    return loaded, missing
+            report.append((name, "loaded", df.count()))
+        except AnalysisException as failure:
+            report.append((name, "missing" if failure.getCondition() == "PATH_NOT_FOUND" else "unreadable", None))
+        except (PySparkException, Py4JJavaError):
+            report.append((name, "unreadable", None))
+        else:
+            df.createOrReplaceTempView(name)
+            loaded[name] = df
+    return loaded, spark.createDataFrame(report, "name string, status string, row_count bigint")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
