@@ -7,6 +7,8 @@ are never read again and no output is written twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from bistro.plans.market import CURATED_ORDER, MARKET_RAW_SCHEMA, curate_market_
 from bistro.plans.store import STORE_RAW_SCHEMA, curate_store_sales
 from bistro.sources.files import read_parquet
 
+# Names the folder of every complete result; a row appears in one step, as a file of its own.
+PUBLISHED = "published"
+
+
 def landed_files(data_dir: str, table: str) -> str:
     """A pattern for a stream over one landed table, be it a single file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
@@ -53,14 +59,19 @@ def stream_margin_monthly(spark: SparkSession, landing: str, kpi_path: str, chec
 
     Exact sums per (anio, mes, category) live in checkpointed state with no watermark, so rows
     count however late they arrive; the key space is months x categories, not rows. Each
-    micro-batch replaces the published table with the full, updated result.
+    micro-batch writes the full, updated result to a new folder, which ``read_margin_monthly`` follows
+    only once it is complete: a reader sees the old table or the new one, never a part. Folders that
+    were followed before stay, as someone may still read them.
     """
     curated = curate_store_sales(_source(spark, landing, STORE_RAW_SCHEMA, glob, max_files_per_trigger))
     sums = curated.groupBy("anio", "mes", "category").agg(
         F.sum(F.col("sales").cast(MONEY)).alias("sales_sum"), F.sum(F.col("profit").cast(MONEY)).alias("profit_sum"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(kpi_path)
+        version = f"{epoch:012d}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{kpi_path}/{version}")
+        published = spark.createDataFrame([(epoch, version)], "epoch bigint, version string").withColumn("at", F.current_timestamp())
+        published.coalesce(1).write.mode("append").parquet(f"{kpi_path}/{PUBLISHED}")
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -68,8 +79,10 @@ def stream_margin_monthly(spark: SparkSession, landing: str, kpi_path: str, chec
 
 
 def read_margin_monthly(spark: SparkSession, kpi_path: str) -> DataFrame:
-    """The published monthly KPI with its margin percentage."""
-    sums = read_parquet(spark, kpi_path)
+    """The monthly KPI published last, with its margin percentage."""
+    published = read_parquet(spark, f"{kpi_path}/{PUBLISHED}")
+    version = published.agg(F.max_by("version", F.struct("epoch", "at"))).first()[0]
+    sums = read_parquet(spark, f"{kpi_path}/{version}")
     out = sums.select("anio", "mes", "category", F.col("sales_sum").cast("double").alias("total_sales"),
                       F.col("profit_sum").cast("double").alias("total_profit"))
     out = out.withColumn("margen_pct", kpi_margin_pct("total_profit", "total_sales"))

@@ -123,10 +123,16 @@ def test_streaming_margin_counts_late_rows_once(spark, sf001):
     parts = raw.withColumn("_b", F.col("row_id") % 3)
     parts.where("_b = 0").drop("_b").write.parquet(f"{landing}/b0")
     curation.stream_margin_monthly(spark, f"{landing}/*", kpi, ckpt).awaitTermination()
+    before = curation.read_margin_monthly(spark, kpi)
+    shown = _multiset(before)
+    # A result that a stopped run left half written has no row among the published ones.
+    spark.range(3).write.parquet(f"{kpi}/000000000009-half")
+    assert _multiset(curation.read_margin_monthly(spark, kpi)) == shown
     parts.where("_b > 0").drop("_b").write.parquet(f"{landing}/b1")
     curation.stream_margin_monthly(spark, f"{landing}/*", kpi, ckpt).awaitTermination()
     got = _multiset(curation.read_margin_monthly(spark, kpi))
-    assert got == _multiset(jobs.margin_kpi_monthly(spark, sf001))
+    assert got == _multiset(jobs.margin_kpi_monthly(spark, sf001)) != shown
+    assert _multiset(before) == shown  # a reader that began before the last commit still finds its rows
 
 
 def test_dropped_rows_reconcile_with_the_stage_report(spark, odd):
