@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from bistro.operators.joins import with_group_stats
 from bistro.operators.quantiles import narrow, quantile_table
+from bistro.session import cut_lineage
+
+# The density's series: cells per bandwidth, terms, and the distance in bandwidths at which exp(-t^2 / 2) is zero.
+CELLS_PER_BANDWIDTH = 8
+KERNEL_TERMS = 24
+KERNEL_REACH = 39
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -138,8 +144,14 @@ def grouped_histogram(df: DataFrame, col: str, by: Sequence[str], bins: int = 30
 def density_curve(df: DataFrame, col: str, points: int = 200, hist_bins: int = 30) -> DataFrame:
     """Gaussian kernel density on a grid of ``points`` from min to max, bandwidth s x n^(-1/5) with
     s the sample standard deviation, and the curve scaled by n x (max - min) / hist_bins to overlay
-    a histogram. Values are counted first, so the kernel sum runs over distinct values x grid
-    points, not rows x grid points. Null when n < 2 or s = 0."""
+    a histogram. Null when n < 2 or s = 0.
+
+    A fast Gauss transform: values in a cell a fraction of the bandwidth wide are summed up as moments
+    around its middle, and the grid is worked out from the cells alone. With u a value's and t a grid
+    point's distance from the middle in bandwidths, exp(-(t - u)^2 / 2) is exp(-t^2 / 2) exp(-u^2 / 2)
+    times the series of exp(t u). As |t u| stays below 2.5, the terms left out are less than 1e-12 of
+    the value, in the thinnest tail too; beyond ``KERNEL_REACH`` the kernel is zero in double precision.
+    """
     x = F.col(col).cast("double")
     base = df.where(x.isNotNull() & ~F.isnan(x)).select(x.alias("v"))
     st = base.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
@@ -150,10 +162,21 @@ def density_curve(df: DataFrame, col: str, points: int = 200, hist_bins: int = 3
         return grid.select("k", F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("density"),
                            F.lit(None).cast("double").alias("scaled"))
     h = s * n ** (-1 / 5)
-    per_value = base.groupBy("v").agg(F.count("*").alias("w"))
-    pts = per_value.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
+    width, step = h / CELLS_PER_BANDWIDTH, (hi - lo) / (points - 1)
+    cell = F.floor((F.col("v") - F.lit(lo)) / F.lit(width))
+    middle = F.lit(lo) + (F.col("cell") + 0.5) * F.lit(width)
+    values = base.select("v", cell.alias("cell")).select("cell", ((F.col("v") - middle) / F.lit(h)).alias("u"))
+    values = values.withColumn("e", F.exp(-F.col("u") * F.col("u") / 2))
+    cells = values.groupBy("cell").agg(*[F.sum(F.col("e") * F.pow("u", F.lit(j))).alias(f"m{j}") for j in range(KERNEL_TERMS)])
+
+    place = lambda reach: F.least(F.greatest(F.floor((middle - F.lit(lo) + F.lit(reach * h)) / F.lit(step)), F.lit(0)), F.lit(points - 1))
+    near = cells.withColumn("k", F.explode(F.sequence(place(-KERNEL_REACH), place(KERNEL_REACH))))
     xk = F.lit(lo) + F.col("k") * F.lit(hi - lo) / F.lit(points - 1)
-    kern = pts.groupBy("k").agg(F.sum(F.col("w") * F.exp(-F.pow((xk - F.col("v")) / F.lit(h), 2) / 2)).alias("_s"))
+    near = near.withColumn("t", (xk - middle) / F.lit(h))
+    series = F.col(f"m{KERNEL_TERMS - 1}")
+    for j in range(KERNEL_TERMS - 1, 0, -1):
+        series = F.col(f"m{j - 1}") + series * F.col("t") / j
+    kern = near.groupBy(F.col("k").cast("int").alias("k")).agg(F.sum(F.exp(-F.col("t") * F.col("t") / 2) * series).alias("_s"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     scale = n * (hi - lo) / hist_bins
     out = grid.join(kern, on="k", how="left")
@@ -192,17 +215,29 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
 def compare_distributions(df: DataFrame, split: str, numeric: Sequence[str], categorical: Sequence[str],
                           bins: int = 30) -> DataFrame:
     """Split against split, column by column: numeric columns on bins shared by both splits,
-    categorical columns by value; share = count / non-null values of that column in that split."""
-    parts = []
+    categorical columns by value; share = count / non-null values of that column in that split.
+
+    ``df`` is read twice however many columns there are: once for the ends of the bins, once to count
+    all columns' buckets together.
+    """
+    given = {}
     for c in numeric:
-        h = grouped_histogram(df, c, [split], bins)
-        parts.append(h.select(F.lit(c).alias("column_name"), split, F.col("bin").cast("string").alias("bucket"), "count"))
-    for c in categorical:
-        cnt = df.where(F.col(c).isNotNull()).groupBy(split, F.col(c).cast("string").alias("bucket")).agg(F.count("*").alias("count"))
-        parts.append(cnt.select(F.lit(c).alias("column_name"), split, "bucket", "count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    totals = out.groupBy("column_name", split).agg(F.sum("count").alias("_t"))
+        x = F.col(c).cast("double")
+        given[c] = F.when(~F.isnan(x), x)
+    ends = df.agg(F.count("*"), *[end(x) for x in given.values() for end in (F.min, F.max)]).first()[1:]
+    buckets = {c: F.col(c).cast("string") for c in categorical}
+    for i, (c, x) in enumerate(given.items()):
+        if ends[2 * i] is not None:
+            lo, hi, _ = bin_edges(ends[2 * i], ends[2 * i + 1], bins)
+            buckets[c] = F.when(x.isNotNull(), bin_index(x, lo, hi, bins)).cast("string")
+    pieces = [F.struct(F.lit(c).alias("column_name"), b.alias("bucket")) for c, b in buckets.items()]
+    pieces = pieces or [F.struct(F.lit("").alias("column_name"), F.lit(None).cast("string").alias("bucket"))]
+    keys = ["column_name", split, "bucket"]
+    counts = df.select(split, F.inline(F.array(*pieces))).where("bucket IS NOT NULL").groupBy(*keys).agg(F.count("*").alias("count"))
+    counts = cut_lineage(counts)
+    totals = counts.groupBy("column_name", split).agg(F.sum("count").alias("_t"))
+    number = F.explode(F.sequence(F.lit(1), F.lit(bins)).cast("array<string>"))
+    empty = totals.where(F.col("column_name").isin(*given)).select("column_name", split, number.alias("bucket"), F.lit(0).alias("count"))
+    out = counts.unionByName(empty).groupBy(*keys).agg(F.sum("count").alias("count"))
     return out.join(totals, on=["column_name", split], how="inner").select(
         "column_name", split, "bucket", "count", F.try_divide(F.col("count").cast("double"), F.col("_t")).alias("share"))

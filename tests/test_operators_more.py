@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from bistro.operators import impute as I
 from bistro.operators import joins as J
 from bistro.operators import quality as Q
 from bistro.operators import ranking as R
+from bistro.operators.distributions import compare_distributions, density_curve
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +116,26 @@ def test_key_checks_rules_and_retention(spark, people):
     assert v == {"v": 2, "id": 1}
     ret = Q.retention_report(people, Cl.complete_cases(people)).first()
     assert (ret.rows_before, ret.rows_after, ret.rows_removed, ret.retention_pct, ret.null_cells_after) == (5, 2, 3, 40.0, 0)
+
+
+def test_density_equals_the_direct_sum_in_thin_tails_too(spark):
+    rng = np.random.default_rng(5)
+    v = np.concatenate([rng.lognormal(2, 1, 3000), [900.0, 900.0]])  # a wide gap before the last values
+    rows = spark.createDataFrame([(float(x),) for x in v] + [(None,), (float("nan"),)], "v double")
+    got = density_curve(rows, "v", 200, 30).orderBy("k").collect()
+    h = v.std(ddof=1) * len(v) ** -0.2
+    grid = v.min() + np.arange(200) * (v.max() - v.min()) / 199
+    direct = np.exp(-(((grid[:, None] - v) / h) ** 2) / 2).sum(1) / (len(v) * h * np.sqrt(2 * np.pi))
+    kept = direct > 1e-290  # below that, double precision itself has fewer digits
+    assert kept.sum() > 40 and direct[kept].min() < 1e-30
+    np.testing.assert_allclose(np.array([r.density for r in got])[kept], direct[kept], rtol=1e-10)
+    np.testing.assert_allclose([r.density for r in got], direct, rtol=0, atol=1e-15)
+
+
+def test_splits_are_compared_in_two_passes_whatever_the_columns(spark):
+    rows = spark.createDataFrame([("a", 0.0, None, "x"), ("a", 10.0, None, None), ("b", 10.0, None, "x"), ("b", None, None, "y")],
+                                 "split string, n double, none double, c string")
+    got = {tuple(r)[:3]: (r["count"], r.share) for r in compare_distributions(rows, "split", ["n", "none"], ["c"], 2).collect()}
+    assert got == {("n", "a", "1"): (1, 0.5), ("n", "a", "2"): (1, 0.5), ("n", "b", "1"): (0, 0.0), ("n", "b", "2"): (1, 1.0),
+                   ("c", "a", "x"): (1, 1.0), ("c", "b", "x"): (1, 0.5), ("c", "b", "y"): (1, 0.5)}
+    assert compare_distributions(rows, "split", ["none"], []).count() == 0
