@@ -79,3 +79,12 @@ def test_hot_customer_is_one_row(spark, sf001):
     metrics = customers.customer_metrics(spark, sf001)
     counts = metrics.groupBy("CUSTOMERNAME").count().where(F.col("count") > 1).count()
     assert counts == 0
+
+
+def test_fewer_different_rows_than_clusters(spark):
+    rows = spark.createDataFrame([(0.0,), (0.0,), (5.0,)], "x double")
+    out, centres = kmeans_segments(rows, ["x"], k=4)
+    assert sorted(map(tuple, out.collect())) == [(0.0, 0), (0.0, 0), (5.0, 1)]
+    assert sorted(map(tuple, centres.collect())) == [(0, 0.0), (1, 5.0)]
+    none, no_centres = kmeans_segments(rows.limit(0), ["x"], k=4)
+    assert none.columns == ["x", "cluster"] and none.count() == no_centres.count() == 0
