@@ -9,10 +9,13 @@ a commit log so a stopped run restarts without losing or doubling rows.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bistro.functions.dates import MARKET_DATE_FORMATS, parse_date, partition_keys
@@ -45,6 +48,9 @@ MARKET_RAW_SCHEMA = (
 )
 ORDERS_TABLE = "orders_curated"
 RAW_TABLE = "orders_raw"
+LATE_TABLE = "orders_incremental"
+COMMITS = "_commits"
+COMMIT_SCHEMA = "batch int, folder string, months array<struct<anio:int,mes:string>>"
 
 
 def load_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,24 +130,19 @@ def market_numeric_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Incremental rerun ------------------------------------------------------------------------------
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
+def _commits(spark: SparkSession, target: str) -> list[Row]:
+    """One row per committed batch, in order: its number, its folder and the months it wrote."""
     try:
-        return read_parquet(spark, path)
-    except AnalysisException:
-        return None
-
-
-def _stages_done(spark: SparkSession, log_path: str) -> dict[int, set[str]]:
-    logged = _read_log(spark, log_path)
-    done: dict[int, set[str]] = {}
-    if logged is not None:
-        for r in logged.collect():
-            done.setdefault(r["batch"], set()).add(r["stage"])
-    return done
+        return read_parquet(spark, f"{target}/{COMMITS}", COMMIT_SCHEMA).orderBy("batch").collect()
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
-def _record(spark: SparkSession, log_path: str, batch: int, stage: str) -> None:
-    spark.createDataFrame([(batch, stage)], "batch int, stage string").coalesce(1).write.mode("append").parquet(log_path)
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def index_batches(raw: DataFrame, batches: int, key: str = "index") -> list[tuple[int, int]]:
@@ -154,47 +155,62 @@ def index_batches(raw: DataFrame, batches: int, key: str = "index") -> list[tupl
 
 
 def recurate_late_partitions(spark: SparkSession, raw: DataFrame, target: str, ranges: Sequence[tuple[int, int]],
-                             key: str = "index", stop_after: tuple[int, str] | None = None) -> DataFrame:
-    """Processes ``raw`` in arrival batches (``key`` in [lo, hi)), rewriting only touched partitions.
-
-    Per batch: (1) the touched (anio, mes) partitions are rebuilt from the target's current rows
-    plus the batch's curated rows and staged in ``target/_staging/batch=i``; (2) the staged rows
-    replace exactly those partitions (dynamic partition overwrite); (3) the batch is logged as
-    committed. A restart skips committed batches, re-applies a staged one, and re-stages otherwise,
-    so no row is lost or doubled. ``stop_after`` = (batch, stage) interrupts the run right after
-    that step, for exercising restarts.
+                             key: str = "index", table: str = LATE_TABLE, stop_after: tuple[int, str] | None = None) -> DataFrame:
+    """Processes ``raw`` in arrival batches (``key`` in [lo, hi)), rewriting only touched months, each once.
+
+    Per batch: (1) the months it touches are rebuilt from the table's current rows plus the batch's
+    curated rows, in a new folder of the batch under ``target``; (2) one row in the commit log names
+    that folder and its months; (3) the catalog partitions of those months are pointed at it. The log
+    decides: a restart skips the batches it names, points the partitions as it says, also in a catalog
+    that has lost them, and does the others anew, so no row is lost or doubled.
+
+    Months that a later batch of the same run replaced are removed; folders of earlier runs, or of a
+    batch that was stopped before its commit, stay. ``stop_after`` = (batch, "staged" or "committed")
+    interrupts the run right after that step, for exercising restarts. Returns the table's rows.
     """
-    log_path = f"{target.rstrip('/')}/_commit_log"
-    done = _stages_done(spark, log_path)
-    curated_schema = curate_market_orders(raw).schema
+    target = target.rstrip("/")
+    schema = curate_market_orders(raw).schema
+    catalog.drop_table_elsewhere(spark, table, target)
+    columns = [(c, schema[c].dataType.simpleString()) for c in CURATED_ORDER if c not in ("anio", "mes")]
+    catalog.create_external_table(spark, table, columns, [("anio", "int"), ("mes", "string")], target)
+    folder_of: dict[tuple[int, str], str] = {}
+
+    def point(months: Sequence[tuple[int, str]]) -> None:
+        catalog.point_partitions(spark, table, [({"anio": m[0], "mes": m[1]}, folder_of[m]) for m in months])
+
+    def commit(folder: str, months: Sequence[tuple[int, str]]) -> None:
+        folder_of.update({(anio, mes): f"{target}/{folder}/anio={anio}/mes={mes}" for anio, mes in months})
+
+    committed = _commits(spark, target)
+    for c in committed:
+        commit(c["folder"], [tuple(m) for m in c["months"]])
+    point(list(folder_of))
+    done, own = {c["batch"] for c in committed}, set()
     for i, (lo, hi) in enumerate(ranges):
-        stages = done.get(i, set())
-        if "committed" in stages:
+        if i in done:
             continue
-        staging = f"{target.rstrip('/')}/_staging/batch={i:06d}"
-        if "staged" not in stages:
-            batch = curate_market_orders(raw.where((F.col(key) >= lo) & (F.col(key) < hi)))
-            touched = [(r["anio"], r["mes"]) for r in batch.select("anio", "mes").distinct().collect()]
-            existing = _read_log(spark, target)
-            combined = batch
-            if touched and existing is not None and "anio" in existing.columns:
-                # The touched months (at most one per calendar month) become a partition filter, so
-                # only those folders are read.
-                only = F.lit(False)
-                for anio, mes in touched:
-                    only = only | ((F.col("anio") == anio) & (F.col("mes") == mes))
-                current = read_parquet(spark, target, curated_schema).where(only)
-                combined = current.select(*CURATED_ORDER).unionByName(batch)
-            write_parquet(combined, staging)
-            _record(spark, log_path, i, "staged")
-            if stop_after == (i, "staged"):
-                raise RuntimeError(f"stopped after staging batch {i}")
-        staged = read_parquet(spark, staging, curated_schema).select(*CURATED_ORDER)
-        write_partitioned(staged, target, ["anio", "mes"], dynamic=True)
-        if stop_after == (i, "applied"):
-            raise RuntimeError(f"stopped after applying batch {i}")
-        _record(spark, log_path, i, "committed")
-    return read_parquet(spark, target, curated_schema).select(*CURATED_ORDER)
+        rows = curate_market_orders(raw.where((F.col(key) >= lo) & (F.col(key) < hi)))
+        months = [tuple(r) for r in rows.select("anio", "mes").distinct().collect()]
+        replaced = [m for m in months if m in folder_of]
+        if replaced:
+            # At most one condition per calendar month; only those partitions are read.
+            only = reduce(or_, [(F.col("anio") == anio) & (F.col("mes") == mes) for anio, mes in replaced])
+            rows = spark.table(table).where(only).select(*CURATED_ORDER).unionByName(rows)
+        folder = f"batch-{i:06d}-{uuid.uuid4().hex[:12]}"
+        if months:
+            write_partitioned(rows, f"{target}/{folder}", ["anio", "mes"])
+        if stop_after == (i, "staged"):
+            raise RuntimeError(f"stopped after staging batch {i}")
+        spark.createDataFrame([(i, folder, months)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/{COMMITS}")
+        if stop_after == (i, "committed"):
+            raise RuntimeError(f"stopped after committing batch {i}")
+        superseded = own & {folder_of[m] for m in replaced}
+        commit(folder, months)
+        point(months)
+        own |= {folder_of[m] for m in months}
+        for path in superseded:
+            _remove_folder(spark, path)
+    return spark.table(table).select(*CURATED_ORDER)
 
 
 def recurate_late_partitions_job(spark: SparkSession, data_dir: str, batches: int = 4, out_dir: str | None = None

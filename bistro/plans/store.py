@@ -119,21 +119,12 @@ def register_sales_table(spark: SparkSession, location: str, database: str = ANA
     else:
         catalog.create_database(spark, database)
     name = f"{database}.{table}"
-    if spark.catalog.tableExists(name):
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.quote_ident(database)}.{catalog.quote_ident(table)}") \
-            .where("col_name = 'Location'").select("data_type").first()
-        if current is None or current[0].rstrip("/") != _qualified_location(spark, location):
-            catalog.drop_table(spark, name)
+    catalog.drop_table_elsewhere(spark, name, location)
     catalog.create_external_table(spark, name, CURATED_TABLE_COLUMNS, PARTITION_COLUMNS, location)
     catalog.repair_partitions(spark, name)
     return spark.table(name)
 
 
-def _qualified_location(spark: SparkSession, location: str) -> str:
-    loc = location.rstrip("/")
-    return loc if "://" in loc or loc.startswith("file:") else f"file:{loc}"
-
-
 def register_sales_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curates the export, then publishes it through the catalog."""
     curated = curate_store_sales_job(spark, data_dir)

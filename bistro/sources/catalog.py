@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +47,38 @@ def repair_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {_qualified(name)}")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder of a declared table; None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(name)}").where("col_name = 'Location'").select("data_type").first()
+    return row and row[0].rstrip("/")
+
+
+def drop_table_elsewhere(spark: SparkSession, name: str, location: str) -> None:
+    """Drops a table definition that belongs to another folder than ``location``."""
+    place = location.rstrip("/")
+    if table_location(spark, name) not in (None, place if "://" in place or place.startswith("file:") else f"file:{place}"):
+        drop_table(spark, name)
+
+
+def point_partitions(spark: SparkSession, name: str, partitions: Sequence[tuple[Mapping[str, object], str]]) -> None:
+    """Registers the given partitions, each (its column values, its folder), and moves those that are
+    registered already to their new folder. No other partition is listed or touched.
+
+    A reader sees a partition's old folder or its new one, never rows of both.
+    """
+    if not partitions:
+        return
+    value = lambda v: _sql_string(v) if isinstance(v, str) else str(v)
+    specs = ["PARTITION (" + ", ".join(f"{quote_ident(c)} = {value(v)}" for c, v in keys.items()) + ")" for keys, _ in partitions]
+    places = [_sql_string(folder) for _, folder in partitions]
+    added = " ".join(f"{spec} LOCATION {place}" for spec, place in zip(specs, places))
+    spark.sql(f"ALTER TABLE {_qualified(name)} ADD IF NOT EXISTS {added}")
+    for spec, place in zip(specs, places):
+        spark.sql(f"ALTER TABLE {_qualified(name)} {spec} SET LOCATION {place}")
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drops a table definition if present; an external table's files survive."""
     spark.sql(f"DROP TABLE IF EXISTS {_qualified(name)}")

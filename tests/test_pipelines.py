@@ -74,28 +74,50 @@ def test_incremental_curation_survives_stops(spark, odd):
     with pytest.raises(RuntimeError):
         market.recurate_late_partitions(spark, raw, target, ranges, stop_after=(1, "staged"))
     with pytest.raises(RuntimeError):
-        market.recurate_late_partitions(spark, raw, target, ranges, stop_after=(3, "applied"))
+        market.recurate_late_partitions(spark, raw, target, ranges, stop_after=(3, "committed"))
     final = market.recurate_late_partitions(spark, raw, target, ranges)
     assert _multiset(final) == expected
+    spark.sql(f"DROP TABLE {market.LATE_TABLE}")  # a catalog that lost the table gets it back from the commit log
     again = market.recurate_late_partitions(spark, raw, target, ranges)
     assert _multiset(again) == expected
 
 
+def _files_by_month(df):
+    """Each month's files, with the times they were written at."""
+    months = {}
+    for path in df.inputFiles():
+        path = path.removeprefix("file:").replace("///", "/")
+        months.setdefault(tuple(path.split("/")[-3:-1]), set()).add((path, os.path.getmtime(path)))
+    return months
+
+
 def test_incremental_batch_leaves_untouched_partitions(spark, sf001):
     raw = market.load_market_orders(spark, sf001)
     target = tempfile.mkdtemp(prefix="bistro-incr-")
     lo, hi = raw.agg(F.min("index"), F.max("index")).first()
-    market.recurate_late_partitions(spark, raw, target, [(lo, hi + 1)])
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/anio=*/mes=*/*.parquet")}
+    before = _files_by_month(market.recurate_late_partitions(spark, raw, target, [(lo, hi + 1)]))
     late = raw.where(F.col("index") == lo).withColumn("index", F.lit(hi + 10).cast("long"))
-    touched = market.curate_market_orders(late).select("anio", "mes").distinct().collect()
-    market.recurate_late_partitions(spark, raw.unionByName(late), target, [(lo, hi + 1), (hi + 1, hi + 11)])
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/anio=*/mes=*/*.parquet")}
-    touched_dirs = {f"anio={r.anio}/mes={r.mes}" for r in touched}
-    for path, mtime in before.items():
-        if not any(d in path for d in touched_dirs):
-            assert after.get(path) == mtime
-    assert market.read_parquet(spark, target).count() == market.curate_market_orders(raw).count() + late.count()
+    touched = {(f"anio={r.anio}", f"mes={r.mes}") for r in market.curate_market_orders(late).select("anio", "mes").distinct().collect()}
+    final = market.recurate_late_partitions(spark, raw.unionByName(late), target, [(lo, hi + 1), (hi + 1, hi + 11)])
+    after = _files_by_month(final)
+    assert touched and len(before) > len(touched) and before.keys() == after.keys()
+    assert {m for m in before if before[m] != after[m]} == touched
+    assert final.count() == market.curate_market_orders(raw).count() + late.count()
+
+
+def test_months_replaced_in_a_run_are_removed(spark, odd):
+    raw = market.load_market_orders(spark, odd)
+    target = tempfile.mkdtemp(prefix="bistro-incr-")
+    final = market.recurate_late_partitions(spark, raw, target, market.index_batches(raw, 3))
+    read = {p.removeprefix("file:").replace("///", "/") for p in final.inputFiles()}
+    assert read == set(glob.glob(f"{target}/batch-*/anio=*/mes=*/*.parquet"))
+
+
+def test_an_empty_export_gives_an_empty_table(spark, odd):
+    raw = market.load_market_orders(spark, odd)
+    target = tempfile.mkdtemp(prefix="bistro-incr-")
+    none = market.recurate_late_partitions(spark, raw.limit(0), target, [(0, 10)])
+    assert none.schema.names == list(market.CURATED_ORDER) and none.count() == 0
 
 
 def test_streaming_curation_resumes_without_loss_or_doubling(spark, sf001):

@@ -125,3 +125,19 @@ def test_command_line_runner_writes_a_job_result(spark, sf001, capsys):
     out = tempfile.mkdtemp(prefix="bistro-cli-") + "/kpi"
     assert main(["margin_kpi", sf001, "--out", out]) == 0
     assert read_parquet(spark, out).count() == jobs.margin_kpi(spark, sf001).count()
+
+
+def test_pointed_partitions_are_the_only_ones_touched(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2020, "01"), (2, 2020, "02")], "x int, y int, m string")
+    rows.write.partitionBy("y", "m").parquet(f"{tmp_path}/old")
+    spark.createDataFrame([(7, 2020, "01")], rows.schema).write.partitionBy("y", "m").parquet(f"{tmp_path}/new")
+    catalog.drop_table(spark, "pointed")
+    catalog.create_external_table(spark, "pointed", [("x", "int")], [("y", "int"), ("m", "string")], f"{tmp_path}/old")
+    month = {"y": 2020, "m": "01"}
+    catalog.point_partitions(spark, "pointed", [(month, f"{tmp_path}/old/y=2020/m=01")])
+    assert [tuple(r) for r in spark.table("pointed").collect()] == [(1, 2020, "01")]  # the other folder isn't looked for
+    catalog.point_partitions(spark, "pointed", [(month, f"{tmp_path}/new/y=2020/m=01")])
+    assert [tuple(r) for r in spark.table("pointed").collect()] == [(7, 2020, "01")]
+    catalog.point_partitions(spark, "pointed", [])
+    assert catalog.table_location(spark, "pointed").endswith("/old") and catalog.table_location(spark, "absent_table") is None
+    catalog.drop_table(spark, "pointed")
