@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from bistro.session import cut_lineage
 
 MAX_REPEATS = 3
-KEY_BINS = 65_536
+LEAST_WEIGHT = 0.1
+BINS_PER_OCTAVE = 2048  # of keys: whatever the weights are, no bin gets more than about 0.02% of a source
 BROADCAST_SOURCES = 100_000
 
 
@@ -23,9 +24,12 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def ordinary_words(text: Column | str, words: Column) -> Column:
-    """A light quality weight: 1 for a mean word length of 3 to 10 characters, else 0.25."""
-    return F.when((F.length(text) / F.nullif(words, F.lit(0))).between(4, 11), 1.0).otherwise(0.25)
+def letter_share(text: Column | str) -> Column:
+    """A light quality weight in any script, with or without spaces: the share of characters that are
+    letters or their marks, at least ``LEAST_WEIGHT``. Tables of numbers, markup and noise come later
+    in the random order than prose."""
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+    return F.coalesce(F.greatest(letters / F.nullif(F.length(text), F.lit(0)), F.lit(LEAST_WEIGHT)), F.lit(LEAST_WEIGHT))
 
 
 def source_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -66,7 +70,7 @@ def mix_sources(docs: DataFrame, source_weight, id_col: str = "doc_id", text_col
     """
     size = word_count(text_col)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + F.lit(0.5)) / F.lit(float(2**53))
-    key = -F.log(draw) / ordinary_words(text_col, size)
+    key = -F.log(draw) / letter_share(text_col)
     drawn = cut_lineage(docs.select(F.col(source_col).alias("source"), size.alias("size"), key.alias("key")))
     sources = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = cut_lineage(source_targets(cut_lineage(source_weight(sources)), max_repeats))
@@ -74,7 +78,7 @@ def mix_sources(docs: DataFrame, source_weight, id_col: str = "doc_id", text_col
     budgets = sources.withColumn("epochs", epochs).withColumn("words", F.round("target").cast("long") - F.col("epochs") * F.col("source_size"))
 
     # The budget ends in one bin of keys per source, and there at one key.
-    binned = drawn.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS))
+    binned = drawn.withColumn("bin", F.floor(F.log2("key") * BINS_PER_OCTAVE))
     bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("size"))
     same = lambda left, right: left["source"].eqNullSafe(right["source"])
     wanted = budgets.select("source", "words")

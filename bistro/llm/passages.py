@@ -6,7 +6,8 @@ a period, lies in a difference cover. For any two numbers such a cover has a com
 both into it, so two equal passages have an equal anchor at the same distance from their starts. Only
 around repeated anchors are whole passages hashed and compared.
 
-Documents are dealt into chunks, and each chunk reports a hash once, with a mark if it holds it twice.
+Documents are dealt into chunks of a bounded number of characters, so long texts don't gather in one
+task; a single text is never split. Each chunk reports a hash once, with a mark if it holds it twice.
 A passage common to millions of documents thus gives a row per chunk, not per document.
 """
 
@@ -17,12 +18,13 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bistro.llm.dealing import deal_by_length
+
 #: Every number below the period is a difference of two members of the cover, modulo the period.
 COVERS = {1: (0,), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
-DOCUMENTS_PER_CHUNK = 2000
 HASH_COLUMNS = (("a", np.int64), ("b", np.int32))
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # two odd numbers, for two independent hashes
 
@@ -121,9 +123,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     by single spaces. A null or empty text has no words and keeps an empty text. Equality is decided
     by 96-bit hashes of the words in order.
     """
-    chunks = max(1, -(-docs.count() // DOCUMENTS_PER_CHUNK))
-    chunk: Column = F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(chunks))
-    dealt = docs.select(chunk.alias("chunk"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).groupBy("chunk")
+    dealt = deal_by_length(docs, id_col, text_col)[0].groupBy("chunk")
 
     def report_anchors(texts: pa.Table) -> pa.Table:
         return _once(texts["chunk"], _anchors(ChunkWords(texts["text"]), window_words)[1][:, None])

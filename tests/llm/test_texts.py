@@ -139,6 +139,15 @@ def test_repeated_passages_equal_brute_force(spark):
             assert (row.n_words, row.n_removed) == (len(own), len(gone)) and row.kept == " ".join(w for j, w in enumerate(own) if j not in gone)
 
 
+def test_passages_of_very_long_texts_and_of_none(spark):
+    chosen = random.Random(9)
+    long = " ".join(str(chosen.randint(0, 10**9)) for _ in range(400_000))  # over four million characters
+    shared = " ".join(long.split()[1000:1050])
+    found = {r.doc_id: r for r in passages.remove_repeated_passages(documents(spark, [long, "before " + shared, long[:99]])).collect()}
+    assert [(found[k].n_words, found[k].n_removed) for k in (0, 1)] == [(400_000, 50), (51, 50)] and found[1].kept == "before"
+    assert found[2].n_removed == 0 and passages.remove_repeated_passages(documents(spark, [])).count() == 0
+
+
 def test_covering_masks_avoid_any_bits_within_the_radius():
     for radius in (2, 4):
         masks = simhash.covering_masks(radius)
@@ -212,6 +221,21 @@ def test_a_mix_meets_its_targets(spark):
         assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 40
 
 
+def test_quality_counts_in_any_script(spark):
+    prose, thai, numbers = "The ships left early. ", "เรือออกจากท่าเช้านี้", "12.50 | 99.10 | "
+    found = documents(spark, [prose, thai, "船今天早上离开了港口。", numbers, "", None]).select("doc_id", mixing.letter_share("text").alias("w")).collect()
+    weights = {r.doc_id: r.w for r in found}
+    assert min(weights[k] for k in (0, 1, 2)) > 0.7 and {weights[k] for k in (3, 4, 5)} == {mixing.LEAST_WEIGHT}
+    # Of a source without spaces, half is taken, and of its texts of letters more than of its tables.
+    texts = [(thai if k % 2 else numbers.replace(" ", "")) + str(k) for k in range(4000)]
+    docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") < 2000, "a").otherwise("b"))
+    mixed = mixing.mix_sources(docs, lambda sources: sources.withColumn("weight", F.when(F.col("source") == "a", 1).otherwise(3)))
+    taken = Counter()
+    for r in mixed.where("source = 'a'").select("doc_id", "mix.taken").collect():
+        taken[r.doc_id % 2] += r.taken
+    assert taken.total() == 1000 and taken[1] > 2 * taken[0] > 0
+
+
 def test_targets_stop_at_the_limit_and_pass_on_the_rest(spark):
     sources = spark.createDataFrame([("a", 10, 3), ("b", 100, 1), ("c", 1000, 1), ("d", 0, 2)], "source string, source_size bigint, weight int")
     found = {r.source: r.target for r in mixing.source_targets(sources).collect()}
