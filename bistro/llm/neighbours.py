@@ -2,8 +2,12 @@
 
 The trees are fitted on a bounded sample and every vector is then filed under one leaf of each tree.
 A query walks all trees at once through one priority queue: it always opens the branch, of any tree,
-that it is closest to having taken, until it has seen its share of leaves. The vectors of those
-leaves are compared with it exactly.
+that it is closest to having taken. The vectors of the leaves it reaches are compared with it exactly.
+
+The walk ends early where the vectors have structure. The k-th nearest vector of the sample is at least
+as far as the k-th nearest of all, and nothing behind a cut is nearer than the cut. So once a tree has
+no unopened branch within that distance, its opened leaves hold every neighbour, and no other leaf is
+read. Otherwise the walk ends at its share of leaves.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from bistro.llm.top_k import SHARD_ROWS, best_per_query, matrix_of, search, usable
 
@@ -22,6 +27,8 @@ TREES = 8
 SAMPLE = 16_384
 SAMPLE_PER_LEAF = 256
 SEARCHED = 0.2
+QUERIES_AT_ONCE = 256
+ROUNDING = 1e-5  # more than single precision can be wrong by in a squared distance of unit vectors
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -37,6 +44,7 @@ class Forest:
 
     def __init__(self, sample: np.ndarray, trees: int, per_leaf: int, seed: int = 5) -> None:
         sample = unit(sample)
+        self.sample = sample.astype(np.float32)
         self.depth = max(0, int(np.log2(max(1, len(sample) / per_leaf))))
         self.nodes, self.trees = 2**self.depth - 1, trees
         normals = np.random.default_rng(seed).normal(size=(trees, self.nodes, sample.shape[1]))
@@ -60,20 +68,39 @@ class Forest:
             node[:, tree] = at - self.nodes
         return node
 
-    def search(self, vectors: np.ndarray, leaves: int) -> list[list[tuple[int, int]]]:
-        """For each vector the (tree, leaf) pairs that a best-first walk over all trees reaches first."""
+    def reach(self, vectors: np.ndarray, k: int) -> np.ndarray:
+        """A distance, between unit vectors, within which each vector has ``k`` neighbours; its own copy in
+        the sample doesn't count."""
+        if len(self.sample) <= k:
+            return np.full(len(vectors), np.inf)
+        vectors, out = unit(vectors).astype(np.float32), [np.empty(0)]
+        for at in range(0, len(vectors), QUERIES_AT_ONCE):
+            products = vectors[at : at + QUERIES_AT_ONCE] @ self.sample.T
+            nearest = np.partition(products, len(self.sample) - k - 1, axis=1)[:, len(self.sample) - k - 1]
+            out.append(np.sqrt(np.maximum(0, 2 - 2 * nearest.astype(float)) + ROUNDING))
+        return np.concatenate(out)
+
+    def search(self, vectors: np.ndarray, leaves: int, k: int) -> list[list[tuple[int, int]]]:
+        """For each vector the (tree, leaf) pairs to look in for its ``k`` nearest: all those within reach in
+        one tree, or else the first ``leaves`` of a best-first walk over all trees."""
         sides = np.einsum("qd,tnd->qtn", unit(vectors), self.normals) - self.cuts
         found = []
-        for margins in sides.tolist():
+        for margins, reach in zip(sides.tolist(), self.reach(vectors, k).tolist()):
             # An entry is the largest margin by which the vector is on the other side of a cut.
-            queue, seen = [(0.0, tree, 0) for tree in range(self.trees)], []
+            queue, seen, unopened = [(0.0, tree, 0) for tree in range(self.trees)], [], [1] * self.trees
             while queue and len(seen) < leaves:
                 missed, tree, node = heapq.heappop(queue)
+                unopened[tree] -= 1
                 while node < self.nodes:
                     margin = margins[tree][node]
-                    heapq.heappush(queue, (max(missed, abs(margin)), tree, 2 * node + 1 + (margin <= 0)))
+                    if max(missed, abs(margin)) <= reach:
+                        heapq.heappush(queue, (max(missed, abs(margin)), tree, 2 * node + 1 + (margin <= 0)))
+                        unopened[tree] += 1
                     node = 2 * node + 1 + (margin > 0)
                 seen.append((tree, node - self.nodes))
+                if not unopened[tree]:
+                    seen = [place for place in seen if place[0] == tree]
+                    break
             found.append(seen)
         return found
 
@@ -82,13 +109,16 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int, id_col: str,
     """(query_id, rank, id, score): for each query the ``k`` nearest rows found, all if there are fewer
     to find, score being the exact cosine and ties going to the smaller id.
 
-    ``searched`` is the share of all leaves a query opens. Vectors without any structure need about a
-    fifth for a recall over 0.95; clustered ones far less. At most ``sample`` vectors fit the trees.
+    ``searched`` is the largest share of all leaves a query opens. Vectors without any structure need about
+    a fifth for a recall over 0.95; clustered ones stop long before, with every neighbour found. At most ``sample`` vectors fit the trees.
     Zero vectors, null ones and those that hold a null or non-finite component take no part, nor
     does the row with the query's own id. Leaves that hold many vectors are split over several tasks.
     """
     takes_part = usable(vector_col) & F.exists(vector_col, lambda x: x != 0)
-    sides = [df.where(takes_part).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")) for df in (queries, rows)]
+    # Single-precision vectors are moved as such and compared in double precision.
+    single = all(isinstance(df.schema[vector_col].dataType.elementType, FloatType) for df in (queries, rows))
+    vector = F.col(vector_col).cast("array<float>" if single else "array<double>")
+    sides = [df.where(takes_part).select(F.col(id_col).alias("id"), vector.alias("vector")) for df in (queries, rows)]
     drawn = sides[1].orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
     forest = Forest(matrix_of(drawn["vector"]), trees, SAMPLE_PER_LEAF)
     width = forest.normals.shape[2]
@@ -104,7 +134,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int, id_col: str,
 
     @F.arrow_udf(place)
     def look_under(vectors: pa.Array) -> pa.Array:
-        found = pickle.loads(shared.value).search(matrix_of(vectors, width)[:, :width], budget)
+        found = pickle.loads(shared.value).search(matrix_of(vectors, width)[:, :width], budget, k)
         return pa.array([[{"tree": t, "leaf": leaf} for t, leaf in row] for row in found], kind)
 
     filed = sides[1].select("id", "vector", F.explode(file_under("vector")).alias("at")).select("id", "vector", "at.*")

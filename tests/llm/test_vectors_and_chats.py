@@ -48,6 +48,19 @@ def test_forest_finds_the_nearest(spark, vectors):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0), 5, "vec_id", "embedding").isEmpty()
 
 
+def test_clustered_vectors_are_found_in_few_leaves():
+    draw = np.random.default_rng(3)
+    rows = np.repeat(draw.normal(size=(80, 32)), 100, axis=0) + draw.normal(size=(8000, 32)) * 0.02
+    forest, asked = neighbours.Forest(rows[::2], 8, 64), np.arange(0, 8000, 50)
+    leaves, unit = forest.leaves(rows), neighbours.unit(rows)
+    wanted, compared, caught = best(unit[asked] @ unit.T, asked, 5), 0, 0
+    for near, places in zip(wanted, forest.search(rows[asked], 100, 5)):
+        opened = np.array([leaves[:, tree] == leaf for tree, leaf in places])
+        compared += opened.sum()
+        caught += opened.any(0)[near].sum()
+    assert caught == wanted.size and compared / len(asked) / len(rows) < 0.1
+
+
 def test_snapshots_of_a_growing_chat_collapse(spark):
     talk = [("user", "hello"), ("assistant", "hi"), ("user", None), ("assistant", "bye")]
     logs = {1: talk[:1], 2: talk[:2], 3: talk, 4: talk, 5: talk[:1] + [("assistant", "hey")], 6: [("user", "hi")]}
