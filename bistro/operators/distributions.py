@@ -25,28 +25,20 @@ KERNEL_REACH = 39
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns (diagonal included), each pair over the rows
     where both values are present; null when either side is constant there or fewer than two
-    rows remain. One aggregate computes every unordered pair."""
-    cols = list(cols)
-    x = {c: F.col(c).cast("double") for c in cols}
-    exprs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            t = f"_{i}_{j}"
-            exprs += [F.regr_sxy(x[b], x[a]).alias(f"sxy{t}"), F.regr_sxx(x[b], x[a]).alias(f"sxx{t}"),
-                      F.regr_syy(x[b], x[a]).alias(f"syy{t}"), F.regr_count(x[b], x[a]).alias(f"n{t}")]
-            pairs.append((i, j))
-    agg = df.agg(*exprs)
-    rows = []
-    for i, j in pairs:
-        t = f"_{i}_{j}"
-        ok = (F.col(f"n{t}") >= 2) & (F.col(f"sxx{t}") > 0) & (F.col(f"syy{t}") > 0)
-        r = F.col(f"sxy{t}") / F.sqrt(F.col(f"sxx{t}") * F.col(f"syy{t}"))
-        r = F.when(ok, F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-        rows.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), r.alias("r")))
-    return agg.select(F.inline(F.array(*rows)))
+    rows remain. Every row is unfolded into its unordered pairs, so that one short aggregate serves them
+    all, however many columns there are."""
+    x = [F.col(c).cast("double") for c in cols]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i, len(x))]
+    each = F.array(*[F.struct(F.lit(k).alias("pair"), x[i].alias("a"), x[j].alias("b")) for k, (i, j) in enumerate(pairs)])
+    stats = df.select(F.inline(each)).where("a IS NOT NULL AND b IS NOT NULL").groupBy("pair").agg(
+        F.count("*").alias("n"), F.regr_sxy("b", "a").alias("sxy"), F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy"))
+    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(F.col("pair").isin([k for k, (i, j) in enumerate(pairs) if i == j]), F.lit(1.0)).otherwise(r)
+    varied = stats.where("n >= 2 AND sxx > 0 AND syy > 0").select("pair", r.alias("r"))
+    found = varied.agg(*[F.max(F.when(F.col("pair") == k, F.col("r"))).alias(f"r{k}") for k in range(len(pairs))])
+    rows = [F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"), F.col(f"r{k}").alias("r"))
+            for k, (i, j) in enumerate(pairs) for a, b in dict.fromkeys([(i, j), (j, i)])]
+    return found.select(F.inline(F.array(*rows)))
 
 
 def bin_edges(lo: float, hi: float, bins: int) -> tuple[float, float, float]:

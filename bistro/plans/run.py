@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +44,10 @@ def exploration_reports(lines: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 
 def insight_reports(lines: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The insight stage: report name to a builder over the cleaned lines."""
-    def segments():
+    """The insight stage: report name to a builder over the cleaned lines. Customers are segmented once for
+    both reports on segments."""
+    @cache
+    def segments() -> DataFrame:
         return C.rfm_segments(C.rfm_scores(C.rfm_metrics(lines)))
     return {
         "rfm_segments": segments,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bistro.functions.dates import ORDER_LINE_TS_FORMAT, date_parts, month_name, parse_timestamp, weekday_name
@@ -61,6 +61,16 @@ def _positive() -> Column:
     return F.coalesce(above, F.lit(False))
 
 
+def _first_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One line of those equal in ``key``, one with a date if any has one.
+
+    Lines are numbered, not aggregated, as an aggregate that carries text sorts whole lines twice. Undated
+    lines are left to the caller: a filter in front of this would read every date's text once more.
+    """
+    latest = Window.partitionBy(*key).orderBy(F.col("ORDERDATE").desc_nulls_last())
+    return df.withColumn("_copy", F.row_number().over(latest)).where("_copy = 1").drop("_copy")
+
+
 def clean_order_lines(raw: DataFrame, copies: Sequence[str] | None = LINE_KEY) -> DataFrame:
     """The analysis table from raw lines, one row per surviving distinct line.
 
@@ -72,8 +82,9 @@ def clean_order_lines(raw: DataFrame, copies: Sequence[str] | None = LINE_KEY) -
     compares all columns, for lines of several deliveries that may reuse a number.
     """
     df = raw.na.fill(LOCATION_FILL).where(_complete())
-    df = df.withColumn("ORDERDATE", _order_ts(df)).where(F.col("ORDERDATE").isNotNull())
-    df = df.dropDuplicates(list(copies) if copies else None).where(_positive())
+    df = df.withColumn("ORDERDATE", _order_ts(df))
+    df = _first_copies(df, copies) if copies else df.dropDuplicates()
+    df = df.where(F.col("ORDERDATE").isNotNull() & _positive())
     return df.withColumns({
         **date_parts("ORDER", "ORDERDATE"),
         "REVENUE_PER_UNIT": F.try_divide(F.col("SALES").cast("double"), F.col("QUANTITYORDERED").cast("double")),
@@ -382,28 +393,26 @@ def _leader(df: DataFrame, key: str, value: str) -> object:
 def key_insights(lines: DataFrame, top_n: int = 20) -> DataFrame:
     """One-row digest; each argmax breaks ties by the smaller key.
 
-    A single grouping-sets aggregate computes the sums and line counts per product line, month,
-    territory, deal size, customer and order plus the grand totals, in one pass over the lines. That
-    table (one row per key value) is checkpointed and every figure is read from it. The average
-    order value is the exact total over the number of distinct orders, which equals the mean of
-    the order totals.
+    A single grouping-sets aggregate computes the sums and line counts per customer, per order and per
+    combination of product line, month, territory and deal size, in one pass over the lines. That table
+    is checkpointed and every figure is read from it. The average order value is the exact total over
+    the number of distinct orders, which equals the mean of the order totals.
     """
     keyed = lines.select("PRODUCTLINE", F.month("ORDERDATE").alias("month"), "TERRITORY", "DEALSIZE", "CUSTOMERNAME",
                          "ORDERNUMBER", F.col("SALES").cast("decimal(38,10)").alias("_s"))
-    dims = ["PRODUCTLINE", "month", "TERRITORY", "DEALSIZE", "CUSTOMERNAME", "ORDERNUMBER"]
-    sets = [[F.col(d)] for d in dims] + [[]]
-    grouped = keyed.groupingSets(sets, *dims).agg(
-        F.grouping_id().alias("_gid"), F.sum("_s").alias("_sum"), F.count(F.lit(1)).alias("_lines"))
-    grouped = cut_lineage(grouped)
-    full = (1 << len(dims)) - 1
-
-    def level(d: str) -> DataFrame:
-        return grouped.where(F.col("_gid") == full - (1 << (len(dims) - 1 - dims.index(d))))
-
-    totals = grouped.where(F.col("_gid") == full).first()
-    total = None if totals is None else totals["_sum"]
-    orders = level("ORDERNUMBER").count()
-    top = level("CUSTOMERNAME").orderBy(F.col("_sum").desc_nulls_last(), F.col("CUSTOMERNAME").asc()).limit(top_n) \
+    kinds = ["PRODUCTLINE", "month", "TERRITORY", "DEALSIZE"]
+    sets = [[F.col(k) for k in kinds], [F.col("CUSTOMERNAME")], [F.col("ORDERNUMBER")]]
+    grouped = cut_lineage(keyed.groupingSets(sets, *kinds, "CUSTOMERNAME", "ORDERNUMBER").agg(
+        (F.grouping("CUSTOMERNAME") == 0).alias("_customer"), (F.grouping("ORDERNUMBER") == 0).alias("_order"),
+        F.sum("_s").alias("_sum"), F.count(F.lit(1)).alias("_lines")))
+    combined = grouped.where(~F.col("_customer") & ~F.col("_order"))
+
+    def level(kind: str) -> DataFrame:
+        return combined.groupBy(kind).agg(F.sum("_sum").alias("_sum"), F.sum("_lines").alias("_lines"))
+
+    total = combined.agg(F.sum("_sum")).first()[0]
+    orders = grouped.where("_order").count()
+    top = grouped.where("_customer").orderBy(F.col("_sum").desc_nulls_last(), F.col("CUSTOMERNAME").asc()).limit(top_n) \
         .agg(F.sum("_sum")).first()[0]
     aov = float(total) / orders if total is not None and orders else None
     pct = float(top) * 100.0 / float(total) if top is not None and total else None

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bistro import jobs
-from bistro.plans import market, sales
+from bistro.plans import customers, market, run, sales
 from bistro.streaming import curation
 
 
@@ -66,6 +66,27 @@ def test_sales_run_writes_every_stage_in_order(spark, sf001):
     assert cleaned.rows == sales.cleaned_lines(spark, sf001).count()
 
 
+def test_sales_run_segments_customers_once(spark, sf001, monkeypatch):
+    metrics, calls = customers.rfm_metrics, []
+    monkeypatch.setattr(customers, "rfm_metrics", lambda lines: calls.append(lines) or metrics(lines))
+    reports = run.insight_reports(sales.cleaned_lines(spark, sf001))
+    assert reports["rfm_segments"]().count() == sum(r.customers for r in reports["segment_summary"]().collect())
+    assert len(calls) == 1
+
+
+def test_cleaning_sorts_no_lines_to_aggregate_them(spark, sf001):
+    cleaned = sales.cleaned_lines(spark, sf001)
+    assert "SortAggregate" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_readable_copy_of_a_line_is_kept(spark, sf001):
+    raw = sales.load_order_lines(spark, sf001)
+    line = sales.clean_order_lines(raw).select("ORDERNUMBER", "ORDERLINENUMBER").limit(1)
+    copies = raw.join(line, ["ORDERNUMBER", "ORDERLINENUMBER"], "left_semi").select(raw.columns)
+    copies = copies.withColumn("ORDERDATE", F.lit("no date")).union(copies)
+    assert sales.clean_order_lines(copies).count() == 1
+
+
 def test_incremental_curation_survives_stops(spark, odd):
     raw = market.load_market_orders(spark, odd)
     expected = _multiset(market.curate_market_orders(raw))
