@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from bistro.llm.dealing import deal_by_length
 from bistro.llm.rolling import Sequence, mixed, sliding
-from bistro.session import cut_lineage
 
 GROUP = 32
 LARGEST_GROUP = 10_000
@@ -143,25 +142,26 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.table(_once(texts["chunk"][0].as_py(), a, b))
 
     def fetch(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        """Each wanted piece as bytes, or, if its group is too large, its strings as hashes."""
-        rows = {name: [np.zeros(0, np.int64)] for name in ("home", "a", "b")} | {"piece": []}
-        if len(texts) and len(wanted):
-            chunk, hashed = texts["chunk"][0].as_py(), []
-            keys = _key(wanted["a"].to_numpy(), wanted["b"].to_numpy())
-            crowded = keys[wanted["crowded"].to_numpy()]
-            for _, p in _pieces(texts["text"], least_bytes):
-                own = _key(p.a, p.b)
-                hashed.append(p.strings(np.isin(own, crowded))[1:])
-                chosen = np.flatnonzero(np.isin(own, keys) & ~np.isin(own, crowded))
-                chosen = chosen[np.unique(own[chosen], return_index=True)[1]]
-                keys = np.setdiff1d(keys, own[chosen])
-                rows["piece"] += [p.data[f : e + least_bytes - 1].tobytes() for f, e in zip(p.first[chosen].tolist(), p.end[chosen].tolist())]
-                for name, values in (("home", np.full(len(chosen), 2 * chunk)), ("a", p.a[chosen]), ("b", p.b[chosen])):
-                    rows[name].append(values)
-            for name, values in _once(chunk, *(np.concatenate([h[k] for h in hashed] or [np.zeros(0, np.int64)]) for k in (0, 1))).items():
-                rows[name].append(values)
-        columns = {name: np.concatenate(rows[name]) for name in ("home", "a", "b")}
-        return pa.table(columns | {"piece": pa.array(rows["piece"] + [None] * (len(columns["a"]) - len(rows["piece"])), pa.binary())})
+        """Each wanted piece as bytes, once."""
+        rows = {"a": [np.zeros(0, np.int64)], "b": [np.zeros(0, np.int64)]}
+        pieces, keys = [], _key(wanted["a"].to_numpy(), wanted["b"].to_numpy())
+        for _, p in _pieces(texts["text"], least_bytes) if len(texts) and len(keys) else ():
+            own = _key(p.a, p.b)
+            chosen = np.flatnonzero(np.isin(own, keys))
+            chosen = chosen[np.unique(own[chosen], return_index=True)[1]]
+            keys = np.setdiff1d(keys, own[chosen])
+            pieces += [p.data[f : e + least_bytes - 1].tobytes() for f, e in zip(p.first[chosen].tolist(), p.end[chosen].tolist())]
+            rows["a"].append(p.a[chosen])
+            rows["b"].append(p.b[chosen])
+        chunk = np.full(len(pieces), texts["chunk"][0].as_py() if pieces else 0)
+        return pa.table({"chunk": chunk} | {name: np.concatenate(parts) for name, parts in rows.items()} | {"piece": pa.array(pieces, pa.binary())})
+
+    def split(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        """The strings of each wanted piece as hashes, for groups that are too large to be compared as bytes."""
+        hashed, keys = [(np.zeros(0, np.int64),) * 2], _key(wanted["a"].to_numpy(), wanted["b"].to_numpy())
+        for _, p in _pieces(texts["text"], least_bytes) if len(texts) and len(keys) else ():
+            hashed.append(p.strings(np.isin(_key(p.a, p.b), keys))[1:])
+        return pa.table(_once(texts["chunk"][0].as_py() if len(texts) else 0, *(np.concatenate([h[k] for h in hashed]) for k in (0, 1))))
 
     def match(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by("a")
@@ -173,7 +173,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             if size >= SORTED_AT_ONCE or high == len(a):
                 starts += _starts_elsewhere(values[begin:high], least_bytes)
                 begin, size = high, 0
-        return pa.table({"chunk": pieces["home"].to_numpy() >> 1, "a": a, "b": pieces["b"], "starts": pa.array(starts, pa.binary())})
+        return pa.table({"chunk": pieces["chunk"], "a": a, "b": pieces["b"], "starts": pa.array(starts, pa.binary())})
 
     def remove(texts: pa.Table, found: pa.Table) -> pa.Table:
         data, ends = _joined(texts["text"])
@@ -218,10 +218,12 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     different = reports.where("first")
     groups = different.groupBy("a").agg(F.count("*").alias("pieces")).where("pieces > 1")
     wanted = different.join(groups, "a").select(chunk, "a", "b", (F.col("pieces") > largest_group).alias("crowded"))
-    edges = cut_lineage(dealt.cogroup(wanted.groupBy("chunk")).applyInArrow(fetch, f"{hashes}, piece binary"))
 
-    matches = edges.where("piece IS NOT NULL").groupBy(F.pmod("a", F.lit(chunks))).applyInArrow(match, "chunk bigint, a bigint, b bigint, starts binary")
-    singles = edges.where("piece IS NULL").withColumn("again", again).where("again").select(chunk, "a", "b", F.lit(None).cast("binary").alias("starts"), F.lit(True).alias("single"))
+    # One query does it all, without a checkpoint on the way, so that texts and reports are shuffled once and read again.
+    few, many = (dealt.cogroup(wanted.where(which).groupBy("chunk")) for which in ("NOT crowded", "crowded"))
+    pieces = few.applyInArrow(fetch, "chunk bigint, a bigint, b bigint, piece binary")
+    matches = pieces.groupBy(F.pmod("a", F.lit(chunks))).applyInArrow(match, "chunk bigint, a bigint, b bigint, starts binary")
+    singles = many.applyInArrow(split, hashes).withColumn("again", again).where("again").select(chunk, "a", "b", F.lit(None).cast("binary").alias("starts"), F.lit(True).alias("single"))
     found = whole.unionByName(matches.withColumn("single", F.lit(False))).unionByName(singles)
     id_type = docs.schema[id_col].dataType.simpleString()
     done = dealt.cogroup(found.groupBy("chunk")).applyInArrow(remove, f"id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -80,6 +80,13 @@ def test_repeated_bytes_equal_a_count_of_all_strings(spark, monkeypatch, largest
     assert [rows[k] for k in range(len(texts))] == list(plain_removal(texts, 80))
 
 
+def test_repeated_bytes_shuffle_the_texts_once(spark):
+    found = repeated_bytes.remove_repeated_bytes(documents(spark, ["abc" * 100, "xyz" * 90, "abc" * 100]))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"Scan ", plan)) == 1
+
+
 def plain_divergence(rows, least_documents, top):
     counts, documents_with = defaultdict(Counter), defaultdict(Counter)
     for text, lang, source in rows:
